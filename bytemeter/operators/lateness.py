@@ -26,24 +26,30 @@ from bytemeter.schemas import WATERMARK_MICROS, WINDOW_MICROS
 
 
 def batch_watermarks(events: DataFrame, delay_micros: int = WATERMARK_MICROS) -> DataFrame:
-    """(batch, watermark_before) for each broker hour that holds a record.
+    """(batch, watermark_before) for each micro-batch that holds a record.
 
-    ``events`` needs ``timestamp`` (event time) and ``broker_time``.
+    ``events`` needs ``timestamp`` (event time) and ``batch``, a column that
+    orders the micro-batches.
     """
-    per_batch = (events.groupBy(hour_start("broker_time").alias("batch"))
+    per_batch = (events.groupBy("batch")
                        .agg(F.max(F.unix_micros("timestamp")).alias("batch_max")))
     earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
     return per_batch.select(
         "batch", (F.max("batch_max").over(earlier) - F.lit(delay_micros)).alias("watermark_before"))
 
 
-def lateness_status(events: DataFrame, delay_micros: int = WATERMARK_MICROS) -> DataFrame:
+def lateness_status(events: DataFrame, delay_micros: int = WATERMARK_MICROS,
+                    batch=None) -> DataFrame:
     """Add window_start, watermark_before and status to each event.
 
+    ``batch`` is the column that assigns events to micro-batches; by default
+    the UTC hour of ``broker_time``.
+
     status is ``no_time`` without a time, ``dropped`` when the window ends at
     or before the watermark before the event's batch, ``late`` when counted
     although older than that watermark, else ``on_time``.
     """
+    events = events.withColumn("batch", hour_start("broker_time") if batch is None else batch)
     marks = batch_watermarks(events, delay_micros)
     us = F.unix_micros("timestamp")
     window_end = us - F.pmod(us, F.lit(WINDOW_MICROS)) + F.lit(WINDOW_MICROS)
@@ -52,8 +58,7 @@ def lateness_status(events: DataFrame, delay_micros: int = WATERMARK_MICROS) ->
                .when(wm.isNotNull() & (window_end <= wm), F.lit("dropped"))
                .when(wm.isNotNull() & (us < wm), F.lit("late"))
                .otherwise(F.lit("on_time")))
-    return (events.withColumn("batch", hour_start("broker_time"))
-                  .join(F.broadcast(marks), "batch", "left")
+    return (events.join(F.broadcast(marks), "batch", "left")
                   .withColumn("window_start", window_start("timestamp", WINDOW_MICROS))
                   .withColumn("status", status))
 

@@ -35,7 +35,7 @@ from bytemeter.session import run_folder
 from bytemeter.sources.archive import compact_archive, read_archive, read_archive_hour, write_archive
 from bytemeter.sources.messages import landed_messages
 from bytemeter.sources.serving import PathTable
-from bytemeter.sources.tables import landing_location, read_table
+from bytemeter.sources.tables import landing_location, read_table, spread_thin_scan
 from bytemeter.streaming.metering import start_archiving, start_metering, start_window_metrics
 
 REPORT_HOUR = datetime(2026, 2, 26, 19, tzinfo=timezone.utc)
@@ -44,7 +44,7 @@ ONE_BATCH = {"availableNow": True}
 
 
 def _messages(spark, root):
-    return read_table(spark, root, "device_messages")
+    return spread_thin_scan(read_table(spark, root, "device_messages"))
 
 
 def _events(spark, root, *envelope):
@@ -53,7 +53,8 @@ def _events(spark, root, *envelope):
 
 def _message_stream(spark, root):
     folder, name = landing_location(spark, root, "device_messages")
-    return landed_messages(spark, folder, name)
+    spread = spark.sparkContext.defaultParallelism if name else None
+    return landed_messages(spark, folder, name, spread=spread)
 
 
 def _archive(spark, root):

@@ -26,17 +26,21 @@ def kafka_messages(spark: SparkSession, bootstrap_servers: str, topic: str,
 
 
 def landed_messages(spark: SparkSession, folder: str, file_filter: str | None = None,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
+                    max_files_per_trigger: int | None = None,
+                    spread: int | None = None) -> DataFrame:
     """Stream message records landed as Parquet files in ``folder``.
 
     The files carry the Kafka source's columns, so every downstream query is
     the same as on the live topic.  ``file_filter`` restricts the files
     (a glob on the file name).  A checkpointed query resumes after the
-    files it has already committed.
+    files it has already committed.  ``spread`` redistributes each
+    micro-batch over that many tasks before parsing, for landings made of a
+    few large files (on the Kafka source use ``minPartitions`` instead).
     """
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if file_filter:
         reader = reader.option("pathGlobFilter", file_filter)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    messages = reader.parquet(folder)
+    return messages.repartition(spread) if spread else messages

@@ -33,3 +33,17 @@ def landing_location(spark: SparkSession, root: str, name: str) -> tuple[str, st
         folder, _, file_name = path.rpartition("/")
         return folder, file_name
     return path, None
+
+
+def spread_thin_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the session has cores.
+
+    Decoding JSON payloads is CPU-bound; a landed topic stored as one large
+    row group would otherwise be parsed by a single task.  Large inputs
+    already have many splits and are returned unchanged, so no shuffle is
+    added where it is not needed.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

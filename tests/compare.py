@@ -21,6 +21,11 @@ def duck_over(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def plain_rows(df: DataFrame):
+    """Rows with timestamps as epoch microseconds and binary as hex, safe to collect."""
+    return _spark_rows(df)
+
+
 def _spark_rows(df: DataFrame):
     cols = []
     for f in df.schema.fields:
