@@ -13,12 +13,14 @@ RECORD_KEY = ("topic", "partition", "offset")
 def distinct_records(messages: DataFrame) -> DataFrame:
     """One row per queue record (topic, partition, offset).
 
-    Landing a topic more than once stores identical copies of a record; the
-    record key identifies them.  A payload re-sent under a new offset is a
-    different record and is kept.  The shuffle is on the record key, whose
-    offsets spread evenly, so no hot key forms.
+    Landing a topic more than once stores copies of a record.  A queue log is
+    immutable, so copies of one (topic, partition, offset) are equal in every
+    column and a plain ``distinct`` keeps exactly one; it runs as a hash
+    aggregate, where keeping "any copy" of binary columns per key would need
+    a sort-based one.  A payload re-sent under a new offset is a different
+    record and is kept.  Offsets spread the shuffle evenly: no hot key forms.
     """
-    return messages.dropDuplicates(list(RECORD_KEY))
+    return messages.select(*messages.columns).distinct()
 
 
 def classify_messages(messages: DataFrame) -> DataFrame:

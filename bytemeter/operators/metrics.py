@@ -30,23 +30,29 @@ def keyed_by_dimension(df: DataFrame, dimensions: Dimensions, *carry) -> DataFra
     return df.select(*carry, "bytes", F.inline(pairs))
 
 
-def byte_totals(df: DataFrame, dimensions: Dimensions, stamp: Column) -> DataFrame:
+def byte_totals(df: DataFrame, dimensions: Dimensions, stamp: Column,
+                latest: Column | None = None) -> DataFrame:
     """Sum of ``bytes`` per (stamp, dimension, key) as (timestamp, id, value, type).
 
     ``sum`` skips null bytes and is null for a group without any; a null key
-    is a group of its own; empty groups are not filled in.
+    is a group of its own; empty groups are not filled in.  With ``latest``
+    (an expression over the input rows) each group also carries the greatest
+    value of it in a ``latest`` column.
     """
+    extra = [] if latest is None else [latest.alias("_latest")]
+    aggs = [F.sum("bytes").alias("value")] + ([] if latest is None else [F.max("_latest").alias("latest")])
+    tail = [] if latest is None else ["latest"]
     if len(dimensions) == 1:
         (label, column), = dimensions
         return (df.groupBy(stamp.alias("timestamp"), F.col(column).cast("string").alias("id"))
-                  .agg(F.sum("bytes").alias("value"))
-                  .select("timestamp", "id", "value", F.lit(label).alias("type")))
-    keyed = keyed_by_dimension(df.select(stamp.alias("timestamp"), "bytes",
+                  .agg(*aggs)
+                  .select("timestamp", "id", "value", F.lit(label).alias("type"), *tail))
+    keyed = keyed_by_dimension(df.select(stamp.alias("timestamp"), "bytes", *extra,
                                          *dict.fromkeys(c for _, c in dimensions)),
-                               dimensions, "timestamp")
+                               dimensions, "timestamp", *(["_latest"] if extra else []))
     return (keyed.groupBy("timestamp", "type", "id")
-                 .agg(F.sum("bytes").alias("value"))
-                 .select("timestamp", "id", "value", "type"))
+                 .agg(*aggs)
+                 .select("timestamp", "id", "value", "type", *tail))
 
 
 def archive_hour_totals(archive: DataFrame, dimensions: Dimensions = HOURLY_DIMENSIONS) -> DataFrame:
@@ -67,12 +73,23 @@ def event_window_totals(events: DataFrame, dimensions: Dimensions = WINDOW_DIMEN
                        window_start("timestamp", WINDOW_MICROS))
 
 
-def closed_after_one_batch(windows: DataFrame, events: DataFrame, delay_micros: int) -> DataFrame:
-    """Keep windows that a stream fed ``events`` as one micro-batch would emit.
+def event_window_totals_with_latest(events: DataFrame,
+                                    dimensions: Dimensions = WINDOW_DIMENSIONS) -> DataFrame:
+    """5-minute totals that also carry each group's latest event time (epoch micros)."""
+    return byte_totals(events.where(F.col("timestamp").isNotNull()), dimensions,
+                       window_start("timestamp", WINDOW_MICROS), F.unix_micros("timestamp"))
+
+
+def closed_windows(windows: DataFrame, delay_micros: int) -> DataFrame:
+    """Keep the windows a stream would have emitted once it had seen every event.
 
-    The watermark after the batch is the greatest event time minus the delay;
-    a window is emitted when its end is at or before it.  The greatest time is
-    a scalar subquery, evaluated once by Spark.
+    ``windows`` carries ``latest``, the greatest event time (epoch micros) of
+    each group; the greatest over all groups is the greatest event time, and
+    the watermark is that minus the delay.  A window is emitted when its end
+    is at or before the watermark.  The watermark is a scalar subquery over
+    the same aggregate, whose shuffle Spark reuses, so the events are read
+    and decoded once.
     """
-    watermark = events.select(F.unix_micros(F.max("timestamp")) - F.lit(delay_micros)).scalar()
-    return windows.where(F.unix_micros("timestamp") + F.lit(WINDOW_MICROS) <= watermark)
+    watermark = windows.select(F.max("latest") - F.lit(delay_micros)).scalar()
+    return (windows.where(F.unix_micros("timestamp") + F.lit(WINDOW_MICROS) <= watermark)
+                   .drop("latest"))

@@ -22,8 +22,8 @@ from bytemeter.functions.payload import decode_events
 from bytemeter.operators import audits, lateness, messages as msg_ops
 from bytemeter.operators.archive import hour_slice, to_archive_rows
 from bytemeter.operators.metrics import (
-    archive_hour_totals, byte_totals, closed_after_one_batch, event_hour_totals,
-    event_window_totals, keyed_by_dimension,
+    archive_hour_totals, byte_totals, closed_windows, event_hour_totals, event_window_totals,
+    event_window_totals_with_latest, keyed_by_dimension,
 )
 from bytemeter.operators.quota import quota_breaches
 from bytemeter.plans.hourly import hour_metrics, run_hourly
@@ -31,7 +31,7 @@ from bytemeter.schemas import (
     ARCHIVE_SCHEMA, BREACH_SCHEMA, HOURLY_DIMENSIONS, HOURLY_USER, METRIC_SCHEMA,
     WATERMARK_MICROS, WINDOW_ANTENNA, WINDOW_APP, WINDOW_DIMENSIONS, WINDOW_MICROS, WINDOW_USER,
 )
-from bytemeter.session import run_folder
+from bytemeter.session import materialize, run_folder
 from bytemeter.sources.archive import compact_archive, read_archive, read_archive_hour, write_archive
 from bytemeter.sources.messages import landed_messages
 from bytemeter.sources.serving import PathTable
@@ -84,7 +84,7 @@ def archive_projection_with_time(spark: SparkSession, root: str) -> DataFrame:
 
 def dedupe_landed_messages(spark: SparkSession, root: str) -> DataFrame:
     """One row per queue record (topic, partition, offset) of the landed topic."""
-    return msg_ops.distinct_records(_messages(spark, root))
+    return msg_ops.distinct_records(read_table(spark, root, "device_messages"))
 
 
 def quarantine_bad_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -211,9 +211,14 @@ def window_metrics_batch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def window_metrics_exactly_once(spark: SparkSession, root: str) -> DataFrame:
-    """Closed 5-minute totals counting each queue record once, however often it was landed."""
-    events = decode_events(msg_ops.distinct_records(_messages(spark, root)))
-    return closed_after_one_batch(event_window_totals(events), events, WATERMARK_MICROS)
+    """Closed 5-minute totals counting each queue record once, however often it was landed.
+
+    The window aggregate is checkpointed once, so finding the closing
+    watermark does not read and decode the messages a second time.  The
+    de-duplicating shuffle already spreads the decoding over all tasks.
+    """
+    events = decode_events(msg_ops.distinct_records(read_table(spark, root, "device_messages")))
+    return closed_windows(materialize(event_window_totals_with_latest(events)), WATERMARK_MICROS)
 
 
 def _hourly_stream_audit(spark, root):
@@ -227,11 +232,15 @@ def late_event_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def window_metrics_incremental(spark: SparkSession, root: str) -> DataFrame:
-    """Final 5-minute totals of the hour-by-hour stream: late events of closed windows dropped."""
-    audit = _hourly_stream_audit(spark, root)
-    counted = audit.where(F.col("status").isin("on_time", "late"))
-    windows = byte_totals(counted, WINDOW_DIMENSIONS, F.col("window_start"))
-    return closed_after_one_batch(windows, audit, WATERMARK_MICROS)
+    """Final 5-minute totals of the hour-by-hour stream: late events of closed windows dropped.
+
+    The greatest event time is never dropped (a dropped event is older than
+    an earlier batch's greatest time), so the counted events' greatest time
+    gives the final watermark.
+    """
+    counted = _hourly_stream_audit(spark, root).where(F.col("status").isin("on_time", "late"))
+    windows = byte_totals(counted, WINDOW_DIMENSIONS, F.col("window_start"), F.unix_micros("timestamp"))
+    return closed_windows(materialize(windows), WATERMARK_MICROS)
 
 
 def stream_archive_reconciliation(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from bytemeter.functions.payload import decode_events
 from bytemeter.operators import lateness
-from bytemeter.operators.metrics import byte_totals, closed_after_one_batch
+from bytemeter.operators.metrics import byte_totals, closed_windows
 from bytemeter.schemas import MESSAGE_SCHEMA, METRIC_SCHEMA, WATERMARK_MICROS, WINDOW_DIMENSIONS
 from bytemeter.sources.archive import read_archive
 from bytemeter.sources.messages import landed_messages
@@ -80,8 +80,9 @@ def test_hour_by_hour_rule_matches_a_real_stream(spark, scratch):
     messages = spark.read.parquet(f"{scratch}/landing")
     audit = lateness.lateness_status(decode_events(messages, "timestamp", "partition", "offset"))
     counted = audit.where(F.col("status").isin("on_time", "late"))
-    rule = closed_after_one_batch(byte_totals(counted, WINDOW_DIMENSIONS, F.col("window_start")),
-                                  audit, WATERMARK_MICROS)
+    rule = closed_windows(byte_totals(counted, WINDOW_DIMENSIONS, F.col("window_start"),
+                                      F.unix_micros("timestamp")),
+                          WATERMARK_MICROS)
     assert streamed == sorted(tuple(r) for r in rule.select(*METRIC_SCHEMA.names).collect())
     statuses = {r.status for r in audit.collect()}
     assert statuses == {"dropped", "late", "no_time", "on_time"}
