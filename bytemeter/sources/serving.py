@@ -13,6 +13,7 @@ single writer per table.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,39 +24,65 @@ from bytemeter.session import materialize, run_folder
 
 
 class PathTable:
-    """A serving table stored as Parquet under ``path``."""
+    """A serving table stored as Parquet under ``path``, published atomically.
+
+    Every append is one commit folder ``<path>/commit=<token>``.  The rows
+    are first written by Spark into ``<path>/_staging/<token>``, which
+    readers never list (a leading underscore hides it), and the finished
+    folder is then renamed into place in one step.  A write that fails part
+    way therefore leaves nothing visible, and a reader sees each appended
+    batch or hour either whole or not at all.  The rename is atomic on HDFS
+    and local or POSIX file systems; on an object store use a transactional
+    table format instead.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
 
-    def _exists(self) -> bool:
+    def _fs(self, path: str):
         jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+    def _publish(self, rows: DataFrame) -> None:
+        token = uuid.uuid4().hex
+        staged = f"{self.path}/_staging/{token}"
+        rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]) \
+            .write.mode("errorifexists").parquet(staged)
+        fs, source = self._fs(staged)
+        _, target = self._fs(f"{self.path}/commit={token}")
+        if not fs.rename(source, target):
+            raise OSError(f"could not publish {staged}")
 
     def ensure(self) -> PathTable:
         """Create the table, empty, if it does not exist yet."""
-        if not self._exists():
-            self.spark.createDataFrame([], self.schema).write.mode("ignore").parquet(self.path)
+        fs, root = self._fs(self.path)
+        if not fs.exists(root):
+            self._publish(self.spark.createDataFrame([], self.schema))
         return self
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        """The rows of every published commit."""
+        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
 
     def append(self, rows: DataFrame) -> None:
-        """Append ``rows``, matching columns by name whatever their order."""
-        rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]) \
-            .write.mode("append").parquet(self.path)
+        """Append ``rows`` as one commit, matching columns by name whatever their order."""
+        self._publish(rows)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the table's rows; ``rows`` may be derived from the table itself.
 
-        The new rows are staged in the shared work folder first, so the
-        overwrite never reads files it is deleting.
+        The new rows are published as one commit first; then the commits that
+        held the old rows are removed.  Readers in between see old and new
+        rows together, so run a replace while nothing reads the table.
         """
+        fs, root = self._fs(self.path)
+        old = [st.getPath() for st in fs.listStatus(root) if st.getPath().getName().startswith("commit=")]
         staged = run_folder(self.spark, "replace")
         rows.select(*self.schema.names).write.parquet(staged)
-        self.spark.read.schema(self.schema).parquet(staged).write.mode("overwrite").parquet(self.path)
+        self._publish(self.spark.read.schema(self.schema).parquet(staged))
+        for path in old:
+            fs.delete(path, True)
 
 
 class JdbcTable:
@@ -89,10 +116,42 @@ class JdbcTable:
         return self._reader().load()
 
     def append(self, rows: DataFrame) -> None:
-        """Append by column name; each write task commits its own transaction."""
+        """Append by column name as one transaction.
+
+        The write tasks load a staging table in parallel (each task commits
+        its own part there, invisible to readers of the target); one
+        ``INSERT ... SELECT`` on the driver's connection then moves the
+        whole batch into the target in a single transaction and drops the
+        staging table.  Only the statement crosses the driver, not the rows.
+        """
+        stage = f"{self.table}_stage_{uuid.uuid4().hex[:12]}"
         (rows.select(*self.schema.names).write.format("jdbc")
-             .option("url", self.url).option("dbtable", self.table)
-             .options(**self.options).mode("append").save())
+             .option("url", self.url).option("dbtable", stage)
+             .options(**self.options).mode("errorifexists").save())
+        columns = ", ".join(self.schema.names)
+        self._execute([f"INSERT INTO {self.table} ({columns}) SELECT {columns} FROM {stage}",
+                       f"DROP TABLE {stage}"])
+
+    def _execute(self, statements: list[str]) -> None:
+        jvm = self.spark.sparkContext._jvm
+        props = jvm.java.util.Properties()
+        for k in ("user", "password"):
+            if k in self.options:
+                props.setProperty(k, self.options[k])
+        if "driver" in self.options:
+            jvm.java.lang.Class.forName(self.options["driver"])
+        conn = jvm.java.sql.DriverManager.getConnection(self.url, props)
+        try:
+            conn.setAutoCommit(False)
+            stmt = conn.createStatement()
+            for sql in statements:
+                stmt.executeUpdate(sql)
+            conn.commit()
+        except Exception:
+            conn.rollback()
+            raise
+        finally:
+            conn.close()
 
 
 def null_safe_match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:

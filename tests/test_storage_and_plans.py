@@ -70,6 +70,21 @@ def test_append_absent_is_idempotent(spark, scratch):
     assert table.read().count() == 3
 
 
+def test_failed_append_publishes_nothing(spark, scratch):
+    table = PathTable(spark, f"{scratch}/metrics", METRIC_SCHEMA).ensure()
+    rows = spark.range(40).select(F.lit(0).cast("timestamp").alias("timestamp"),
+                                  F.col("id").cast("string").alias("id"),
+                                  F.col("id").alias("value"), F.lit("t").alias("type")).repartition(4)
+    # A made-up failure in one write task while the others succeed.
+    broken = rows.withColumn("value", F.when(F.col("value") == 33, F.raise_error(F.lit("boom")))
+                             .otherwise(F.col("value")))
+    with pytest.raises(Exception, match="boom"):
+        table.append(broken)
+    assert table.read().count() == 0
+    table.append(rows)
+    assert table.read().count() == 40
+
+
 def test_seed_only_into_an_empty_table(spark, scratch):
     table = PathTable(spark, f"{scratch}/users", USER_SCHEMA).ensure()
     rows = spark.createDataFrame([("a", "A", "a@x", 1), ("a", "A", "a@x", 1), (None, None, None, None)],
