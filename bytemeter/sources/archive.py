@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bytemeter.functions.calendar import hour_of
 from bytemeter.operators.archive import hour_slice
 from bytemeter.schemas import ARCHIVE_SCHEMA, CALENDAR_COLUMNS
 from bytemeter.session import run_folder
@@ -22,10 +23,29 @@ def read_archive(spark: SparkSession, root: str, schema=ARCHIVE_SCHEMA) -> DataF
     return spark.read.schema(schema).parquet(root)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def read_archive_hour(spark: SparkSession, root: str, moment: datetime,
                       schema=ARCHIVE_SCHEMA) -> DataFrame:
-    """Rows of the UTC hour holding ``moment``; only that hour's folders are listed and read."""
-    return hour_slice(read_archive(spark, root, schema), moment)
+    """Rows of the UTC hour holding ``moment``, listing only that hour.
+
+    An archive written by a stream is read through its commit log (so files
+    of uncommitted batches stay hidden) and pruned to the hour there.  A
+    batch-written archive is read from the hour's own folder with the root as
+    base path, so a run never lists the other hours of a years-long archive.
+    An hour without a folder is an empty result; a missing root is an error.
+    """
+    h = hour_of(moment)
+    if not _exists(spark, root) or _exists(spark, f"{root.rstrip('/')}/_spark_metadata"):
+        return hour_slice(read_archive(spark, root, schema), h)
+    folder = f"{root.rstrip('/')}/year={h.year}/month={h.month}/day={h.day}/hour={h.hour}"
+    if not _exists(spark, folder):
+        return spark.createDataFrame([], schema)
+    return hour_slice(spark.read.schema(schema).option("basePath", root).parquet(folder), h)
 
 
 def write_archive(rows: DataFrame, root: str, mode: str = "append",

@@ -31,6 +31,16 @@ def test_hour_scan_prunes_partitions(spark, scratch):
     plan = scan._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(year" in plan
     assert read_archive_hour(spark, root, datetime(2024, 1, 9, 3, tzinfo=timezone.utc)).count() == 0
+    listed = scan._jdf.queryExecution().optimizedPlan().toString()
+    assert "hour=20" not in listed
+
+
+def test_hour_scan_of_a_batch_archive_sees_files_added_to_the_hour(spark, scratch):
+    root = _archive(spark, scratch)
+    stray = spark.createDataFrame([("stray", "ant-1", 1, "p", 2024, 1, 9, 19)], ARCHIVE_SCHEMA)
+    stray.drop("year", "month", "day", "hour").write.mode("append").parquet(
+        f"{root}/year=2024/month=1/day=9/hour=19")
+    assert read_archive_hour(spark, root, H).where("id = 'stray'").count() == 1
 
 
 def test_missing_archive_root(spark, scratch):

@@ -12,7 +12,7 @@ from bytemeter.functions.payload import decode_events
 from bytemeter.operators import lateness
 from bytemeter.operators.metrics import byte_totals, closed_windows
 from bytemeter.schemas import MESSAGE_SCHEMA, METRIC_SCHEMA, WATERMARK_MICROS, WINDOW_DIMENSIONS
-from bytemeter.sources.archive import read_archive
+from bytemeter.sources.archive import read_archive, read_archive_hour
 from bytemeter.sources.messages import landed_messages
 from bytemeter.sources.serving import PathTable
 from bytemeter.streaming.metering import MeteringJob, start_archiving, start_metering, start_window_metrics
@@ -96,6 +96,11 @@ def test_archive_keeps_late_and_timeless_events(spark, scratch):
     assert rows == [("a", 2024, 10), ("b", None, None), ("c", 2023, 10)]
     assert glob.glob(f"{scratch}/archive/year=__HIVE_DEFAULT_PARTITION__")
     assert os.path.isdir(f"{scratch}/archive/_spark_metadata")
+    # A file the stream never committed (made up here) stays invisible to the hour scan.
+    hour_folder = glob.glob(f"{scratch}/archive/year=2024/month=1/day=1/hour=10")[0]
+    spark.createDataFrame([("stray", "ant-1", 1, "p")], "id string, antenna_id string, bytes long, app string") \
+        .write.mode("append").parquet(hour_folder)
+    assert [r.id for r in read_archive_hour(spark, f"{scratch}/archive", T0).collect()] == ["a"]
 
 
 def test_restart_resumes_without_repeating(spark, scratch):
