@@ -41,6 +41,7 @@ from bytemeter.streaming.metering import start_archiving, start_metering, start_
 REPORT_HOUR = datetime(2026, 2, 26, 19, tzinfo=timezone.utc)
 STREAM_REPORT_HOUR = datetime(2026, 3, 4, 19, tzinfo=timezone.utc)
 ONE_BATCH = {"availableNow": True}
+BACKFILL = True
 
 
 def _messages(spark, root):
@@ -298,7 +299,7 @@ def metering_stream_job(spark: SparkSession, root: str) -> DataFrame:
     run = run_folder(spark, "metering")
     table = PathTable(spark, f"{run}/served_window_bytes", METRIC_SCHEMA).ensure()
     job = start_metering(_message_stream(spark, root), table, f"{run}/archive",
-                         f"{run}/checkpoint", ONE_BATCH)
+                         f"{run}/checkpoint", ONE_BATCH, backfill=BACKFILL)
     job.wait()
     return table.read()
 
@@ -307,7 +308,7 @@ def archive_stream_job(spark: SparkSession, root: str) -> DataFrame:
     """Stream every message into the hour-partitioned archive; the archive read back."""
     run = run_folder(spark, "archive")
     query = start_archiving(_message_stream(spark, root), f"{run}/archive",
-                            f"{run}/checkpoint", ONE_BATCH)
+                            f"{run}/checkpoint", ONE_BATCH, backfill=BACKFILL)
     query.awaitTermination()
     return read_archive(spark, f"{run}/archive")
 
@@ -326,7 +327,7 @@ def stream_then_hourly_report(spark: SparkSession, root: str,
     """Archive the message stream, then run the hourly report on one hour of it; its breaches."""
     run = run_folder(spark, "stream-then-hourly")
     query = start_archiving(_message_stream(spark, root), f"{run}/archive",
-                            f"{run}/checkpoint", ONE_BATCH)
+                            f"{run}/checkpoint", ONE_BATCH, backfill=BACKFILL)
     query.awaitTermination()
     breaches = PathTable(spark, f"{run}/served_quota_breaches", BREACH_SCHEMA)
     run_hourly(read_archive_hour(spark, f"{run}/archive", hour), _users(spark, root), hour,

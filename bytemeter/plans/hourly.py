@@ -59,8 +59,8 @@ def run_hourly(archive: DataFrame, users: DataFrame, moment: datetime,
         metric_table.ensure()
         breach_table.ensure()
         if skip_written:
-            m = append_absent(metric_table, metrics, METRIC_KEY, span).count()
-            b = append_absent(breach_table, breaches, BREACH_KEY, span).count()
+            m = append_absent(metric_table, metrics, METRIC_KEY, span, keep_rows=True).count()
+            b = append_absent(breach_table, breaches, BREACH_KEY, span, keep_rows=True).count()
         else:
             metric_table.append(metrics)
             breach_table.append(breaches)

@@ -173,21 +173,26 @@ def rows_absent_from(new_rows: DataFrame, existing: DataFrame, keys: Sequence[st
 
 
 def append_absent(table, new_rows: DataFrame, keys: Sequence[str],
-                  time_range: tuple[Column, Column] | None = None) -> DataFrame:
-    """Append the rows of ``new_rows`` whose key is absent from ``table``; return them.
+                  time_range: tuple[Column, Column] | None = None,
+                  keep_rows: bool = False) -> DataFrame | None:
+    """Append the rows of ``new_rows`` whose key is absent from ``table``.
 
     ``time_range`` (start, end) bounds the existing rows compared, which lets
     a database or Parquet scan read only the affected stamps instead of the
-    whole history.  The rows to append are checkpointed before the write so
-    that the write does not re-read the table it is changing.
+    whole history.  The write cannot see its own output (it is published
+    only after the job), so the comparison and the append run as one job.
+    With ``keep_rows`` the appended rows are checkpointed first and
+    returned, so they can be counted or reused after the table has changed.
     """
     existing = table.read()
     if time_range is not None:
         lo, hi = time_range
         existing = existing.where((F.col("timestamp") >= lo) & (F.col("timestamp") < hi))
-    fresh = materialize(rows_absent_from(new_rows, existing, keys))
+    fresh = rows_absent_from(new_rows, existing, keys)
+    if keep_rows:
+        fresh = materialize(fresh)
     table.append(fresh)
-    return fresh
+    return fresh if keep_rows else None
 
 
 def seed_if_empty(table, rows: DataFrame) -> bool:

@@ -105,13 +105,16 @@ class MeteringJob:
 
 
 def start_metering(messages: DataFrame, metric_table, archive_root: str, checkpoint_root: str,
-                   trigger: dict | None = None, archive_time: bool = False) -> MeteringJob:
+                   trigger: dict | None = None, archive_time: bool = False,
+                   backfill: bool = False) -> MeteringJob:
     """Start the metrics and archive queries over a message stream.
 
     ``messages`` has the Kafka source's columns; ``metric_table`` is a serving
     table for 5-minute metric rows; ``trigger`` is passed to
     ``DataStreamWriter.trigger`` (default: a micro-batch as soon as the
     previous one ends).  ``archive_time`` keeps the event time in the archive.
+    ``backfill`` is for catching up on a long backlog in few large batches
+    (see ``archive_stream_writer``).
     """
     events = decode_events(messages)
     job = MeteringJob(messages.sparkSession)
@@ -119,7 +122,8 @@ def start_metering(messages: DataFrame, metric_table, archive_root: str, checkpo
                .outputMode("append")
                .option("checkpointLocation", f"{checkpoint_root}/metrics")
                .foreachBatch(append_windows_once(metric_table)))
-    archive = archive_stream_writer(events, archive_root, f"{checkpoint_root}/archive", archive_time)
+    archive = archive_stream_writer(events, archive_root, f"{checkpoint_root}/archive", archive_time,
+                                    backfill)
     if trigger:
         metrics, archive = metrics.trigger(**trigger), archive.trigger(**trigger)
     job.queries["metrics"] = metrics.start()
@@ -128,13 +132,22 @@ def start_metering(messages: DataFrame, metric_table, archive_root: str, checkpo
 
 
 def archive_stream_writer(events: DataFrame, archive_root: str, checkpoint: str,
-                          keep_time: bool = False):
+                          keep_time: bool = False, backfill: bool = False):
     """A stream writer archiving every event as hour-partitioned Parquet.
 
     No watermark applies: late events are kept, an event without a time goes
     to the default (null) partition, a broken payload to a row of nulls.
+
+    Live traffic needs no shuffle: a micro-batch mostly holds the current
+    hour, so each task writes about one file.  With ``backfill`` a batch
+    spanning many hours is first clustered by hour, so it writes one file
+    per hour instead of one per task and hour; do not use it for live
+    traffic, where it would put a whole batch into a single task.
     """
-    return (to_archive_rows(events, keep_time).writeStream
+    rows = to_archive_rows(events, keep_time)
+    if backfill:
+        rows = rows.repartition(*CALENDAR_COLUMNS)
+    return (rows.writeStream
             .format("parquet")
             .outputMode("append")
             .option("checkpointLocation", checkpoint)
@@ -143,9 +156,11 @@ def archive_stream_writer(events: DataFrame, archive_root: str, checkpoint: str,
 
 
 def start_archiving(messages: DataFrame, archive_root: str, checkpoint: str,
-                    trigger: dict | None = None, keep_time: bool = False) -> StreamingQuery:
+                    trigger: dict | None = None, keep_time: bool = False,
+                    backfill: bool = False) -> StreamingQuery:
     """Start only the archive query over a message stream."""
-    writer = archive_stream_writer(decode_events(messages), archive_root, checkpoint, keep_time)
+    writer = archive_stream_writer(decode_events(messages), archive_root, checkpoint, keep_time,
+                                   backfill)
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()

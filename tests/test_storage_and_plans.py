@@ -75,8 +75,9 @@ def test_append_absent_is_idempotent(spark, scratch):
     ts = F.lit(0).cast("timestamp")
     new = spark.createDataFrame([("a", 1, "t"), (None, 2, "t"), (None, 3, "t")],
                                 "id string, value long, type string").withColumn("timestamp", ts)
-    assert append_absent(table, new, METRIC_KEY).count() == 3
-    assert append_absent(table, new, METRIC_KEY).count() == 0
+    assert append_absent(table, new, METRIC_KEY, keep_rows=True).count() == 3
+    assert append_absent(table, new, METRIC_KEY, keep_rows=True).count() == 0
+    append_absent(table, new, METRIC_KEY)
     assert table.read().count() == 3
 
 
