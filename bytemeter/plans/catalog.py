@@ -37,6 +37,7 @@ from bytemeter.sources.messages import landed_messages
 from bytemeter.sources.serving import PathTable
 from bytemeter.sources.tables import landing_location, read_table, spread_thin_scan
 from bytemeter.streaming.metering import start_archiving, start_metering, start_window_metrics
+from bytemeter.streaming.quota_alerts import start_quota_alerts
 
 REPORT_HOUR = datetime(2026, 2, 26, 19, tzinfo=timezone.utc)
 STREAM_REPORT_HOUR = datetime(2026, 3, 4, 19, tzinfo=timezone.utc)
@@ -335,6 +336,19 @@ def stream_then_hourly_report(spark: SparkSession, root: str,
     return breaches.read()
 
 
+def stream_quota_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Quota breaches reported live from the message stream as each hour closes.
+
+    All records form one micro-batch; an hour is closed when its end is at
+    or before the greatest event time minus the watermark delay.
+    """
+    run = run_folder(spark, "quota-alerts")
+    breaches = PathTable(spark, f"{run}/served_quota_breaches", BREACH_SCHEMA).ensure()
+    start_quota_alerts(_message_stream(spark, root), _users(spark, root), breaches,
+                       f"{run}/checkpoint", ONE_BATCH).awaitTermination()
+    return breaches.read()
+
+
 def archive_compaction(spark: SparkSession, root: str) -> DataFrame:
     """Rewrite the archive into a separate partitioned root with fewer files; read it back."""
     run = run_folder(spark, "compaction")
@@ -347,12 +361,13 @@ def metering_query_supervision(spark: SparkSession, root: str) -> DataFrame:
     """Run the live job under supervision; one row per query with its outcome.
 
     The job's queries run over one parsed stream; a failure in any query stops
-    the others and its error is reported here (and raised by ``wait``).
+    the others and its error is reported here (and raised by ``wait``).  The
+    rows read and the rows the watermark dropped come from query progress.
     """
     run = run_folder(spark, "supervised")
     table = PathTable(spark, f"{run}/served_window_bytes", METRIC_SCHEMA).ensure()
     job = start_metering(_message_stream(spark, root), table, f"{run}/archive",
-                         f"{run}/checkpoint", ONE_BATCH)
+                         f"{run}/checkpoint", ONE_BATCH, backfill=BACKFILL)
     error = None
     try:
         job.wait()
@@ -361,8 +376,11 @@ def metering_query_supervision(spark: SparkSession, root: str) -> DataFrame:
     rows = []
     for name, q in job.queries.items():
         progress = q.recentProgress
-        rows.append((name, q.id, "failed" if q.exception() else "finished",
+        failure = q.exception()
+        rows.append((name, "failed" if failure else "finished",
                      sum(int(p.get("numInputRows", 0)) for p in progress),
-                     str(q.exception()).splitlines()[0] if q.exception() else error))
+                     sum(int(op.get("numRowsDroppedByWatermark", 0))
+                         for p in progress for op in p.get("stateOperators", [])),
+                     str(failure).splitlines()[0] if failure else error))
     return spark.createDataFrame(
-        rows, "query string, query_id string, status string, input_rows long, error string")
+        rows, "query string, status string, input_rows long, dropped_by_watermark long, error string")

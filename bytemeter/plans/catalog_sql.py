@@ -246,3 +246,8 @@ HOURLY_SERVED_RECONCILIATION = (
     "WHEN c.value IS NOT DISTINCT FROM s.served_value THEN 'equal' ELSE 'differs' END AS status "
     "FROM hourly c FULL OUTER JOIN served s ON c.\"timestamp\" IS NOT DISTINCT FROM s.\"timestamp\" "
     "AND c.type IS NOT DISTINCT FROM s.type AND c.id IS NOT DISTINCT FROM s.id")
+
+STREAM_QUOTA_ALERTS = (
+    "WITH " + PARSED_EVENTS + ", " + _EVENTS_KEYED + ", " + _EVENT_HOURLY + " "
+    + _BREACH_SELECT + " AND epoch_us(h.\"timestamp\") + " + str(HOUR_US)
+    + " <= (SELECT max(ts_us) - " + str(DELAY_US) + " FROM ev)")

@@ -49,6 +49,7 @@ CASES = {
     "hourly_rollup_job": (catalog.hourly_rollup_job, sql.HOURLY_METRICS),
     "stream_then_hourly_report": (catalog.stream_then_hourly_report, sql.STREAM_THEN_HOURLY_REPORT),
     "archive_compaction": (catalog.archive_compaction, sql.ARCHIVE_COMPACTION),
+    "stream_quota_alerts": (catalog.stream_quota_alerts, sql.STREAM_QUOTA_ALERTS),
 }
 
 
