@@ -72,17 +72,17 @@ class PathTable:
     def replace(self, rows: DataFrame) -> None:
         """Replace the table's rows; ``rows`` may be derived from the table itself.
 
-        The new rows are published as one commit first; then the commits that
-        held the old rows are removed.  Readers in between see old and new
-        rows together, so run a replace while nothing reads the table.
+        The new rows are staged in the shared work folder first, so the
+        rewrite never reads files it replaces; then Spark overwrites the
+        table with them as one new commit.  Readers during the overwrite may
+        see an empty table, so run a replace while nothing reads it.
         """
-        fs, root = self._fs(self.path)
-        old = [st.getPath() for st in fs.listStatus(root) if st.getPath().getName().startswith("commit=")]
         staged = run_folder(self.spark, "replace")
         rows.select(*self.schema.names).write.parquet(staged)
-        self._publish(self.spark.read.schema(self.schema).parquet(staged))
-        for path in old:
-            fs.delete(path, True)
+        (self.spark.read.schema(self.schema).parquet(staged)
+             .withColumn("commit", F.lit(uuid.uuid4().hex))
+             .write.mode("overwrite").option("partitionOverwriteMode", "static")
+             .partitionBy("commit").parquet(self.path))
 
 
 class JdbcTable:
