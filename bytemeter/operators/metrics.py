@@ -30,18 +30,26 @@ def keyed_by_dimension(df: DataFrame, dimensions: Dimensions, *carry) -> DataFra
     return df.select(*carry, "bytes", F.inline(pairs))
 
 
+def _dated(archive: DataFrame) -> DataFrame:
+    return archive.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in CALENDAR_COLUMNS]))
+
+
 def byte_totals(df: DataFrame, dimensions: Dimensions, stamp: Column,
-                latest: Column | None = None) -> DataFrame:
+                latest: Column | None = None, counted: bool = False) -> DataFrame:
     """Sum of ``bytes`` per (stamp, dimension, key) as (timestamp, id, value, type).
 
     ``sum`` skips null bytes and is null for a group without any; a null key
     is a group of its own; empty groups are not filled in.  With ``latest``
     (an expression over the input rows) each group also carries the greatest
-    value of it in a ``latest`` column.
+    value of it in a ``latest`` column.  With ``counted`` each group carries
+    the number of input rows behind it in an ``events`` column.
     """
     extra = [] if latest is None else [latest.alias("_latest")]
     aggs = [F.sum("bytes").alias("value")] + ([] if latest is None else [F.max("_latest").alias("latest")])
     tail = [] if latest is None else ["latest"]
+    if counted:
+        aggs.append(F.count(F.lit(1)).alias("events"))
+        tail.append("events")
     if len(dimensions) == 1:
         (label, column), = dimensions
         return (df.groupBy(stamp.alias("timestamp"), F.col(column).cast("string").alias("id"))
@@ -55,10 +63,10 @@ def byte_totals(df: DataFrame, dimensions: Dimensions, stamp: Column,
                  .select("timestamp", "id", "value", "type", *tail))
 
 
-def archive_hour_totals(archive: DataFrame, dimensions: Dimensions = HOURLY_DIMENSIONS) -> DataFrame:
+def archive_hour_totals(archive: DataFrame, dimensions: Dimensions = HOURLY_DIMENSIONS,
+                        counted: bool = False) -> DataFrame:
     """Hourly totals for every hour an archive holds (rows without calendar values left out)."""
-    dated = archive.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in CALENDAR_COLUMNS]))
-    return byte_totals(dated, dimensions, hour_start_of_calendar())
+    return byte_totals(_dated(archive), dimensions, hour_start_of_calendar(), counted=counted)
 
 
 def event_hour_totals(events: DataFrame, dimensions: Dimensions = HOURLY_DIMENSIONS) -> DataFrame:

@@ -17,25 +17,25 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bytemeter.functions.calendar import hour_start, hour_start_of_calendar
+from bytemeter.functions.calendar import hour_start
 from bytemeter.functions.payload import decode_events
 from bytemeter.operators import audits, lateness, messages as msg_ops
 from bytemeter.operators.archive import hour_slice, to_archive_rows
 from bytemeter.operators.metrics import (
     archive_hour_totals, byte_totals, closed_windows, event_hour_totals, event_window_totals,
-    event_window_totals_with_latest, keyed_by_dimension,
+    event_window_totals_with_latest,
 )
 from bytemeter.operators.quota import quota_breaches
 from bytemeter.plans.hourly import hour_metrics, run_hourly
 from bytemeter.schemas import (
-    ARCHIVE_SCHEMA, BREACH_SCHEMA, HOURLY_DIMENSIONS, HOURLY_USER, METRIC_SCHEMA,
-    WATERMARK_MICROS, WINDOW_ANTENNA, WINDOW_APP, WINDOW_DIMENSIONS, WINDOW_MICROS, WINDOW_USER,
+    BREACH_SCHEMA, HOURLY_DIMENSIONS, METRIC_SCHEMA, WATERMARK_MICROS, WINDOW_ANTENNA, WINDOW_APP,
+    WINDOW_DIMENSIONS, WINDOW_USER,
 )
 from bytemeter.session import materialize, run_folder
-from bytemeter.sources.archive import compact_archive, read_archive, read_archive_hour, write_archive
+from bytemeter.sources.archive import compact_archive, read_archive, read_archive_hour
 from bytemeter.sources.messages import landed_messages
 from bytemeter.sources.serving import PathTable
-from bytemeter.sources.tables import landing_location, read_table, spread_thin_scan
+from bytemeter.sources.tables import landing_location, read_table, spread_thin_scan, table_path
 from bytemeter.streaming.metering import start_archiving, start_metering, start_window_metrics
 from bytemeter.streaming.quota_alerts import start_quota_alerts
 
@@ -135,15 +135,7 @@ def quota_breaches_all_hours(spark: SparkSession, root: str) -> DataFrame:
 
 def dimension_totals_check(spark: SparkSession, root: str) -> DataFrame:
     """Per archive hour: events, and the user, antenna and app byte sums (which must agree)."""
-    archive = _archive(spark, root)
-    dated = archive.where(F.col("year").isNotNull() & F.col("month").isNotNull()
-                          & F.col("day").isNotNull() & F.col("hour").isNotNull())
-    keyed = keyed_by_dimension(dated.select(hour_start_of_calendar().alias("timestamp"), "bytes",
-                                            "id", "antenna_id", "app"),
-                               HOURLY_DIMENSIONS, "timestamp")
-    per_key = (keyed.groupBy("timestamp", "type", "id")
-                    .agg(F.sum("bytes").alias("value"), F.count(F.lit(1)).alias("events")))
-    return audits.dimension_totals(per_key)
+    return audits.dimension_totals(archive_hour_totals(_archive(spark, root), counted=True))
 
 
 def hourly_metrics_from_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -352,8 +344,8 @@ def stream_quota_alerts(spark: SparkSession, root: str) -> DataFrame:
 def archive_compaction(spark: SparkSession, root: str) -> DataFrame:
     """Rewrite the archive into a separate partitioned root with fewer files; read it back."""
     run = run_folder(spark, "compaction")
-    source = f"{root.rstrip('/')}/device_archive.parquet"
-    compact_archive(spark.read.schema(ARCHIVE_SCHEMA).parquet(source), source, f"{run}/archive")
+    source = table_path(root, "device_archive")
+    compact_archive(spark, source, f"{run}/archive")
     return read_archive(spark, f"{run}/archive")
 
 

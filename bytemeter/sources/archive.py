@@ -66,9 +66,9 @@ def write_archive(rows: DataFrame, root: str, mode: str = "append",
          .parquet(root))
 
 
-def compact_archive(archive: DataFrame, source_root: str, target_root: str,
-                    mode: str = "overwrite") -> None:
-    """Rewrite the archive read from ``source_root`` into a separate root with fewer files.
+def compact_archive(spark: SparkSession, source_root: str, target_root: str,
+                    mode: str = "overwrite", schema=ARCHIVE_SCHEMA) -> None:
+    """Rewrite the archive at ``source_root`` into a separate root with fewer files.
 
     The source is left as it is: a stream archive's commit log would hide
     files that a batch job added to its own root, so the target must differ.
@@ -76,7 +76,7 @@ def compact_archive(archive: DataFrame, source_root: str, target_root: str,
     """
     if source_root.rstrip("/") == target_root.rstrip("/"):
         raise ValueError("compaction must write to a root separate from its source")
-    write_archive(archive, target_root, mode=mode)
+    write_archive(read_archive(spark, source_root, schema), target_root, mode=mode)
 
 
 def repair_hour(spark: SparkSession, root: str, moment: datetime, schema=ARCHIVE_SCHEMA) -> None:

@@ -63,11 +63,11 @@ def test_repair_hour_and_dynamic_overwrite(spark, scratch):
 
 def test_compaction_keeps_every_row(spark, scratch):
     root = _archive(spark, scratch)
-    compact_archive(read_archive(spark, root), root, f"{scratch}/compact")
+    compact_archive(spark, root, f"{scratch}/compact")
     assert sorted(map(tuple, read_archive(spark, f"{scratch}/compact").collect())) == \
         sorted(map(tuple, read_archive(spark, root).collect()))
     with pytest.raises(ValueError):
-        compact_archive(read_archive(spark, root), root, root)
+        compact_archive(spark, root, root)
 
 
 def test_append_absent_is_idempotent(spark, scratch):
