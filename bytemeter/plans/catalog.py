@@ -28,12 +28,12 @@ from bytemeter.operators.metrics import (
 from bytemeter.operators.quota import quota_breaches
 from bytemeter.plans.hourly import hour_metrics, run_hourly
 from bytemeter.schemas import (
-    BREACH_SCHEMA, HOURLY_DIMENSIONS, METRIC_SCHEMA, WATERMARK_MICROS, WINDOW_ANTENNA, WINDOW_APP,
+    BREACH_SCHEMA, HOURLY_DIMENSIONS, MESSAGE_SCHEMA, METRIC_SCHEMA, WATERMARK_MICROS, WINDOW_ANTENNA, WINDOW_APP,
     WINDOW_DIMENSIONS, WINDOW_USER,
 )
 from bytemeter.session import materialize, run_folder
 from bytemeter.sources.archive import compact_archive, read_archive, read_archive_hour
-from bytemeter.sources.messages import landed_messages
+from bytemeter.sources.messages import landed_messages, landed_messages_from_newest
 from bytemeter.sources.serving import PathTable
 from bytemeter.sources.tables import landing_location, read_table, spread_thin_scan, table_path
 from bytemeter.streaming.metering import start_archiving, start_metering, start_window_metrics
@@ -328,6 +328,20 @@ def stream_then_hourly_report(spark: SparkSession, root: str,
     return breaches.read()
 
 
+def stream_start_offsets(spark: SparkSession, root: str) -> DataFrame:
+    """Records the first batch of a fresh query on the landed topic reads: none.
+
+    A query without a checkpoint starts at the newest offsets of every queue
+    partition, so records already in the topic are not read.
+    """
+    run = run_folder(spark, "start-offsets")
+    folder, name = landing_location(spark, root, "device_messages")
+    stream = landed_messages_from_newest(spark, folder, f"{run}/checkpoint", name)
+    (stream.writeStream.format("parquet").option("checkpointLocation", f"{run}/checkpoint")
+           .trigger(**ONE_BATCH).start(f"{run}/read")).awaitTermination()
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(f"{run}/read")
+
+
 def stream_quota_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Quota breaches reported live from the message stream as each hour closes.
 

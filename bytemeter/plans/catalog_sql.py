@@ -251,3 +251,6 @@ STREAM_QUOTA_ALERTS = (
     "WITH " + PARSED_EVENTS + ", " + _EVENTS_KEYED + ", " + _EVENT_HOURLY + " "
     + _BREACH_SELECT + " AND epoch_us(h.\"timestamp\") + " + str(HOUR_US)
     + " <= (SELECT max(ts_us) - " + str(DELAY_US) + " FROM ev)")
+
+STREAM_START_OFFSETS = ("SELECT key, value, topic, \"partition\", \"offset\", \"timestamp\" "
+                        "FROM device_messages WHERE false")

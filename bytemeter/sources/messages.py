@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bytemeter.schemas import MESSAGE_SCHEMA
 
@@ -44,3 +45,43 @@ def landed_messages(spark: SparkSession, folder: str, file_filter: str | None =
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     messages = reader.parquet(folder)
     return messages.repartition(spread) if spread else messages
+
+
+def newest_offsets(messages: DataFrame) -> DataFrame:
+    """(topic, partition, start_after): the last offset of each queue partition.
+
+    One row per queue partition, so the result stays small however large the
+    topic grows.
+    """
+    return messages.groupBy("topic", "partition").agg(F.max("offset").alias("start_after"))
+
+
+def after_offsets(messages: DataFrame, start_after: DataFrame) -> DataFrame:
+    """Records after the given offset of their partition; unlisted partitions from their start.
+
+    The offsets table has one row per queue partition and is broadcast.
+    """
+    return (messages.join(F.broadcast(start_after), ["topic", "partition"], "left")
+                    .where(F.col("start_after").isNull() | (F.col("offset") > F.col("start_after")))
+                    .select(*MESSAGE_SCHEMA.names))
+
+
+def landed_messages_from_newest(spark: SparkSession, folder: str, checkpoint: str,
+                                file_filter: str | None = None, **options) -> DataFrame:
+    """A landed-topic stream that starts at the newest offsets, as a fresh Kafka query does.
+
+    On the first start the newest offset of every queue partition is saved
+    beside the query's checkpoint; the stream then yields only records after
+    those offsets, so nothing already landed is read.  A restart with the
+    same checkpoint reuses the saved offsets and resumes where it stopped.
+    """
+    marks = f"{checkpoint.rstrip('/')}/start_offsets"
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(marks)
+    if not hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
+        landed = spark.read.schema(MESSAGE_SCHEMA)
+        if file_filter:
+            landed = landed.option("pathGlobFilter", file_filter)
+        newest_offsets(landed.parquet(folder)).write.parquet(marks)
+    return after_offsets(landed_messages(spark, folder, file_filter, **options),
+                         spark.read.parquet(marks))

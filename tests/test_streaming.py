@@ -133,3 +133,20 @@ def test_failed_query_stops_the_job(spark, scratch):
     with pytest.raises(Exception, match="metric store unavailable"):
         job.wait(timeout_seconds=120)
     assert not any(q.isActive for q in job.queries.values())
+
+
+def test_fresh_query_starts_at_the_newest_offsets(spark, scratch):
+    from bytemeter.sources.messages import landed_messages_from_newest
+    _land(spark, f"{scratch}/landing", [(T0, "old", 1), (T0, "old", 2)])
+
+    def run():
+        stream = landed_messages_from_newest(spark, f"{scratch}/landing", f"{scratch}/checkpoint")
+        (stream.writeStream.format("parquet").option("checkpointLocation", f"{scratch}/checkpoint")
+               .trigger(availableNow=True).start(f"{scratch}/read")).awaitTermination()
+        return sorted(r.offset for r in spark.read.parquet(f"{scratch}/read").collect())
+
+    assert run() == []
+    _land(spark, f"{scratch}/landing", [(T0, "new", 3)], start_offset=2)
+    assert run() == [2]
+    _land(spark, f"{scratch}/landing", [(T0, "newer", 4)], start_offset=3)
+    assert run() == [2, 3]
