@@ -35,6 +35,9 @@ from bytemeter.schemas import (
 from bytemeter.sources.serving import append_absent
 
 
+BACKFILL_SALT = 4
+
+
 def windowed_totals(events: DataFrame, dimensions=WINDOW_DIMENSIONS,
                     length: str = WINDOW_LENGTH, delay: str = WATERMARK_DELAY) -> DataFrame:
     """Watermarked tumbling-window byte totals per dimension, as metric rows.
@@ -140,13 +143,17 @@ def archive_stream_writer(events: DataFrame, archive_root: str, checkpoint: str,
 
     Live traffic needs no shuffle: a micro-batch mostly holds the current
     hour, so each task writes about one file.  With ``backfill`` a batch
-    spanning many hours is first clustered by hour, so it writes one file
-    per hour instead of one per task and hour; do not use it for live
-    traffic, where it would put a whole batch into a single task.
+    spanning many hours is first clustered by hour, salted by a hash of the
+    row into ``BACKFILL_SALT`` buckets: the batch writes at most that many
+    files per hour instead of one per task and hour, and a busy hour is
+    split over that many tasks instead of landing in one.  The salt is a
+    deterministic hash, so a retried task receives the same rows.
+    (Adaptive skew splitting is not available inside micro-batches.)
     """
     rows = to_archive_rows(events, keep_time)
     if backfill:
-        rows = rows.repartition(*CALENDAR_COLUMNS)
+        salt = F.pmod(F.xxhash64(*rows.columns), F.lit(BACKFILL_SALT))
+        rows = rows.repartition(*CALENDAR_COLUMNS, salt)
     return (rows.writeStream
             .format("parquet")
             .outputMode("append")
