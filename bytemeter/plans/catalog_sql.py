@@ -3,7 +3,7 @@
 Each constant is one statement over views named after the tables
 (``device_messages``, ``device_archive``, ``user_metadata``, ``served_*``).
 Times are handled as epoch microseconds, so results do not depend on the
-DuckDB time zone, and are returned as TIMESTAMPTZ.  The message parser
+DuckDB time zone, and are returned as TIMESTAMP holding the UTC wall clock.  The message parser
 restates the event decoding rules: a JSON object is required, time text must
 be ISO-8601 (with a zone, or without one and then read as UTC), a JSON
 integer time is epoch seconds, and bytes must be a JSON integer.
@@ -19,13 +19,23 @@ def _text_field(name: str) -> str:
 
 
 def _ts(us: str) -> str:
-    return f"CASE WHEN {us} IS NOT NULL THEN timezone('UTC', make_timestamp({us})) END"
+    return f"CASE WHEN {us} IS NOT NULL THEN make_timestamp({us}) END"
 
 
 def _floor(us: str, step: int) -> str:
     return f"({us} - ((({us}) % {step}) + {step}) % {step})"
 
 
+# The stored tables with their instants as UTC wall-clock TIMESTAMPs.
+SERVED_WINDOW_ROWS = ("(SELECT timezone('UTC', \"timestamp\") AS \"timestamp\", id, value, type "
+                      "FROM served_window_bytes)")
+SERVED_HOURLY_ROWS = ("(SELECT timezone('UTC', \"timestamp\") AS \"timestamp\", id, value, type "
+                      "FROM served_hourly_bytes)")
+SERVED_BREACH_ROWS = ("(SELECT email, usage, quota, timezone('UTC', \"timestamp\") AS \"timestamp\" "
+                      "FROM served_quota_breaches)")
+MESSAGE_ROWS = ("(SELECT key, value, topic, \"partition\", \"offset\", timezone('UTC', \"timestamp\") "
+                "AS \"timestamp\" FROM device_messages)")
+
 HOUR_US = 3_600_000_000
 WINDOW_US = 300_000_000
 DELAY_US = 60_000_000
@@ -67,7 +77,7 @@ ARCHIVE_PROJECTION_WITH_TIME = ("WITH " + PARSED_EVENTS + " SELECT " + _ts("ts_u
 
 DEDUPE_LANDED_MESSAGES = ("SELECT key, value, topic, \"partition\", \"offset\", \"timestamp\" FROM "
                           "(SELECT *, row_number() OVER (PARTITION BY topic, \"partition\", \"offset\") AS rn "
-                          "FROM device_messages) WHERE rn = 1")
+                          "FROM " + MESSAGE_ROWS + ") WHERE rn = 1")
 
 QUARANTINE_BAD_MESSAGES = (
     "WITH " + PARSED_EVENTS + ", r AS (SELECT \"partition\", \"offset\", value, CASE "
@@ -77,7 +87,7 @@ QUARANTINE_BAD_MESSAGES = (
 
 # ---------------------------------------------------------------- archive hours
 
-_H = "TIMESTAMPTZ '2026-02-26 19:00:00+00'"
+_H = "TIMESTAMP '2026-02-26 19:00:00'"
 _IN_H = "\"year\" = 2026 AND \"month\" = 2 AND \"day\" = 26 AND \"hour\" = 19"
 
 
@@ -92,7 +102,7 @@ HOURLY_APP_BYTES = _hour_dim("app", "app_bytes_total")
 HOURLY_METRICS = " UNION ALL ".join([HOURLY_USER_BYTES, HOURLY_ANTENNA_BYTES, HOURLY_APP_BYTES])
 
 _ARCHIVE_KEYED = (
-    "dated AS (SELECT make_timestamptz(\"year\", \"month\", \"day\", \"hour\", 0, 0.0, 'UTC') AS ts, * "
+    "dated AS (SELECT make_timestamp(\"year\", \"month\", \"day\", \"hour\", 0, 0.0) AS ts, * "
     "FROM device_archive WHERE \"year\" IS NOT NULL AND \"month\" IS NOT NULL AND \"day\" IS NOT NULL "
     "AND \"hour\" IS NOT NULL), "
     "keyed AS (SELECT ts, 'user_bytes_total' AS type, id AS k, bytes FROM dated "
@@ -146,7 +156,7 @@ STREAM_QUOTA_BREACHES_ALL_HOURS = ("WITH " + PARSED_EVENTS + ", " + _EVENTS_KEYE
 
 STREAM_THEN_HOURLY_REPORT = (
     "WITH " + PARSED_EVENTS + ", " + _EVENTS_KEYED + ", " + _EVENT_HOURLY + " "
-    + _BREACH_SELECT + " AND h.\"timestamp\" = TIMESTAMPTZ '2026-03-04 19:00:00+00'")
+    + _BREACH_SELECT + " AND h.\"timestamp\" = TIMESTAMP '2026-03-04 19:00:00'")
 
 # ---------------------------------------------------------------- windows
 
@@ -216,8 +226,8 @@ SUBSCRIBER_KEY_CONFLICTS = (
     "(count(DISTINCT quota) > 1 OR (count(*) FILTER (WHERE quota IS NULL) > 0 AND count(quota) > 0)) "
     "AS conflicting FROM user_metadata GROUP BY id HAVING count(*) > 1")
 
-_SERVED_UNION = ("SELECT '5m' AS grain, * FROM served_window_bytes "
-                 "UNION ALL SELECT '1h' AS grain, * FROM served_hourly_bytes")
+_SERVED_UNION = ("SELECT '5m' AS grain, * FROM " + SERVED_WINDOW_ROWS + " "
+                 "UNION ALL SELECT '1h' AS grain, * FROM " + SERVED_HOURLY_ROWS)
 
 SERVED_DUPLICATE_KEYS = (
     "SELECT grain, \"timestamp\", type, id, count(*) AS row_count, count(DISTINCT value) AS value_count, "
@@ -233,7 +243,7 @@ UNIFIED_METRICS_VIEW = (
 NORMALIZE_HOURLY_STAMPS = ("SELECT " + _ts(_floor("epoch_us(\"timestamp\")", HOUR_US))
                            + " AS \"timestamp\", id, value, type FROM served_hourly_bytes")
 
-DEDUPE_SERVED_BREACHES = "SELECT DISTINCT * FROM served_quota_breaches"
+DEDUPE_SERVED_BREACHES = "SELECT DISTINCT * FROM " + SERVED_BREACH_ROWS
 
 HOURLY_SERVED_RECONCILIATION = (
     "WITH " + _ARCHIVE_KEYED + ", served AS (SELECT \"timestamp\", type, id, max(value) AS served_value, "
@@ -253,4 +263,4 @@ STREAM_QUOTA_ALERTS = (
     + " <= (SELECT max(ts_us) - " + str(DELAY_US) + " FROM ev)")
 
 STREAM_START_OFFSETS = ("SELECT key, value, topic, \"partition\", \"offset\", \"timestamp\" "
-                        "FROM device_messages WHERE false")
+                        "FROM " + MESSAGE_ROWS + " WHERE false")
