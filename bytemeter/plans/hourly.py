@@ -35,10 +35,15 @@ def hour_breaches(metrics: DataFrame, users: DataFrame) -> DataFrame:
 
 @dataclass
 class HourlyRun:
+    """What a run computed (recomputed on use) and how many rows it appended.
+
+    The counts are None for a plain append, which does not count its rows.
+    """
+
     metrics: DataFrame
     breaches: DataFrame
-    metrics_written: int
-    breaches_written: int
+    metrics_written: int | None
+    breaches_written: int | None
 
 
 def run_hourly(archive: DataFrame, users: DataFrame, moment: datetime,
@@ -64,7 +69,8 @@ def run_hourly(archive: DataFrame, users: DataFrame, moment: datetime,
         else:
             metric_table.append(metrics)
             breach_table.append(breaches)
-            m = b = -1
-        return HourlyRun(hour_metrics(archive, h), hour_breaches(hour_metrics(archive, h), users), m, b)
+            m = b = None
+        fresh = hour_metrics(archive, h)
+        return HourlyRun(fresh, hour_breaches(fresh, users), m, b)
     finally:
         metrics.unpersist()

@@ -55,17 +55,19 @@ def windowed_totals(events: DataFrame, dimensions=WINDOW_DIMENSIONS,
 
 
 def append_windows_once(table):
-    """A ``foreachBatch`` function appending each batch's windows absent from ``table``."""
+    """A ``foreachBatch`` function appending each batch's windows absent from ``table``.
+
+    Window starts are never null, so an empty batch is the only one without
+    a time range; only the existing rows within the batch's range are read.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             lo, hi = batch.select(F.min(F.unix_micros("timestamp")),
                                   F.max(F.unix_micros("timestamp"))).first()
-            if lo is None and hi is None and batch.isEmpty():
+            if lo is None:
                 return
-            span = None
-            if lo is not None:
-                span = (F.timestamp_micros(F.lit(lo)), F.timestamp_micros(F.lit(hi + WINDOW_MICROS)))
+            span = (F.timestamp_micros(F.lit(lo)), F.timestamp_micros(F.lit(hi + WINDOW_MICROS)))
             append_absent(table, batch, METRIC_KEY, time_range=span)
         finally:
             batch.unpersist()
