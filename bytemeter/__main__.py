@@ -47,6 +47,7 @@ def main(argv=None) -> None:
     live.add_argument("--archive", required=True)
     live.add_argument("--checkpoint", required=True)
     live.add_argument("--metrics", required=True)
+    live.add_argument("--quarantine", help="folder for records that cannot be metered")
     hourly = jobs.add_parser("hourly", help="roll one archive hour up and report quota breaches")
     hourly.add_argument("--archive", required=True)
     hourly.add_argument("--users", required=True)
@@ -59,7 +60,7 @@ def main(argv=None) -> None:
     if args.job == "metering":
         metrics = _table(spark, args.metrics, METRIC_SCHEMA, args).ensure()
         job = start_metering(kafka_messages(spark, args.kafka, args.topic), metrics,
-                             args.archive, args.checkpoint)
+                             args.archive, args.checkpoint, quarantine_root=args.quarantine)
         job.wait()
     else:
         hour = datetime.fromisoformat(args.hour)

@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bytemeter.functions.payload import decode_events
 from bytemeter.operators.archive import to_archive_rows
+from bytemeter.operators.messages import classify_messages, quarantined
 from bytemeter.operators.metrics import keyed_by_dimension
 from bytemeter.schemas import (
     CALENDAR_COLUMNS, METRIC_KEY, WATERMARK_DELAY, WINDOW_DIMENSIONS, WINDOW_LENGTH, WINDOW_MICROS,
@@ -111,7 +112,7 @@ class MeteringJob:
 
 def start_metering(messages: DataFrame, metric_table, archive_root: str, checkpoint_root: str,
                    trigger: dict | None = None, archive_time: bool = False,
-                   backfill: bool = False) -> MeteringJob:
+                   backfill: bool = False, quarantine_root: str | None = None) -> MeteringJob:
     """Start the metrics and archive queries over a message stream.
 
     ``messages`` has the Kafka source's columns; ``metric_table`` is a serving
@@ -119,7 +120,9 @@ def start_metering(messages: DataFrame, metric_table, archive_root: str, checkpo
     ``DataStreamWriter.trigger`` (default: a micro-batch as soon as the
     previous one ends).  ``archive_time`` keeps the event time in the archive.
     ``backfill`` is for catching up on a long backlog in few large batches
-    (see ``archive_stream_writer``).
+    (see ``archive_stream_writer``).  With ``quarantine_root`` a third query
+    sets aside the records that cannot be metered, with their reason; every
+    record still reaches the metrics and the archive.
     """
     events = decode_events(messages)
     job = MeteringJob(messages.sparkSession)
@@ -133,6 +136,12 @@ def start_metering(messages: DataFrame, metric_table, archive_root: str, checkpo
         metrics, archive = metrics.trigger(**trigger), archive.trigger(**trigger)
     job.queries["metrics"] = metrics.start()
     job.queries["archive"] = archive.start()
+    if quarantine_root:
+        bad = (quarantined(classify_messages(messages)).writeStream
+               .format("parquet").outputMode("append")
+               .option("checkpointLocation", f"{checkpoint_root}/quarantine")
+               .option("path", quarantine_root))
+        job.queries["quarantine"] = (bad.trigger(**trigger) if trigger else bad).start()
     return job
 
 

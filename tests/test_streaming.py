@@ -150,3 +150,28 @@ def test_fresh_query_starts_at_the_newest_offsets(spark, scratch):
     assert run() == [2]
     _land(spark, f"{scratch}/landing", [(T0, "newer", 4)], start_offset=3)
     assert run() == [2, 3]
+
+
+def test_quarantine_runs_beside_metering(spark, scratch):
+    from bytemeter.schemas import QUARANTINE_SCHEMA
+    _land(spark, f"{scratch}/landing", [(T0, "a", 1), (None, "b", 2), (T0 + timedelta(minutes=9), "c", None)])
+    table = PathTable(spark, f"{scratch}/windows", METRIC_SCHEMA).ensure()
+    job = start_metering(landed_messages(spark, f"{scratch}/landing"), table, f"{scratch}/archive",
+                         f"{scratch}/checkpoint", ONE_BATCH, quarantine_root=f"{scratch}/quarantine")
+    job.wait()
+    reasons = sorted((r.offset, r.reason) for r in
+                     spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{scratch}/quarantine").collect())
+    assert reasons == [(1, "no_time"), (2, "no_bytes")]
+    assert read_archive(spark, f"{scratch}/archive").count() == 3
+
+
+def test_replayed_batch_appends_nothing(spark, scratch):
+    from bytemeter.streaming.metering import append_windows_once
+    table = PathTable(spark, f"{scratch}/windows", METRIC_SCHEMA).ensure()
+    batch = spark.createDataFrame([("a", 5, "user_total_bytes"), (None, None, "app_total_bytes")],
+                                  "id string, value long, type string") \
+        .withColumn("timestamp", F.timestamp_micros(F.lit(1_704_103_200_000_000)))
+    write = append_windows_once(table)
+    write(batch, 7)
+    write(batch, 7)
+    assert table.read().count() == 2
