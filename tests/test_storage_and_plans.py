@@ -134,3 +134,18 @@ def test_scans_read_only_needed_columns(spark, data_dir):
     plan = _plan(catalog.hourly_user_bytes(spark, f"{data_dir}/sf0.001"))
     assert "ReadSchema: struct<id:string,bytes:bigint,year:int,month:int,day:int,hour:int>" in plan
     assert "PushedFilters: [IsNotNull(year)" in plan
+
+
+def test_lateness_plan_broadcasts_only_the_hourly_watermarks(spark, data_dir):
+    plan = catalog.late_event_audit(spark, f"{data_dir}/sf0.001")._jdf.queryExecution() \
+        .executedPlan().toString()
+    assert plan.count("BroadcastExchange") == 1
+    broadcast_side = plan[plan.index("BroadcastExchange"):]
+    assert "HashAggregate" in broadcast_side and "max(" in broadcast_side
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+
+
+def test_hour_report_scans_once(spark, data_dir):
+    plan = _plan(catalog.hourly_metrics(spark, f"{data_dir}/sf0.001"))
+    assert plan.count("FileScan") == 1
+    assert plan.count("Exchange hashpartitioning") == 1
