@@ -91,3 +91,79 @@ def test_lateness_matches_a_batch_by_batch_simulation(spark, rows):
         "offset", F.timestamp_micros("us").alias("timestamp"), F.timestamp_micros("broker").alias("broker_time"))
     got = {r.offset: r.status for r in lateness_status(df).collect()}
     assert got == _simulate(events)
+
+
+_ZONED = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})$"
+_LOCAL = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?)?$"
+
+
+def _expected_event(payload):
+    """The decoding rules in plain Python: five fields, or five nulls."""
+    import json
+    import re
+    try:
+        doc = json.loads(payload) if payload is not None else None
+    except ValueError:
+        doc = None
+    if not isinstance(doc, dict):
+        return (None,) * 5
+
+    def text(v):
+        if isinstance(v, bool):
+            return "true" if v else "false"
+        if isinstance(v, (int, float, str)):
+            return str(v)
+        return None
+
+    t = doc.get("timestamp")
+    us = None
+    if isinstance(t, str) and (re.match(_ZONED, t) or re.match(_LOCAL, t)):
+        moment = datetime.fromisoformat(t.replace("Z", "+00:00"))
+        if moment.tzinfo is None:
+            moment = moment.replace(tzinfo=timezone.utc)
+        delta = moment - EPOCH
+        us = (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
+    elif isinstance(t, int) and not isinstance(t, bool):
+        us = t * 1_000_000
+    b = doc.get("bytes")
+    b = b if isinstance(b, int) and not isinstance(b, bool) and -(2**63) <= b < 2**63 else None
+    return (us, text(doc.get("id")), text(doc.get("antenna_id")), b, text(doc.get("app")))
+
+
+_times = st.one_of(
+    st.none(), st.integers(0, 4_000_000_000), st.sampled_from(
+        ["2026-03-04T09:49:43.327Z", "2026-03-02T08:02:41+01:00", "2026-03-07 23:29:51",
+         "2026-03-04", "unknown", "2026-13-45T99:00Z", "", "2026-03-04T09:49:43-05:30"]))
+_values = st.one_of(st.none(), st.booleans(), st.integers(-(2**40), 2**40), st.text(max_size=6),
+                    st.sampled_from(["5", 5.5, "ANT-1 ", "Ünï"]))
+
+
+@st.composite
+def _payloads(draw):
+    fields = {}
+    for name in ("timestamp", "id", "antenna_id", "bytes", "app"):
+        if draw(st.booleans()):
+            key = name.upper() if draw(st.integers(0, 9)) == 0 else name
+            fields[key] = draw(_times if name == "timestamp" else _values)
+    import json
+    text = json.dumps(fields, ensure_ascii=draw(st.booleans()))
+    shape = draw(st.integers(0, 9))
+    if shape == 0:
+        return None
+    if shape == 1:
+        return text[: max(1, len(text) // 2)]
+    if shape == 2:
+        return "[" + text + "]"
+    return text
+
+
+@settings(max_examples=30, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(_payloads(), min_size=1, max_size=25))
+def test_decoding_matches_the_rules_in_python(spark, payloads):
+    from bytemeter.functions.payload import decode_events
+    rows = [(None if p is None else bytearray(p.encode()), i) for i, p in enumerate(payloads)]
+    df = decode_events(spark.createDataFrame(rows, "value binary, offset long"), "offset")
+    got = {r.offset: (r.us, r.id, r.antenna_id, r.bytes, r.app) for r in
+           df.select("offset", F.unix_micros("timestamp").alias("us"), "id", "antenna_id", "bytes", "app")
+             .collect()}
+    assert got == {i: _expected_event(p) for i, p in enumerate(payloads)}
