@@ -121,6 +121,9 @@ def test_failed_query_stops_the_job(spark, scratch):
     _land(spark, f"{scratch}/landing", [(T0, "a", 1), (T0 + timedelta(minutes=20), "a", 1)])
 
     class Broken:
+        def ensure(self):
+            return self
+
         def read(self):
             raise RuntimeError("metric store unavailable")
 
