@@ -25,7 +25,7 @@ from bytemeter.operators.metrics import (
     archive_hour_totals, byte_totals, closed_windows, event_hour_totals, event_window_totals,
     event_window_totals_with_latest,
 )
-from bytemeter.operators.quota import quota_breaches
+from bytemeter.operators.quota import quota_breaches as breach_join
 from bytemeter.plans.hourly import hour_metrics, run_hourly
 from bytemeter.schemas import (
     BREACH_SCHEMA, HOURLY_DIMENSIONS, MESSAGE_SCHEMA, METRIC_SCHEMA, WATERMARK_MICROS, WINDOW_ANTENNA, WINDOW_APP,
@@ -121,16 +121,16 @@ def hourly_metrics_all_hours(spark: SparkSession, root: str) -> DataFrame:
     return archive_hour_totals(_archive(spark, root))
 
 
-def quota_breaches_hour(spark: SparkSession, root: str, hour: datetime = REPORT_HOUR) -> DataFrame:
+def quota_breaches(spark: SparkSession, root: str, hour: datetime = REPORT_HOUR) -> DataFrame:
     """Subscribers whose bytes in one archive hour exceed their quota, strictly."""
     usage = hour_metrics(_archive(spark, root), hour, HOURLY_DIMENSIONS[:1])
-    return quota_breaches(usage, _users(spark, root))
+    return breach_join(usage, _users(spark, root))
 
 
 def quota_breaches_all_hours(spark: SparkSession, root: str) -> DataFrame:
     """Quota breaches for every archive hour, judged hour by hour."""
     usage = archive_hour_totals(_archive(spark, root), HOURLY_DIMENSIONS[:1])
-    return quota_breaches(usage, _users(spark, root))
+    return breach_join(usage, _users(spark, root))
 
 
 def dimension_totals_check(spark: SparkSession, root: str) -> DataFrame:
@@ -146,7 +146,7 @@ def hourly_metrics_from_stream(spark: SparkSession, root: str) -> DataFrame:
 def stream_quota_breaches_all_hours(spark: SparkSession, root: str) -> DataFrame:
     """Quota breaches for every event hour of the message table, as the archive records it."""
     usage = event_hour_totals(_events(spark, root), HOURLY_DIMENSIONS[:1])
-    return quota_breaches(usage, _users(spark, root))
+    return breach_join(usage, _users(spark, root))
 
 
 def archive_hour_scan(spark: SparkSession, root: str, hour: datetime = REPORT_HOUR) -> DataFrame:

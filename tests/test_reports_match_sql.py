@@ -21,7 +21,7 @@ CASES = {
     "hourly_app_bytes": (catalog.hourly_app_bytes, sql.HOURLY_APP_BYTES),
     "hourly_metrics": (catalog.hourly_metrics, sql.HOURLY_METRICS),
     "hourly_metrics_all_hours": (catalog.hourly_metrics_all_hours, sql.HOURLY_METRICS_ALL_HOURS),
-    "quota_breaches": (catalog.quota_breaches_hour, sql.QUOTA_BREACHES),
+    "quota_breaches": (catalog.quota_breaches, sql.QUOTA_BREACHES),
     "quota_breaches_all_hours": (catalog.quota_breaches_all_hours, sql.QUOTA_BREACHES_ALL_HOURS),
     "dimension_totals_check": (catalog.dimension_totals_check, sql.DIMENSION_TOTALS_CHECK),
     "hourly_metrics_from_stream": (catalog.hourly_metrics_from_stream, sql.HOURLY_METRICS_FROM_STREAM),
@@ -72,4 +72,4 @@ def test_report_matches_sql(spark, tables, name):
 def test_sf001_hour_has_rows(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     assert catalog.hourly_metrics(spark, folder).count() > 0
-    assert catalog.quota_breaches_hour(spark, folder).count() > 0
+    assert catalog.quota_breaches(spark, folder).count() > 0
