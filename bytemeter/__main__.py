@@ -36,6 +36,7 @@ def _table(spark, spec: str, schema, args):
 
 
 def main(argv=None) -> None:
+    """Parse the command line and run the chosen job."""
     parser = argparse.ArgumentParser(prog="bytemeter")
     parser.add_argument("--jdbc-user")
     parser.add_argument("--jdbc-password")

@@ -27,6 +27,7 @@ def _floor_to(us: Column, step: int) -> Column:
 
 
 def epoch_micros(ts) -> Column:
+    """Microseconds since the epoch, exact for any representable instant."""
     return F.unix_micros(_col(ts))
 
 

@@ -6,19 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bytemeter.functions.calendar import hour_start
+from bytemeter.operators.keys import null_safe_match
 from bytemeter.schemas import (
     DIMENSION_OF_LABEL, HOURLY_ANTENNA, HOURLY_APP, HOURLY_USER, WINDOW_MICROS,
 )
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, keys) -> F.Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def dimension_totals(keyed_hourly: DataFrame) -> DataFrame:
     """Per hour: event count and the user, antenna and app byte sums.
 
@@ -27,6 +20,7 @@ def dimension_totals(keyed_hourly: DataFrame) -> DataFrame:
     one user key, so the user rows' counts add up to the hour's events.
     """
     def total(label):
+        """Sum of the values of one label's rows."""
         return F.sum(F.when(F.col("type") == label, F.col("value")))
 
     return (keyed_hourly.groupBy("timestamp")
@@ -89,7 +83,7 @@ def reconcile(computed: DataFrame, served: DataFrame) -> DataFrame:
                    .groupBy(*keys).agg(F.max("value").alias("served_value"))
                    .withColumn("_served", F.lit(True)))
     comp = computed.select(*keys, F.col("value").alias("computed_value"), F.lit(True).alias("_computed"))
-    joined = comp.join(served_keys, _null_safe_on(comp, served_keys, keys), "full_outer")
+    joined = comp.join(served_keys, null_safe_match(comp, served_keys, keys), "full_outer")
     status = (F.when(served_keys["_served"].isNull(), F.lit("missing"))
                .when(comp["_computed"].isNull(), F.lit("extra"))
                .when(F.col("computed_value").eqNullSafe(F.col("served_value")), F.lit("equal"))
@@ -126,7 +120,7 @@ def stream_vs_batch(streamed: DataFrame, batch: DataFrame, watermark_micros) ->
     keys = ["timestamp", "type", "id"]
     s = streamed.select(*keys, F.col("value").alias("stream_value"), F.lit(True).alias("_s"))
     b = batch.select(*keys, F.col("value").alias("batch_value"), F.lit(True).alias("_b"))
-    joined = s.join(b, _null_safe_on(s, b, keys), "full_outer")
+    joined = s.join(b, null_safe_match(s, b, keys), "full_outer")
     ts = F.coalesce(s["timestamp"], b["timestamp"])
     closed = (F.unix_micros(ts) + F.lit(WINDOW_MICROS)) <= watermark_micros
     status = (F.when(s["_s"].isNotNull() & b["_b"].isNotNull()

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from bytemeter.operators.keys import null_safe_match
 from bytemeter.session import materialize, run_folder
 
 
@@ -113,6 +114,7 @@ class JdbcTable:
         return self
 
     def read(self) -> DataFrame:
+        """The table's rows, with any read-partitioning options given."""
         return self._reader().load()
 
     def append(self, rows: DataFrame) -> None:
@@ -154,14 +156,6 @@ class JdbcTable:
             conn.close()
 
 
-def null_safe_match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def rows_absent_from(new_rows: DataFrame, existing: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The new rows whose key has no row in ``existing`` (null equal to null).
 

@@ -83,6 +83,7 @@ class MeteringJob:
     queries: dict[str, StreamingQuery] = field(default_factory=dict)
 
     def stop(self) -> None:
+        """Stop every query that is still running."""
         for q in self.queries.values():
             if q.isActive:
                 q.stop()
