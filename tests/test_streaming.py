@@ -178,3 +178,18 @@ def test_replayed_batch_appends_nothing(spark, scratch):
     write(batch, 7)
     write(batch, 7)
     assert table.read().count() == 2
+
+
+@pytest.mark.parametrize("stop_after", [0.0, 1.0, 2.5])
+def test_archive_stopped_at_any_moment_holds_each_record_once(spark, scratch, stop_after):
+    import time
+    events = [(T0 + timedelta(minutes=m), f"u{m % 7}", m) for m in range(300)]
+    _land(spark, f"{scratch}/landing", events)
+    query = start_archiving(landed_messages(spark, f"{scratch}/landing"), f"{scratch}/archive",
+                            f"{scratch}/checkpoint")
+    time.sleep(stop_after)
+    query.stop()
+    start_archiving(landed_messages(spark, f"{scratch}/landing"), f"{scratch}/archive",
+                    f"{scratch}/checkpoint", ONE_BATCH).awaitTermination()
+    rows = read_archive(spark, f"{scratch}/archive").select("id", "bytes").collect()
+    assert sorted((r.id, r.bytes) for r in rows) == sorted((u, n) for _, u, n in events)
