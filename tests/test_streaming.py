@@ -193,3 +193,21 @@ def test_archive_stopped_at_any_moment_holds_each_record_once(spark, scratch, st
                     f"{scratch}/checkpoint", ONE_BATCH).awaitTermination()
     rows = read_archive(spark, f"{scratch}/archive").select("id", "bytes").collect()
     assert sorted((r.id, r.bytes) for r in rows) == sorted((u, n) for _, u, n in events)
+
+
+@pytest.mark.parametrize("stop_after", [0.5, 2.0])
+def test_metrics_stopped_at_any_moment_equal_one_run(spark, scratch, stop_after):
+    import time
+    events = [(T0 + timedelta(minutes=m), f"u{m % 5}", m) for m in range(0, 240, 2)]
+    _land(spark, f"{scratch}/landing", events)
+    once = PathTable(spark, f"{scratch}/once", METRIC_SCHEMA)
+    start_window_metrics(landed_messages(spark, f"{scratch}/landing"), once, f"{scratch}/ck-once",
+                         ONE_BATCH).awaitTermination()
+    table = PathTable(spark, f"{scratch}/windows", METRIC_SCHEMA)
+    query = start_window_metrics(landed_messages(spark, f"{scratch}/landing"), table, f"{scratch}/ck")
+    time.sleep(stop_after)
+    query.stop()
+    start_window_metrics(landed_messages(spark, f"{scratch}/landing"), table, f"{scratch}/ck",
+                         ONE_BATCH).awaitTermination()
+    assert sorted(map(tuple, table.read().collect())) == sorted(map(tuple, once.read().collect()))
+    assert table.read().count() > 0
