@@ -279,10 +279,15 @@ def window_app_bytes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_vs_batch_windows(spark: SparkSession, root: str) -> DataFrame:
-    """Streamed closed windows against batch windows over the same events."""
-    events = _events(spark, root)
-    mark = events.select(F.unix_micros(F.max("timestamp")) - F.lit(WATERMARK_MICROS)).scalar()
-    return audits.stream_vs_batch(_streamed_windows(spark, root), event_window_totals(events), mark)
+    """Streamed closed windows against batch windows over the same events.
+
+    The batch windows carry their latest event time and are checkpointed
+    once, so the closing watermark comes from them without decoding the
+    messages again.
+    """
+    batch = materialize(event_window_totals_with_latest(_events(spark, root)))
+    mark = batch.select(F.max("latest") - F.lit(WATERMARK_MICROS)).scalar()
+    return audits.stream_vs_batch(_streamed_windows(spark, root), batch.drop("latest"), mark)
 
 
 # ---------------------------------------------------------------- jobs
