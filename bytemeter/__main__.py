@@ -26,6 +26,10 @@ from bytemeter.sources.serving import JdbcTable, PathTable
 from bytemeter.streaming.metering import start_metering
 
 
+# Off-heap window state, so millions of open (window, key) groups do not live on the JVM heap.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _table(spark, spec: str, schema, args):
     if spec.startswith("jdbc:"):
         url, _, name = spec.partition("#")
@@ -49,6 +53,8 @@ def main(argv=None) -> None:
     live.add_argument("--checkpoint", required=True)
     live.add_argument("--metrics", required=True)
     live.add_argument("--quarantine", help="folder for records that cannot be metered")
+    live.add_argument("--state-store", choices=("rocksdb", "default"), default="rocksdb",
+                      help="window state provider; keep the same one across restarts")
     hourly = jobs.add_parser("hourly", help="roll one archive hour up and report quota breaches")
     hourly.add_argument("--archive", required=True)
     hourly.add_argument("--users", required=True)
@@ -59,6 +65,9 @@ def main(argv=None) -> None:
 
     spark = SparkSession.builder.appName(f"bytemeter-{args.job}").getOrCreate()
     if args.job == "metering":
+        key = "spark.sql.streaming.stateStore.providerClass"
+        if args.state_store == "rocksdb" and not spark.conf.get(key, None):
+            spark.conf.set(key, ROCKSDB_PROVIDER)
         metrics = _table(spark, args.metrics, METRIC_SCHEMA, args).ensure()
         job = start_metering(kafka_messages(spark, args.kafka, args.topic), metrics,
                              args.archive, args.checkpoint, quarantine_root=args.quarantine)
