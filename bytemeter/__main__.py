@@ -2,6 +2,7 @@
 
     python -m bytemeter metering --kafka HOST:PORT --topic devices \\
         --archive ROOT/data --checkpoint ROOT/checkpoint --metrics TABLE
+    python -m bytemeter metering --landed FOLDER --once ...   (replay a landed topic)
     python -m bytemeter hourly --archive ROOT/data --users TABLE --hour 2026-02-26T19 \\
         --metrics TABLE --breaches TABLE
 
@@ -21,7 +22,7 @@ from pyspark.sql import SparkSession
 from bytemeter.plans.hourly import run_hourly
 from bytemeter.schemas import BREACH_SCHEMA, METRIC_SCHEMA, USER_SCHEMA
 from bytemeter.sources.archive import read_archive_hour
-from bytemeter.sources.messages import kafka_messages
+from bytemeter.sources.messages import kafka_messages, landed_messages
 from bytemeter.sources.serving import JdbcTable, PathTable
 from bytemeter.streaming.metering import start_metering
 
@@ -47,8 +48,11 @@ def main(argv=None) -> None:
     parser.add_argument("--jdbc-driver")
     jobs = parser.add_subparsers(dest="job", required=True)
     live = jobs.add_parser("metering", help="5-minute metrics and the archive from the topic")
-    live.add_argument("--kafka", required=True)
+    source = live.add_mutually_exclusive_group(required=True)
+    source.add_argument("--kafka", help="bootstrap servers of the topic")
+    source.add_argument("--landed", help="folder where the topic was landed as Parquet files")
     live.add_argument("--topic", default="devices")
+    live.add_argument("--once", action="store_true", help="process what is there, then stop")
     live.add_argument("--archive", required=True)
     live.add_argument("--checkpoint", required=True)
     live.add_argument("--metrics", required=True)
@@ -69,8 +73,11 @@ def main(argv=None) -> None:
         if args.state_store == "rocksdb" and not spark.conf.get(key, None):
             spark.conf.set(key, ROCKSDB_PROVIDER)
         metrics = _table(spark, args.metrics, METRIC_SCHEMA, args).ensure()
-        job = start_metering(kafka_messages(spark, args.kafka, args.topic), metrics,
-                             args.archive, args.checkpoint, quarantine_root=args.quarantine)
+        messages = (kafka_messages(spark, args.kafka, args.topic) if args.kafka
+                    else landed_messages(spark, args.landed))
+        job = start_metering(messages, metrics, args.archive, args.checkpoint,
+                             trigger={"availableNow": True} if args.once else None,
+                             quarantine_root=args.quarantine)
         job.wait()
     else:
         hour = datetime.fromisoformat(args.hour)

@@ -21,3 +21,24 @@ def test_hourly_job_from_the_command_line(spark, scratch, capsys):
     assert PathTable(spark, f"{scratch}/hourly", METRIC_SCHEMA).read().count() == 3
     assert [tuple(r) for r in PathTable(spark, f"{scratch}/breaches", BREACH_SCHEMA).read()
             .select("email", "usage", "quota").collect()] == [("a@x", 150, 100)]
+
+
+def test_live_job_from_the_command_line_over_a_landed_topic(spark, scratch):
+    import json
+    from datetime import datetime, timezone
+    from bytemeter.schemas import MESSAGE_SCHEMA
+    from bytemeter.sources.archive import read_archive
+    t0 = datetime(2024, 1, 1, 10, tzinfo=timezone.utc)
+    payloads = [{"timestamp": "2024-01-01T10:00:00Z", "id": "a", "antenna_id": "x", "bytes": 5, "app": "p"},
+                {"timestamp": "2024-01-01T10:20:00Z", "id": "a", "antenna_id": "x", "bytes": 7, "app": "p"},
+                {"id": "b", "bytes": 1}]
+    rows = [(None, bytearray(json.dumps(p).encode()), "devices", 0, i, t0) for i, p in enumerate(payloads)]
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(f"{scratch}/landing")
+    main(["metering", "--landed", f"{scratch}/landing", "--once", "--state-store", "default",
+          "--archive", f"{scratch}/archive", "--checkpoint", f"{scratch}/checkpoint",
+          "--metrics", f"{scratch}/windows", "--quarantine", f"{scratch}/quarantine"])
+    windows = PathTable(spark, f"{scratch}/windows", METRIC_SCHEMA).read()
+    assert sorted((r.type, r.id, r.value) for r in windows.collect()) == [
+        ("antenna_total_bytes", "x", 5), ("app_total_bytes", "p", 5), ("user_total_bytes", "a", 5)]
+    assert read_archive(spark, f"{scratch}/archive").count() == 3
+    assert spark.read.parquet(f"{scratch}/quarantine").count() == 1
