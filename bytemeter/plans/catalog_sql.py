@@ -188,26 +188,42 @@ STREAM_VS_BATCH_WINDOWS = (
 
 # ---------------------------------------------------------------- hour-by-hour stream
 
-_AUDIT = (
-    "batched AS (SELECT *, " + _floor("epoch_us(broker_time)", HOUR_US) + " AS batch FROM parsed), "
-    "marks AS (SELECT batch, max(max(ts_us)) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING "
-    "AND 1 PRECEDING) - " + str(DELAY_US) + " AS wm FROM batched GROUP BY batch), "
-    "audit AS (SELECT b.*, m.wm, " + _floor("ts_us", WINDOW_US) + " AS win_us, CASE "
-    "WHEN ts_us IS NULL THEN 'no_time' "
-    "WHEN m.wm IS NOT NULL AND " + _floor("ts_us", WINDOW_US) + " + " + str(WINDOW_US) + " <= m.wm THEN 'dropped' "
-    "WHEN m.wm IS NOT NULL AND ts_us < m.wm THEN 'late' ELSE 'on_time' END AS status "
-    "FROM batched b JOIN marks m USING (batch))")
+BROKER_HOUR_BATCH = _floor("epoch_us(broker_time)", HOUR_US)
+
+
+def audit_cte(batch: str = BROKER_HOUR_BATCH) -> str:
+    """CTEs classifying every parsed event under micro-batches numbered by ``batch``."""
+    return (
+        "batched AS (SELECT *, " + batch + " AS batch FROM parsed), "
+        "marks AS (SELECT batch, max(max(ts_us)) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING "
+        "AND 1 PRECEDING) - " + str(DELAY_US) + " AS wm FROM batched GROUP BY batch), "
+        "audit AS (SELECT b.*, m.wm, " + _floor("ts_us", WINDOW_US) + " AS win_us, CASE "
+        "WHEN ts_us IS NULL THEN 'no_time' "
+        "WHEN m.wm IS NOT NULL AND " + _floor("ts_us", WINDOW_US) + " + " + str(WINDOW_US)
+        + " <= m.wm THEN 'dropped' "
+        "WHEN m.wm IS NOT NULL AND ts_us < m.wm THEN 'late' ELSE 'on_time' END AS status "
+        "FROM batched b JOIN marks m USING (batch))")
+
+
+_AUDIT = audit_cte()
+
+
+def incremental_windows(batch: str = BROKER_HOUR_BATCH) -> str:
+    """Windows a stream emits when fed the micro-batches numbered by ``batch`` in order."""
+    return (
+        "WITH " + PARSED_EVENTS + ", " + audit_cte(batch)
+        + ", ev AS (SELECT * FROM audit WHERE status IN ('on_time', 'late')), "
+        "ekeyed AS (SELECT win_us, 'user' AS dim, id AS k, bytes FROM ev "
+        "UNION ALL SELECT win_us, 'antenna', antenna_id, bytes FROM ev "
+        "UNION ALL SELECT win_us, 'app', app, bytes FROM ev), " + _WINDOWS
+        + " SELECT " + _ts("win_us") + " AS \"timestamp\", id, value, type FROM windows "
+        "WHERE win_us + " + str(WINDOW_US) + " <= (SELECT max(ts_us) - " + str(DELAY_US) + " FROM parsed)")
+
 
 LATE_EVENT_AUDIT = ("WITH " + PARSED_EVENTS + ", " + _AUDIT + " SELECT \"partition\", \"offset\", "
                     + _ts("ts_us") + " AS event_time, " + _ts("win_us") + " AS window_start, status FROM audit")
 
-WINDOW_METRICS_INCREMENTAL = (
-    "WITH " + PARSED_EVENTS + ", " + _AUDIT + ", ev AS (SELECT * FROM audit WHERE status IN ('on_time', 'late')), "
-    "ekeyed AS (SELECT win_us, 'user' AS dim, id AS k, bytes FROM ev "
-    "UNION ALL SELECT win_us, 'antenna', antenna_id, bytes FROM ev "
-    "UNION ALL SELECT win_us, 'app', app, bytes FROM ev), " + _WINDOWS
-    + " SELECT " + _ts("win_us") + " AS \"timestamp\", id, value, type FROM windows "
-    "WHERE win_us + " + str(WINDOW_US) + " <= (SELECT max(ts_us) - " + str(DELAY_US) + " FROM parsed)")
+WINDOW_METRICS_INCREMENTAL = incremental_windows()
 
 STREAM_ARCHIVE_RECONCILIATION = (
     "WITH " + PARSED_EVENTS + ", " + _AUDIT + " SELECT " + _ts(_floor("ts_us", HOUR_US)) + " AS \"timestamp\", "
