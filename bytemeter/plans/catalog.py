@@ -53,7 +53,8 @@ def _events(spark, root, *envelope):
     return decode_events(_messages(spark, root), *envelope)
 
 
-def _message_stream(spark, root):
+def message_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The landed ``device_messages`` table under ``root`` as a message stream."""
     folder, name = landing_location(spark, root, "device_messages")
     spread = spark.sparkContext.defaultParallelism if name else None
     return landed_messages(spark, folder, name, spread=spread)
@@ -253,7 +254,7 @@ def _streamed_windows(spark, root):
     """Run the 5-minute metrics query over the landed topic in one micro-batch; read back."""
     run = run_folder(spark, "window-metrics")
     table = PathTable(spark, f"{run}/served_window_bytes", METRIC_SCHEMA).ensure()
-    query = start_window_metrics(_message_stream(spark, root), table, f"{run}/checkpoint", ONE_BATCH)
+    query = start_window_metrics(message_stream(spark, root), table, f"{run}/checkpoint", ONE_BATCH)
     query.awaitTermination()
     return table.read()
 
@@ -296,7 +297,7 @@ def metering_stream_job(spark: SparkSession, root: str) -> DataFrame:
     """Run the live job over the landed topic in one micro-batch; the served 5-minute rows."""
     run = run_folder(spark, "metering")
     table = PathTable(spark, f"{run}/served_window_bytes", METRIC_SCHEMA).ensure()
-    job = start_metering(_message_stream(spark, root), table, f"{run}/archive",
+    job = start_metering(message_stream(spark, root), table, f"{run}/archive",
                          f"{run}/checkpoint", ONE_BATCH, backfill=BACKFILL)
     job.wait()
     return table.read()
@@ -305,7 +306,7 @@ def metering_stream_job(spark: SparkSession, root: str) -> DataFrame:
 def archive_stream_job(spark: SparkSession, root: str) -> DataFrame:
     """Stream every message into the hour-partitioned archive; the archive read back."""
     run = run_folder(spark, "archive")
-    query = start_archiving(_message_stream(spark, root), f"{run}/archive",
+    query = start_archiving(message_stream(spark, root), f"{run}/archive",
                             f"{run}/checkpoint", ONE_BATCH, backfill=BACKFILL)
     query.awaitTermination()
     return read_archive(spark, f"{run}/archive")
@@ -324,7 +325,7 @@ def stream_then_hourly_report(spark: SparkSession, root: str,
                               hour: datetime = STREAM_REPORT_HOUR) -> DataFrame:
     """Archive the message stream, then run the hourly report on one hour of it; its breaches."""
     run = run_folder(spark, "stream-then-hourly")
-    query = start_archiving(_message_stream(spark, root), f"{run}/archive",
+    query = start_archiving(message_stream(spark, root), f"{run}/archive",
                             f"{run}/checkpoint", ONE_BATCH, backfill=BACKFILL)
     query.awaitTermination()
     breaches = PathTable(spark, f"{run}/served_quota_breaches", BREACH_SCHEMA)
@@ -355,7 +356,7 @@ def stream_quota_alerts(spark: SparkSession, root: str) -> DataFrame:
     """
     run = run_folder(spark, "quota-alerts")
     breaches = PathTable(spark, f"{run}/served_quota_breaches", BREACH_SCHEMA).ensure()
-    start_quota_alerts(_message_stream(spark, root), _users(spark, root), breaches,
+    start_quota_alerts(message_stream(spark, root), _users(spark, root), breaches,
                        f"{run}/checkpoint", ONE_BATCH).awaitTermination()
     return breaches.read()
 
@@ -377,7 +378,7 @@ def metering_query_supervision(spark: SparkSession, root: str) -> DataFrame:
     """
     run = run_folder(spark, "supervised")
     table = PathTable(spark, f"{run}/served_window_bytes", METRIC_SCHEMA).ensure()
-    job = start_metering(_message_stream(spark, root), table, f"{run}/archive",
+    job = start_metering(message_stream(spark, root), table, f"{run}/archive",
                          f"{run}/checkpoint", ONE_BATCH, backfill=BACKFILL)
     error = None
     try:
