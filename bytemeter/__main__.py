@@ -57,6 +57,8 @@ def main(argv=None) -> None:
     live.add_argument("--checkpoint", required=True)
     live.add_argument("--metrics", required=True)
     live.add_argument("--quarantine", help="folder for records that cannot be metered")
+    live.add_argument("--max-event-lead-hours", type=float,
+                      help="leave events stamped further ahead of their broker time out of the metrics")
     live.add_argument("--state-store", choices=("rocksdb", "default"), default="rocksdb",
                       help="window state provider; keep the same one across restarts")
     hourly = jobs.add_parser("hourly", help="roll one archive hour up and report quota breaches")
@@ -77,7 +79,9 @@ def main(argv=None) -> None:
                     else landed_messages(spark, args.landed))
         job = start_metering(messages, metrics, args.archive, args.checkpoint,
                              trigger={"availableNow": True} if args.once else None,
-                             quarantine_root=args.quarantine)
+                             quarantine_root=args.quarantine,
+                             max_event_lead_micros=None if args.max_event_lead_hours is None
+                             else int(args.max_event_lead_hours * 3_600_000_000))
         job.wait()
     else:
         hour = datetime.fromisoformat(args.hour)

@@ -46,3 +46,15 @@ def quarantined(classified: DataFrame) -> DataFrame:
 def meterable(classified: DataFrame) -> DataFrame:
     """The records that continue to metering and the archive."""
     return classified.where(F.col("reason").isNull()).drop("reason")
+
+
+def within_clock_lead(events: DataFrame, max_lead_micros: int) -> DataFrame:
+    """Events whose time is at most ``max_lead_micros`` after their broker time.
+
+    A device clock glitch (or a millisecond epoch read as seconds) can stamp
+    an event far in the future; one such event moves the watermark past
+    every open window.  Events without a time are kept; ``events`` needs
+    ``timestamp`` and ``broker_time``.
+    """
+    lead = F.unix_micros("timestamp") - F.unix_micros("broker_time")
+    return events.where(F.col("timestamp").isNull() | (lead <= F.lit(max_lead_micros)))

@@ -238,6 +238,24 @@ def window_metrics_incremental(spark: SparkSession, root: str) -> DataFrame:
     return closed_windows(materialize(windows), WATERMARK_MICROS)
 
 
+CLOCK_LEAD_MICROS = 24 * 3_600_000_000
+
+
+def window_metrics_incremental_guarded(spark: SparkSession, root: str,
+                                       max_lead_micros: int = CLOCK_LEAD_MICROS) -> DataFrame:
+    """Final 5-minute totals of the hour-by-hour stream with implausible clocks set aside.
+
+    Events stamped more than ``max_lead_micros`` (a day by default) after
+    their broker time are left out before the stream sees them, so a
+    glitching clock cannot close every window early.
+    """
+    events = msg_ops.within_clock_lead(_events(spark, root, "timestamp", "partition", "offset"),
+                                       max_lead_micros)
+    counted = lateness.lateness_status(events).where(F.col("status").isin("on_time", "late"))
+    windows = byte_totals(counted, WINDOW_DIMENSIONS, F.col("window_start"), F.unix_micros("timestamp"))
+    return closed_windows(materialize(windows), WATERMARK_MICROS)
+
+
 def stream_archive_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Per event hour: bytes archived against bytes the hour-by-hour stream counted."""
     audit = _hourly_stream_audit(spark, root).where(F.col("timestamp").isNotNull())

@@ -208,10 +208,19 @@ def audit_cte(batch: str = BROKER_HOUR_BATCH) -> str:
 _AUDIT = audit_cte()
 
 
-def incremental_windows(batch: str = BROKER_HOUR_BATCH) -> str:
-    """Windows a stream emits when fed the micro-batches numbered by ``batch`` in order."""
+def incremental_windows(batch: str = BROKER_HOUR_BATCH, max_lead_us: int | None = None) -> str:
+    """Windows a stream emits when fed the micro-batches numbered by ``batch`` in order.
+
+    With ``max_lead_us`` events stamped more than that after their broker
+    time are left out first.
+    """
+    parsed = PARSED_EVENTS
+    if max_lead_us is not None:
+        parsed = PARSED_EVENTS.replace("parsed AS (", "all_parsed AS (") + (
+            ", parsed AS (SELECT * FROM all_parsed WHERE ts_us IS NULL "
+            "OR ts_us - epoch_us(broker_time) <= " + str(max_lead_us) + ")")
     return (
-        "WITH " + PARSED_EVENTS + ", " + audit_cte(batch)
+        "WITH " + parsed + ", " + audit_cte(batch)
         + ", ev AS (SELECT * FROM audit WHERE status IN ('on_time', 'late')), "
         "ekeyed AS (SELECT win_us, 'user' AS dim, id AS k, bytes FROM ev "
         "UNION ALL SELECT win_us, 'antenna', antenna_id, bytes FROM ev "
@@ -225,6 +234,8 @@ LATE_EVENT_AUDIT = ("WITH " + PARSED_EVENTS + ", " + _AUDIT + " SELECT \"partiti
 
 WINDOW_METRICS_INCREMENTAL = incremental_windows()
 
+WINDOW_METRICS_INCREMENTAL_GUARDED = incremental_windows(max_lead_us=24 * HOUR_US)
+
 STREAM_ARCHIVE_RECONCILIATION = (
     "WITH " + PARSED_EVENTS + ", " + _AUDIT + " SELECT " + _ts(_floor("ts_us", HOUR_US)) + " AS \"timestamp\", "
     "count(*) AS events, CAST(coalesce(sum(bytes), 0) AS BIGINT) AS archived_bytes, "

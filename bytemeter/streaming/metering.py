@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bytemeter.functions.payload import decode_events
 from bytemeter.operators.archive import to_archive_rows
-from bytemeter.operators.messages import classify_messages, quarantined
+from bytemeter.operators.messages import classify_messages, quarantined, within_clock_lead
 from bytemeter.operators.metrics import keyed_by_dimension
 from bytemeter.schemas import (
     CALENDAR_COLUMNS, METRIC_KEY, WATERMARK_DELAY, WINDOW_DIMENSIONS, WINDOW_LENGTH, WINDOW_MICROS,
@@ -113,7 +113,8 @@ class MeteringJob:
 
 def start_metering(messages: DataFrame, metric_table, archive_root: str, checkpoint_root: str,
                    trigger: dict | None = None, archive_time: bool = False,
-                   backfill: bool = False, quarantine_root: str | None = None) -> MeteringJob:
+                   backfill: bool = False, quarantine_root: str | None = None,
+                   max_event_lead_micros: int | None = None) -> MeteringJob:
     """Start the metrics and archive queries over a message stream.
 
     ``messages`` has the Kafka source's columns; ``metric_table`` is a serving
@@ -123,12 +124,19 @@ def start_metering(messages: DataFrame, metric_table, archive_root: str, checkpo
     ``backfill`` is for catching up on a long backlog in few large batches
     (see ``archive_stream_writer``).  With ``quarantine_root`` a third query
     sets aside the records that cannot be metered, with their reason; every
-    record still reaches the metrics and the archive.
+    record still reaches the metrics and the archive.  With
+    ``max_event_lead_micros`` the metrics ignore events stamped more than
+    that after their broker time (the archive still keeps them), so one
+    glitching clock cannot close every window.
     """
     metric_table.ensure()
     events = decode_events(messages)
     job = MeteringJob(messages.sparkSession)
-    metrics = (windowed_totals(events).writeStream
+    counted = events
+    if max_event_lead_micros is not None:
+        counted = within_clock_lead(decode_events(messages, "timestamp"), max_event_lead_micros) \
+            .drop("broker_time")
+    metrics = (windowed_totals(counted).writeStream
                .outputMode("append")
                .option("checkpointLocation", f"{checkpoint_root}/metrics")
                .foreachBatch(append_windows_once(metric_table)))

@@ -39,6 +39,8 @@ CASES = {
     "window_metrics_exactly_once": (catalog.window_metrics_exactly_once, sql.WINDOW_METRICS_EXACTLY_ONCE),
     "late_event_audit": (catalog.late_event_audit, sql.LATE_EVENT_AUDIT),
     "window_metrics_incremental": (catalog.window_metrics_incremental, sql.WINDOW_METRICS_INCREMENTAL),
+    "window_metrics_incremental_guarded": (catalog.window_metrics_incremental_guarded,
+                                           sql.WINDOW_METRICS_INCREMENTAL_GUARDED),
     "stream_archive_reconciliation": (catalog.stream_archive_reconciliation,
                                       sql.STREAM_ARCHIVE_RECONCILIATION),
     "window_metrics": (catalog.window_metrics, sql.WINDOW_METRICS),

@@ -211,3 +211,18 @@ def test_metrics_stopped_at_any_moment_equal_one_run(spark, scratch, stop_after)
                          ONE_BATCH).awaitTermination()
     assert sorted(map(tuple, table.read().collect())) == sorted(map(tuple, once.read().collect()))
     assert table.read().count() > 0
+
+
+def test_clock_guard_keeps_one_glitch_from_closing_every_window(spark, scratch):
+    far = T0 + timedelta(days=400)
+    _land(spark, f"{scratch}/landing", [(T0, "a", 1), (T0 + timedelta(minutes=6), "a", 2)], broker=T0)
+    _land(spark, f"{scratch}/landing", [(far, "glitch", 4)], broker=T0, start_offset=2)
+    guarded = PathTable(spark, f"{scratch}/guarded", METRIC_SCHEMA)
+    start_metering(landed_messages(spark, f"{scratch}/landing"), guarded, f"{scratch}/archive-g",
+                   f"{scratch}/ck-g", ONE_BATCH, max_event_lead_micros=3_600_000_000).wait()
+    assert _user_windows(guarded) == [("10:00", 1)]
+    assert read_archive(spark, f"{scratch}/archive-g").count() == 3
+    plain = PathTable(spark, f"{scratch}/plain", METRIC_SCHEMA)
+    start_metering(landed_messages(spark, f"{scratch}/landing"), plain, f"{scratch}/archive-p",
+                   f"{scratch}/ck-p", ONE_BATCH).wait()
+    assert _user_windows(plain) == [("10:00", 1), ("10:05", 2)]
