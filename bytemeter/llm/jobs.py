@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bytemeter.llm import exact_duplicates, mixing, near_duplicates, packing, token_lengths, toxicity
+from bytemeter.llm import exact_duplicates, mixing, near_duplicates, packing, quality, secrets, token_lengths, toxicity
 from bytemeter.llm.labelled import in_fold
 from bytemeter.llm.staging import Staging
 from bytemeter.sources.tables import read_table
 
 TOXIC = 0.3  # least score of a document that counts as toxic
+GOOD = 0.5  # least score of a document that counts as good
 
 
 def token_length_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -54,3 +55,24 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     scored = toxicity.score_toxicity(docs, training_toxicity(docs, spark, root))
     return scored.select("doc_id", in_fold(F.col("doc_id"), 4, 2).alias("held_out"), "score",
                          (F.col("score") >= TOXIC).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each of the ``documents`` is good text; one fold in three is held out of the training."""
+    docs = read_table(spark, root, "documents")
+    labels = read_table(spark, root, "labels").where(~in_fold(F.col("doc_id"), 3, 1))
+    ensemble = quality.learn_quality(docs, labels, Staging(spark, "quality"))
+    scored = quality.with_statistics(docs.select("doc_id", "text")).select("doc_id", ensemble.score().alias("score"))
+    return scored.select("doc_id", in_fold(F.col("doc_id"), 3, 1).alias("held_out"), "score",
+                         (F.col("score") >= GOOD).cast("int").alias("predicted"))
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Where each of the ``documents`` holds secrets: known forms and random strings."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    sample = secrets.sample_documents(docs, 20_000, Staging(spark, "secrets"))
+    found = secrets.find_secrets(docs, secrets.train(secrets.labelled_strings(sample)))
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{secrets.KINDS[kind]}")
+    return found.select("doc_id", count(0), count(1), count(2),
+                        F.sha2(secrets.written(F.col("base")), 256).alias("base_sha256"),
+                        secrets.written(F.col("found")).alias("spans"))
