@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bytemeter.llm import exact_duplicates, mixing, near_duplicates, packing, quality, secrets, token_lengths, toxicity
+from bytemeter.llm import exact_duplicates, likelihood, mixing, near_duplicates, packing, quality, secrets, token_lengths, toxicity
 from bytemeter.llm.labelled import in_fold
 from bytemeter.llm.staging import Staging
 from bytemeter.sources.tables import read_table
@@ -76,3 +76,10 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", count(0), count(1), count(2),
                         F.sha2(secrets.written(F.col("base")), 256).alias("base_sha256"),
                         secrets.written(F.col("found")).alias("spans"))
+
+
+def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probability of each of the ``documents``; one fold in seven is held out of the training."""
+    held_out = in_fold(F.col("doc_id"), 7, 2)
+    scored = likelihood.score_texts(read_table(spark, root, "documents"), ~held_out, Staging(spark, "likelihood"))
+    return scored.withColumn("training", ~F.col("training")).withColumnRenamed("training", "held_out")

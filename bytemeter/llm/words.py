@@ -23,6 +23,8 @@ def split_words(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.nd
     The words of text ``i`` are ``codes[starts[i]:starts[i + 1]]``.  A null
     text has none.  ``lower`` lower-cases A to Z first and no other letters.
     """
+    if texts.offset:  # ascii_lower misreads a slice
+        texts = texts.take(pa.array(np.arange(len(texts))))
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     lists = pc.ascii_split_whitespace(pc.ascii_lower(texts) if lower else texts)
     words = lists.flatten()
