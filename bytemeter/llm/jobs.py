@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bytemeter.llm import exact_duplicates, likelihood, mixing, near_duplicates, packing, quality, secrets, token_lengths, toxicity
+from bytemeter.llm import exact_duplicates, likelihood, mixing, near_duplicates, neighbours, packing, quality, secrets, token_lengths, toxicity
 from bytemeter.llm.labelled import in_fold
 from bytemeter.llm.staging import Staging
 from bytemeter.sources.tables import read_table
@@ -83,3 +83,9 @@ def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     held_out = in_fold(F.col("doc_id"), 7, 2)
     scored = likelihood.score_texts(read_table(spark, root, "documents"), ~held_out, Staging(spark, "likelihood"))
     return scored.withColumn("training", ~F.col("training")).withColumnRenamed("training", "held_out")
+
+
+def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest ``embeddings`` of every fiftieth one, searched among all."""
+    return neighbours.nearest_neighbours(read_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0,
+                                         Staging(spark, "neighbours"))
