@@ -19,21 +19,12 @@ from pyspark.sql import functions as F
 
 from bytemeter.llm.lattice import Lattice, Pieces, normalised, vocabulary_pieces
 from bytemeter.llm.staging import Staging
-from bytemeter.llm.words import split_words
+from bytemeter.llm.words import split_words, text_slices
 
-CHUNK_BYTES = 16 << 20  # text of one chunk, or one longer document
 END = ""  # the token that ends a document; no word is empty
 PRIORS = (0.003, 0.01, 0.03, 0.1, 0.3, 1.0, 3.0)  # weight of the lattice against all training tokens
 
 
-def _slices(batch: pa.RecordBatch, text: int) -> Iterator[pa.RecordBatch]:
-    """The batch in parts of about ``CHUNK_BYTES`` of text."""
-    sizes = np.array([len(t.as_buffer()) if t.is_valid else 0 for t in batch.column(text)], dtype=np.int64)
-    part = np.cumsum(sizes) // CHUNK_BYTES
-    bounds = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1).tolist(), len(part)]
-    return (batch.slice(a, b - a) for a, b in zip(bounds[:-1], bounds[1:]) if b > a)
-
-
 def read_chunks(docs: DataFrame) -> DataFrame:
     """Rows (doc_id, training, text) in chunks of two kinds of rows.
 
@@ -52,7 +43,7 @@ def read_chunks(docs: DataFrame) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for part in _slices(batch, 2):
+            for part in text_slices(batch, 2):
                 starts, codes, words = split_words(part.column(2), lower=True)
                 training = np.asarray(part.column(1))
                 counts = np.bincount(codes[np.repeat(training, np.diff(starts))], minlength=len(words))

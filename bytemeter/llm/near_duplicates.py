@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from bytemeter.llm.components import components
 from bytemeter.llm.shingles import shingle_sets
 from bytemeter.llm.staging import Staging
+from bytemeter.llm.words import text_slices
 
 BANDS, ROWS = 24, 5  # two documents of similarity 0.85 share no band once in 1.3 million pairs
 HASHES = BANDS * ROWS
@@ -62,7 +63,7 @@ def signatures(docs: DataFrame, width: int = 3) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         factors, offsets = _hash_functions()
         weights = np.random.default_rng(21).integers(0, 2**64, HASHES, dtype=np.uint64) | np.uint64(1)
-        for batch in batches:
+        for batch in (part for batch in batches for part in text_slices(batch, 3)):
             sets = shingle_sets(batch.column(3), width)
             lows = np.array([minima(s, factors, offsets) if len(s) else offsets for s in sets],
                             dtype=np.uint64).reshape(len(sets), HASHES)
@@ -84,7 +85,7 @@ def signatures(docs: DataFrame, width: int = 3) -> DataFrame:
 def _fetch_sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
     """(node, signature, shingles) of ``nodes``, from the text of one document of each."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for batch in batches for part in text_slices(batch, 2)):
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1),
                  pa.array([s.tobytes() for s in shingle_sets(batch.column(2), width)], pa.binary())],

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from bytemeter.llm.staging import Staging
 
-DEGREE = 32  # neighbours that a node keeps
+DEGREE = 20  # neighbours that a node keeps
 BLOCK = 256  # nodes that meet at the start
 EDGE = "node long, other long, near float"
 
@@ -84,13 +84,13 @@ def introduce(graph: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
             members = batch.column(0).flatten()
             ids, vectors = np.asarray(members.field(0)), _matrix(members.field(1)).reshape(-1, size)
             ends = np.cumsum(np.asarray(batch.column(0).value_lengths()))
-            found = [_nearest_of(ids[a:b], vectors[a:b], 8) for a, b in zip([0, *ends[:-1]], ends)]
+            found = [_nearest_of(ids[a:b], vectors[a:b], 5) for a, b in zip([0, *ends[:-1]], ends)]
             yield _edges(*map(np.concatenate, zip(*found)))
 
     return groups.mapInArrow(meet, EDGE).distinct()
 
 
-def build_graph(nodes: DataFrame, size: int, staging: Staging, rounds: int = 5, starts: int = 4) -> DataFrame:
+def build_graph(nodes: DataFrame, size: int, staging: Staging, rounds: int = 3, starts: int = 4) -> DataFrame:
     """(node, other, near): the ``DEGREE`` nearest others found for each of the rows (node, unit)."""
     graph = None
     for seed in range(starts):
@@ -107,7 +107,7 @@ def _dot(a: str, b: str) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x.cast("double") * y), F.lit(0.0), lambda s, x: s + x)
 
 
-def search(graph: DataFrame, nodes: DataFrame, queries: DataFrame, staging: Staging, beam: int = 128,
+def search(graph: DataFrame, nodes: DataFrame, queries: DataFrame, staging: Staging, beam: int = 256,
            steps: int = 5) -> DataFrame:
     """(query, other, near): what a greedy search from each query node finds, its ``beam`` nearest.
 

@@ -10,12 +10,15 @@ from __future__ import annotations
 import os
 import re
 import unicodedata
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+SLICE_BYTES = 16 << 20
+
 
 def split_words(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """(words before each text and in all, code of each word, distinct words) of a batch.
@@ -35,6 +38,14 @@ def split_words(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.nd
     return before[offsets - offsets[0]], np.asarray(encoded.indices), encoded.dictionary
 
 
+def text_slices(batch: pa.RecordBatch, text: int) -> Iterator[pa.RecordBatch]:
+    """The batch in parts of about ``SLICE_BYTES`` of the text column, or one longer text."""
+    sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(text)), 0), dtype=np.int64)
+    part = np.cumsum(sizes) // SLICE_BYTES
+    bounds = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1).tolist(), len(part)]
+    return (batch.slice(a, b - a) for a, b in zip(bounds[:-1], bounds[1:]) if b > a)
+
+
 class WordEncoder:
     """Token ids of words under a BPE vocabulary with word ends (``tokenizers`` JSON).
 
