@@ -57,8 +57,11 @@ def write_archive(rows: DataFrame, root: str, mode: str = "append",
     A ``rebalance`` hint lets adaptive execution size the write tasks: a busy
     hour is split over several tasks and quiet hours are packed together,
     so files come out near the advisory partition size instead of one file
-    per input split and hour.
+    per input split and hour.  A root that a stream writes is refused: its
+    commit log would hide the new files and miss the replaced ones.
     """
+    if _exists(rows.sparkSession, f"{root.rstrip('/')}/_spark_metadata"):
+        raise ValueError(f"{root} is written by a stream; write to a separate root")
     (rows.hint("rebalance", *CALENDAR_COLUMNS)
          .write.mode(mode)
          .option("partitionOverwriteMode", overwrite)
@@ -79,14 +82,23 @@ def compact_archive(spark: SparkSession, source_root: str, target_root: str,
     write_archive(read_archive(spark, source_root, schema), target_root, mode=mode)
 
 
-def repair_hour(spark: SparkSession, root: str, moment: datetime, schema=ARCHIVE_SCHEMA) -> None:
+def repair_hour(spark: SparkSession, root: str, moment: datetime, schema=ARCHIVE_SCHEMA,
+                target_root: str | None = None) -> None:
     """Replace the archive hour holding ``moment`` by its distinct rows.
 
     Used after a replayed batch doubled an hour.  The distinct rows are
     staged in the shared work folder first, because Spark cannot overwrite a
     partition it is still reading; then only that hour's partition is
     overwritten (dynamic mode), leaving every other hour untouched.
+
+    An archive that a stream writes cannot be changed in place: give a
+    ``target_root``, which gets a copy of the archive with the hour repaired.
     """
+    if target_root:
+        compact_archive(spark, root, target_root, schema=schema)
+        root = target_root
+    elif _exists(spark, f"{root.rstrip('/')}/_spark_metadata"):
+        raise ValueError(f"{root} is written by a stream; name a target_root for the repaired copy")
     staged = run_folder(spark, "repair-hour")
     read_archive_hour(spark, root, moment, schema).distinct().write.parquet(staged)
     write_archive(spark.read.schema(schema).parquet(staged), root, mode="overwrite")

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bytemeter.schemas import MESSAGE_SCHEMA
 
+NO_FILE_AGE_LIMIT = "36500d"
+
 
 def kafka_messages(spark: SparkSession, bootstrap_servers: str, topic: str,
                    starting_offsets: str = "latest", **options: str) -> DataFrame:
@@ -28,7 +32,7 @@ def kafka_messages(spark: SparkSession, bootstrap_servers: str, topic: str,
 
 def landed_messages(spark: SparkSession, folder: str, file_filter: str | None = None,
                     max_files_per_trigger: int | None = None,
-                    spread: int | None = None) -> DataFrame:
+                    spread: int | None = None, consumed_to: str | None = None) -> DataFrame:
     """Stream message records landed as Parquet files in ``folder``.
 
     The files carry the Kafka source's columns, so every downstream query is
@@ -37,8 +41,14 @@ def landed_messages(spark: SparkSession, folder: str, file_filter: str | None =
     files it has already committed.  ``spread`` redistributes each
     micro-batch over that many tasks before parsing, for landings made of a
     few large files (on the Kafka source use ``minPartitions`` instead).
+
+    A file is read however old its modification time is.  The query remembers
+    every file it has read; ``consumed_to`` moves files there once they are
+    read, which keeps that list short on a topic that runs for years.
     """
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFileAge", NO_FILE_AGE_LIMIT)
+    if consumed_to:
+        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", consumed_to)
     if file_filter:
         reader = reader.option("pathGlobFilter", file_filter)
     if max_files_per_trigger:
@@ -82,6 +92,10 @@ def landed_messages_from_newest(spark: SparkSession, folder: str, checkpoint: st
         landed = spark.read.schema(MESSAGE_SCHEMA)
         if file_filter:
             landed = landed.option("pathGlobFilter", file_filter)
-        newest_offsets(landed.parquet(folder)).write.parquet(marks)
+        # Renamed when complete, so an interrupted first start leaves no half-written marks behind.
+        written = f"{marks}-{uuid.uuid4().hex}"
+        newest_offsets(landed.parquet(folder)).write.parquet(written)
+        source = jvm.org.apache.hadoop.fs.Path(written)
+        source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(source, hpath)
     return after_offsets(landed_messages(spark, folder, file_filter, **options),
                          spark.read.parquet(marks))

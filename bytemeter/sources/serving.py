@@ -21,7 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bytemeter.operators.keys import null_safe_match
-from bytemeter.session import materialize, run_folder
+from bytemeter.session import materialize
+
+
+VERSION = "_version="
 
 
 class PathTable:
@@ -45,16 +48,32 @@ class PathTable:
         hpath = jvm.org.apache.hadoop.fs.Path(path)
         return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
-    def _publish(self, rows: DataFrame) -> None:
-        token = uuid.uuid4().hex
-        staged = f"{self.path}/_staging/{token}"
+    def _versions(self) -> list[int]:
+        """Numbers of the replacements published so far."""
+        fs, root = self._fs(self.path)
+        names = [status.getPath().getName() for status in fs.listStatus(root)] if fs.exists(root) else []
+        return sorted(int(name.removeprefix(VERSION)) for name in names if name.startswith(VERSION))
+
+    def _home(self) -> str:
+        """The folder whose commits are the table's rows now."""
+        versions = self._versions()
+        return f"{self.path}/{VERSION}{versions[-1]}" if versions else self.path
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
         rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]) \
-            .write.mode("errorifexists").parquet(staged)
+            .write.mode("errorifexists").parquet(folder)
+
+    def _rename(self, staged: str, target: str) -> None:
         fs, source = self._fs(staged)
-        _, target = self._fs(f"{self.path}/commit={token}")
-        if not fs.rename(source, target):
+        if not fs.rename(source, self._fs(target)[1]):
             raise OSError(f"could not publish {staged}")
 
+    def _publish(self, rows: DataFrame) -> None:
+        token = uuid.uuid4().hex
+        staged = f"{self.path}/_staging/{token}"
+        self._write(rows, staged)
+        self._rename(staged, f"{self._home()}/commit={token}")
+
     def ensure(self) -> PathTable:
         """Create the table, empty, if it does not exist yet."""
         fs, root = self._fs(self.path)
@@ -64,7 +83,7 @@ class PathTable:
 
     def read(self) -> DataFrame:
         """The rows of every published commit."""
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+        return self.spark.read.schema(self.schema).parquet(self._home()).select(*self.schema.names)
 
     def append(self, rows: DataFrame) -> None:
         """Append ``rows`` as one commit, matching columns by name whatever their order."""
@@ -73,17 +92,16 @@ class PathTable:
     def replace(self, rows: DataFrame) -> None:
         """Replace the table's rows; ``rows`` may be derived from the table itself.
 
-        The new rows are staged in the shared work folder first, so the
-        rewrite never reads files it replaces; then Spark overwrites the
-        table with them as one new commit.  Readers during the overwrite may
-        see an empty table, so run a replace while nothing reads it.
+        The new rows are written beside the old ones and take their place in
+        one rename, so a replace that fails leaves the table as it was and
+        readers see either all old or all new rows.  The old files stay until
+        someone removes them.  Rows appended during a replace are not carried
+        over.
         """
-        staged = run_folder(self.spark, "replace")
-        rows.select(*self.schema.names).write.parquet(staged)
-        (self.spark.read.schema(self.schema).parquet(staged)
-             .withColumn("commit", F.lit(uuid.uuid4().hex))
-             .write.mode("overwrite").option("partitionOverwriteMode", "static")
-             .partitionBy("commit").parquet(self.path))
+        token = uuid.uuid4().hex
+        staged = f"{self.path}/_staging/{token}"
+        self._write(rows, f"{staged}/commit={token}")
+        self._rename(staged, f"{self.path}/{VERSION}{max([0, *self._versions()]) + 1}")
 
 
 class JdbcTable:
