@@ -1,10 +1,10 @@
 """Decoding message payloads into usage events.
 
-Parsing is permissive, as ``from_json`` is: a field that does not fit its type
-becomes null and the other fields are kept; a payload that is not a JSON
-object (null, empty, truncated, an array) gives a row of five nulls.  No
-record is ever dropped here.  Zoneless time text is read as UTC and a JSON
-number as epoch seconds, whatever the session time zone.
+Decoding is permissive: a field that does not fit its type becomes null and
+the other fields are kept; a payload that is not exactly one JSON object (null,
+empty, truncated, an array, an object with other text after it) gives a row of
+five nulls.  No record is ever dropped here.  Zoneless time text is read as
+UTC and a JSON number as epoch seconds, whatever the session time zone.
 """
 
 from __future__ import annotations
@@ -14,7 +14,11 @@ from pyspark.sql import functions as F
 
 from bytemeter.schemas import EVENT_SCHEMA
 
-JSON_OPTIONS = {"timeZone": "UTC", "mode": "PERMISSIVE"}
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# The event with its time still as sent: text or number.
+SENT_SCHEMA = ", ".join(f"{f.name} {'variant' if f.name == 'timestamp' else f.dataType.simpleString()}"
+                        for f in EVENT_SCHEMA)
+DATE = r"^[+-]?\d{4,6}-\d{1,2}-\d{1,2}"
 
 
 def payload_text(value="value") -> Column:
@@ -22,14 +26,33 @@ def payload_text(value="value") -> Column:
     return (F.col(value) if isinstance(value, str) else value).cast("string")
 
 
+def _event_time(sent: Column) -> Column:
+    """The instant of a JSON value: a number of epoch seconds, or text that holds at least a date."""
+    micros = (F.try_variant_get(sent, "$", "decimal(32,6)") * 1_000_000).try_cast("long")
+    text = F.trim(F.try_variant_get(sent, "$", "string"))
+    zoned = (F.when(text.rlike(DATE + "$"), F.concat(text, F.lit(" 00:00:00Z")))
+              .when(text.rlike(DATE + r"[T ][\d:.]+$"), F.concat(text, F.lit("Z")))
+              .when(text.rlike(DATE), text))
+    kind = F.schema_of_variant(sent)
+    return (F.when(kind == "STRING", zoned.try_cast("timestamp"))
+             .when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE)"), F.timestamp_micros(micros)))
+
+
 def event_struct(value="value") -> Column:
-    """The payload parsed against the event schema, as one struct column."""
-    return F.from_json(payload_text(value), EVENT_SCHEMA, JSON_OPTIONS)
+    """The payload as one struct column of the event schema; null if it is not one JSON object.
+
+    The payload is parsed as the first of two array elements, so text after
+    the object breaks the array or adds an element.
+    """
+    wrapped = F.concat(F.lit('{"event": ['), payload_text(value), F.lit(", null]}"))
+    elements = F.from_json(wrapped, f"event array<struct<{SENT_SCHEMA}>>", JSON_OPTIONS)["event"]
 
+    def typed(found: Column) -> Column:
+        sent = found[0]
+        fields = [(_event_time(sent[n]) if n == "timestamp" else sent[n]).alias(n) for n in EVENT_SCHEMA.names]
+        return F.when((F.size(found) == 2) & sent.isNotNull(), F.struct(*fields))
 
-def is_json_object(value="value") -> Column:
-    """True when the payload is a well-formed JSON object (possibly empty)."""
-    return F.json_object_keys(payload_text(value)).isNotNull()
+    return F.transform(F.array(elements), typed)[0]
 
 
 def decode_events(messages: DataFrame, *envelope: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bytemeter.functions.payload import event_struct, is_json_object
+from bytemeter.functions.payload import event_struct
 
 RECORD_KEY = ("topic", "partition", "offset")
 
@@ -26,15 +26,14 @@ def distinct_records(messages: DataFrame) -> DataFrame:
 def classify_messages(messages: DataFrame) -> DataFrame:
     """Add ``reason``: why a record cannot be metered, or null if it can.
 
-    ``unparseable`` when the value is null or not a JSON object, else
+    ``unparseable`` when the value does not decode to an event, else
     ``no_time`` when the parsed time is null, else ``no_bytes`` when bytes is
     null.  Null keys, negative bytes and far-future times are meterable.
     """
-    event = event_struct()
-    reason = (F.when(F.col("value").isNull() | ~is_json_object(), F.lit("unparseable"))
-               .when(event.getField("timestamp").isNull(), F.lit("no_time"))
-               .when(event.getField("bytes").isNull(), F.lit("no_bytes")))
-    return messages.withColumn("reason", reason)
+    reason = (F.when(F.col("event").isNull(), F.lit("unparseable"))
+               .when(F.col("event.timestamp").isNull(), F.lit("no_time"))
+               .when(F.col("event.bytes").isNull(), F.lit("no_bytes")))
+    return messages.withColumn("event", event_struct()).withColumn("reason", reason).drop("event")
 
 
 def quarantined(classified: DataFrame) -> DataFrame:

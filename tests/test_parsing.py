@@ -68,6 +68,29 @@ def test_broken_payloads_give_rows_of_nulls(spark):
     assert rows == [(None,) * 5] * 5
 
 
+def test_numeric_and_partial_times(spark):
+    rows = _decoded(spark, [
+        '{"timestamp": 1704103200.5}',
+        '{"timestamp": 1.7041032e9}',
+        '{"timestamp": "2024-01-01"}',
+        '{"timestamp": "12:30:00", "id": "a"}',
+        '{"timestamp": "1704103200", "id": "a"}',
+        '{"timestamp": true, "id": "a"}',
+        '{"timestamp": 99999999999999999999, "id": "a"}',
+    ])
+    ten = _us(2024, 1, 1, 10)
+    assert [r[0] for r in rows] == [ten + 500_000, ten, _us(2024, 1, 1), None, None, None, None]
+    assert [r[1] for r in rows[3:]] == ["a"] * 4
+
+
+def test_payloads_that_are_not_one_object_are_broken_for_decoding_and_quarantine_alike(spark):
+    payloads = ["{'id': 'a'}", '{"id": "a"} x', '{"id": "a"}{"id": "b"}', '{"id": "a"}, {"id": "b"}', '{"id": "a"}]',
+                '{"id": "a", "bytes": NaN}', '{"id": "a\u0001"}', "5", "null"]
+    assert _decoded(spark, payloads) == [(None,) * 5] * len(payloads)
+    classified = classify_messages(_messages(spark, payloads))
+    assert {r.reason for r in classified.select("reason").collect()} == {"unparseable"}
+
+
 def test_quarantine_reasons(spark):
     payloads = [None, "[1]", "{oops", '{"bytes": 1}', '{"timestamp": 1704103200}',
                 '{"timestamp": 1704103200, "bytes": -1}', '{"timestamp": 1704103200, "bytes": 3, "id": null}']
