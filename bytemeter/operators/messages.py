@@ -23,16 +23,21 @@ def distinct_records(messages: DataFrame) -> DataFrame:
     return messages.select(*messages.columns).distinct()
 
 
-def classify_messages(messages: DataFrame) -> DataFrame:
+def classify_messages(messages: DataFrame, max_lead_micros: int | None = None) -> DataFrame:
     """Add ``reason``: why a record cannot be metered, or null if it can.
 
     ``unparseable`` when the value does not decode to an event, else
     ``no_time`` when the parsed time is null, else ``no_bytes`` when bytes is
-    null.  Null keys, negative bytes and far-future times are meterable.
+    null.  Null keys and negative bytes are meterable, and so are far-future
+    times unless ``max_lead_micros`` is given: then an event that
+    ``within_clock_lead`` leaves out is ``clock_ahead``.
     """
     reason = (F.when(F.col("event").isNull(), F.lit("unparseable"))
                .when(F.col("event.timestamp").isNull(), F.lit("no_time"))
                .when(F.col("event.bytes").isNull(), F.lit("no_bytes")))
+    if max_lead_micros is not None:
+        lead = F.unix_micros("event.timestamp") - F.unix_micros("timestamp")
+        reason = reason.when(lead > F.lit(max_lead_micros), F.lit("clock_ahead"))
     return messages.withColumn("event", event_struct()).withColumn("reason", reason).drop("event")
 
 
@@ -42,11 +47,6 @@ def quarantined(classified: DataFrame) -> DataFrame:
                       .select("partition", "offset", "value", "reason"))
 
 
-def meterable(classified: DataFrame) -> DataFrame:
-    """The records that continue to metering and the archive."""
-    return classified.where(F.col("reason").isNull()).drop("reason")
-
-
 def within_clock_lead(events: DataFrame, max_lead_micros: int) -> DataFrame:
     """Events whose time is at most ``max_lead_micros`` after their broker time.
 

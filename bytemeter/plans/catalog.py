@@ -28,8 +28,8 @@ from bytemeter.operators.metrics import (
 from bytemeter.operators.quota import quota_breaches as breach_join
 from bytemeter.plans.hourly import hour_metrics, run_hourly
 from bytemeter.schemas import (
-    BREACH_SCHEMA, HOURLY_DIMENSIONS, MESSAGE_SCHEMA, METRIC_SCHEMA, WATERMARK_MICROS, WINDOW_ANTENNA, WINDOW_APP,
-    WINDOW_DIMENSIONS, WINDOW_USER,
+    BREACH_SCHEMA, HOURLY_DIMENSIONS, MESSAGE_SCHEMA, METRIC_SCHEMA, QUARANTINE_SCHEMA, WATERMARK_MICROS,
+    WINDOW_DIMENSIONS,
 )
 from bytemeter.session import materialize, run_folder
 from bytemeter.sources.archive import compact_archive, read_archive, read_archive_hour
@@ -42,7 +42,7 @@ from bytemeter.streaming.quota_alerts import start_quota_alerts
 REPORT_HOUR = datetime(2026, 2, 26, 19, tzinfo=timezone.utc)
 STREAM_REPORT_HOUR = datetime(2026, 3, 4, 19, tzinfo=timezone.utc)
 ONE_BATCH = {"availableNow": True}
-BACKFILL = True
+BACKFILL = 4  # tasks that each archived hour of a landed topic is spread over
 
 
 def _messages(spark, root):
@@ -91,8 +91,16 @@ def dedupe_landed_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_bad_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Records that cannot be metered, with the first reason that applies."""
-    return msg_ops.quarantined(msg_ops.classify_messages(_messages(spark, root)))
+    """Records that cannot be metered, with the first reason that applies.
+
+    The live job runs over the landed topic and writes them beside its
+    metrics and archive; the quarantine table is read back.
+    """
+    run = run_folder(spark, "quarantine")
+    start_metering(message_stream(spark, root), PathTable(spark, f"{run}/served_window_bytes", METRIC_SCHEMA),
+                   f"{run}/archive", f"{run}/checkpoint", ONE_BATCH, backfill=BACKFILL,
+                   quarantine_root=f"{run}/quarantine").wait()
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{run}/quarantine")
 
 
 # ---------------------------------------------------------------- hourly reports
@@ -268,11 +276,12 @@ def stream_archive_reconciliation(spark: SparkSession, root: str) -> DataFrame:
                       F.coalesce(F.sum(F.when(dropped, F.col("bytes"))), F.lit(0)).alias("dropped_bytes")))
 
 
-def _streamed_windows(spark, root):
+def _streamed_windows(spark, root, dimensions=WINDOW_DIMENSIONS):
     """Run the 5-minute metrics query over the landed topic in one micro-batch; read back."""
     run = run_folder(spark, "window-metrics")
     table = PathTable(spark, f"{run}/served_window_bytes", METRIC_SCHEMA).ensure()
-    query = start_window_metrics(message_stream(spark, root), table, f"{run}/checkpoint", ONE_BATCH)
+    query = start_window_metrics(message_stream(spark, root), table, f"{run}/checkpoint", ONE_BATCH,
+                                 dimensions)
     query.awaitTermination()
     return table.read()
 
@@ -284,17 +293,17 @@ def window_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def window_user_bytes(spark: SparkSession, root: str) -> DataFrame:
     """Closed 5-minute totals per subscriber id from the message stream."""
-    return _streamed_windows(spark, root).where(F.col("type") == WINDOW_USER)
+    return _streamed_windows(spark, root, WINDOW_DIMENSIONS[:1])
 
 
 def window_antenna_bytes(spark: SparkSession, root: str) -> DataFrame:
     """Closed 5-minute totals per antenna from the message stream."""
-    return _streamed_windows(spark, root).where(F.col("type") == WINDOW_ANTENNA)
+    return _streamed_windows(spark, root, WINDOW_DIMENSIONS[1:2])
 
 
 def window_app_bytes(spark: SparkSession, root: str) -> DataFrame:
     """Closed 5-minute totals per app from the message stream."""
-    return _streamed_windows(spark, root).where(F.col("type") == WINDOW_APP)
+    return _streamed_windows(spark, root, WINDOW_DIMENSIONS[2:])
 
 
 def stream_vs_batch_windows(spark: SparkSession, root: str) -> DataFrame:
@@ -333,10 +342,10 @@ def archive_stream_job(spark: SparkSession, root: str) -> DataFrame:
 def hourly_rollup_job(spark: SparkSession, root: str, hour: datetime = REPORT_HOUR) -> DataFrame:
     """Run the hourly rollup for one hour into fresh serving tables; its metric rows."""
     run = run_folder(spark, "hourly")
-    result = run_hourly(_archive(spark, root), _users(spark, root), hour,
-                        PathTable(spark, f"{run}/served_hourly_bytes", METRIC_SCHEMA),
-                        PathTable(spark, f"{run}/served_quota_breaches", BREACH_SCHEMA))
-    return result.metrics
+    metrics = PathTable(spark, f"{run}/served_hourly_bytes", METRIC_SCHEMA)
+    run_hourly(_archive(spark, root), _users(spark, root), hour, metrics,
+               PathTable(spark, f"{run}/served_quota_breaches", BREACH_SCHEMA))
+    return metrics.read()
 
 
 def stream_then_hourly_report(spark: SparkSession, root: str,

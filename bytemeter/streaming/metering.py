@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from bytemeter.functions.calendar import hour_start
 from bytemeter.functions.payload import decode_events
 from bytemeter.operators.archive import to_archive_rows
 from bytemeter.operators.messages import classify_messages, quarantined, within_clock_lead
@@ -36,9 +37,6 @@ from bytemeter.schemas import (
 from bytemeter.sources.serving import append_absent
 
 
-BACKFILL_SALT = 4
-
-
 def windowed_totals(events: DataFrame, dimensions=WINDOW_DIMENSIONS,
                     length: str = WINDOW_LENGTH, delay: str = WATERMARK_DELAY) -> DataFrame:
     """Watermarked tumbling-window byte totals per dimension, as metric rows.
@@ -113,7 +111,7 @@ class MeteringJob:
 
 def start_metering(messages: DataFrame, metric_table, archive_root: str, checkpoint_root: str,
                    trigger: dict | None = None, archive_time: bool = False,
-                   backfill: bool = False, quarantine_root: str | None = None,
+                   backfill: int = 0, quarantine_root: str | None = None,
                    max_event_lead_micros: int | None = None) -> MeteringJob:
     """Start the metrics and archive queries over a message stream.
 
@@ -121,18 +119,18 @@ def start_metering(messages: DataFrame, metric_table, archive_root: str, checkpo
     table for 5-minute metric rows; ``trigger`` is passed to
     ``DataStreamWriter.trigger`` (default: a micro-batch as soon as the
     previous one ends).  ``archive_time`` keeps the event time in the archive.
-    ``backfill`` is for catching up on a long backlog in few large batches
-    (see ``archive_stream_writer``).  With ``quarantine_root`` a third query
+    ``backfill`` is for catching up on a long backlog in few large batches:
+    over how many tasks each hour is spread (see ``archive_stream_writer``).  With ``quarantine_root`` a third query
     sets aside the records that cannot be metered, with their reason; every
     record still reaches the metrics and the archive.  With
     ``max_event_lead_micros`` the metrics ignore events stamped more than
-    that after their broker time (the archive still keeps them), so one
-    glitching clock cannot close every window.
+    that after their broker time, so one glitching clock cannot close every
+    window.  The archive still keeps them, and the quarantine lists them as
+    ``clock_ahead``.  If a query cannot start, those before it are stopped.
     """
     metric_table.ensure()
-    events = decode_events(messages)
     job = MeteringJob(messages.sparkSession)
-    counted = events
+    counted = decode_events(messages)
     if max_event_lead_micros is not None:
         counted = within_clock_lead(decode_events(messages, "timestamp"), max_event_lead_micros) \
             .drop("broker_time")
@@ -140,23 +138,25 @@ def start_metering(messages: DataFrame, metric_table, archive_root: str, checkpo
                .outputMode("append")
                .option("checkpointLocation", f"{checkpoint_root}/metrics")
                .foreachBatch(append_windows_once(metric_table)))
-    archive = archive_stream_writer(events, archive_root, f"{checkpoint_root}/archive", archive_time,
-                                    backfill)
-    if trigger:
-        metrics, archive = metrics.trigger(**trigger), archive.trigger(**trigger)
-    job.queries["metrics"] = metrics.start()
-    job.queries["archive"] = archive.start()
+    writers = {"metrics": metrics, "archive": archive_stream_writer(
+        messages, archive_root, f"{checkpoint_root}/archive", archive_time, backfill)}
     if quarantine_root:
-        bad = (quarantined(classify_messages(messages)).writeStream
-               .format("parquet").outputMode("append")
-               .option("checkpointLocation", f"{checkpoint_root}/quarantine")
-               .option("path", quarantine_root))
-        job.queries["quarantine"] = (bad.trigger(**trigger) if trigger else bad).start()
+        writers["quarantine"] = (
+            quarantined(classify_messages(messages, max_event_lead_micros)).writeStream
+            .format("parquet").outputMode("append")
+            .option("checkpointLocation", f"{checkpoint_root}/quarantine")
+            .option("path", quarantine_root))
+    try:
+        for name, writer in writers.items():
+            job.queries[name] = (writer.trigger(**trigger) if trigger else writer).start()
+    except Exception:
+        job.stop()
+        raise
     return job
 
 
-def archive_stream_writer(events: DataFrame, archive_root: str, checkpoint: str,
-                          keep_time: bool = False, backfill: bool = False):
+def archive_stream_writer(messages: DataFrame, archive_root: str, checkpoint: str,
+                          keep_time: bool = False, backfill: int = 0):
     """A stream writer archiving every event as hour-partitioned Parquet.
 
     No watermark applies: late events are kept, an event without a time goes
@@ -164,17 +164,18 @@ def archive_stream_writer(events: DataFrame, archive_root: str, checkpoint: str,
 
     Live traffic needs no shuffle: a micro-batch mostly holds the current
     hour, so each task writes about one file.  With ``backfill`` a batch
-    spanning many hours is first clustered by hour, salted by a hash of the
-    row into ``BACKFILL_SALT`` buckets: the batch writes at most that many
-    files per hour instead of one per task and hour, and a busy hour is
-    split over that many tasks instead of landing in one.  The salt is a
-    deterministic hash, so a retried task receives the same rows.
-    (Adaptive skew splitting is not available inside micro-batches.)
+    spanning many hours is first clustered by hour, each hour in that many
+    buckets by queue partition and offset: the batch writes at most that many
+    files per hour instead of one per task and hour, and a busy hour, or a
+    block of equal broken payloads, is split over that many tasks.  Set it
+    from the size of the busiest hour.  A retried task receives the same rows.
+    (Adaptive execution may put small buckets into one task.)
     """
-    rows = to_archive_rows(events, keep_time)
+    events = decode_events(messages, *(("partition", "offset") if backfill else ()))
     if backfill:
-        salt = F.pmod(F.xxhash64(*rows.columns), F.lit(BACKFILL_SALT))
-        rows = rows.repartition(*CALENDAR_COLUMNS, salt)
+        bucket = F.pmod(F.xxhash64("partition", "offset"), F.lit(backfill))
+        events = events.repartition(hour_start("timestamp"), bucket)
+    rows = to_archive_rows(events, keep_time)
     return (rows.writeStream
             .format("parquet")
             .outputMode("append")
@@ -185,20 +186,19 @@ def archive_stream_writer(events: DataFrame, archive_root: str, checkpoint: str,
 
 def start_archiving(messages: DataFrame, archive_root: str, checkpoint: str,
                     trigger: dict | None = None, keep_time: bool = False,
-                    backfill: bool = False) -> StreamingQuery:
+                    backfill: int = 0) -> StreamingQuery:
     """Start only the archive query over a message stream."""
-    writer = archive_stream_writer(decode_events(messages), archive_root, checkpoint, keep_time,
-                                   backfill)
+    writer = archive_stream_writer(messages, archive_root, checkpoint, keep_time, backfill)
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()
 
 
 def start_window_metrics(messages: DataFrame, metric_table, checkpoint: str,
-                         trigger: dict | None = None) -> StreamingQuery:
-    """Start only the 5-minute metrics query over a message stream."""
+                         trigger: dict | None = None, dimensions=WINDOW_DIMENSIONS) -> StreamingQuery:
+    """Start only the 5-minute metrics query over a message stream, for some or all dimensions."""
     metric_table.ensure()
-    writer = (windowed_totals(decode_events(messages)).writeStream
+    writer = (windowed_totals(decode_events(messages), dimensions).writeStream
               .outputMode("append")
               .option("checkpointLocation", checkpoint)
               .foreachBatch(append_windows_once(metric_table)))

@@ -226,3 +226,32 @@ def test_clock_guard_keeps_one_glitch_from_closing_every_window(spark, scratch):
     start_metering(landed_messages(spark, f"{scratch}/landing"), plain, f"{scratch}/archive-p",
                    f"{scratch}/ck-p", ONE_BATCH).wait()
     assert _user_windows(plain) == [("10:00", 1), ("10:05", 2)]
+
+
+def test_events_ahead_of_the_clock_are_set_aside_with_their_reason(spark, scratch):
+    from bytemeter.schemas import QUARANTINE_SCHEMA
+    # All arrive at the same time; the first is stamped 400 days later.
+    _land(spark, f"{scratch}/landing", [(T0 + timedelta(days=400), "a", 100), (T0, "a", 1), (T0 + timedelta(minutes=30), "a", 10)], broker=T0)
+    table = PathTable(spark, f"{scratch}/windows", METRIC_SCHEMA)
+    start_metering(landed_messages(spark, f"{scratch}/landing"), table, f"{scratch}/archive", f"{scratch}/checkpoint",
+                   ONE_BATCH, quarantine_root=f"{scratch}/quarantine", max_event_lead_micros=86_400_000_000).wait()
+    aside = spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{scratch}/quarantine").collect()
+    assert [(r.offset, r.reason) for r in aside] == [(0, "clock_ahead")]
+    # 1 byte metered, 10 in the window still open, 100 set aside; the archive holds all.
+    assert {r.value for r in table.read().collect()} == {1}
+    assert read_archive(spark, f"{scratch}/archive").agg({"bytes": "sum"}).first()[0] == 111
+
+
+def test_backlog_spreads_equal_broken_payloads(spark, scratch):
+    broken = spark.range(400).selectExpr("cast(null as binary) key", "cast('{oops' as binary) value", "'devices' topic",
+                                         "0 partition", "id offset", "timestamp'2026-03-02 00:00:00' timestamp")
+    broken.write.parquet(f"{scratch}/landing")
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")  # these buckets are small enough to share a task
+    try:
+        start_archiving(landed_messages(spark, f"{scratch}/landing"), f"{scratch}/archive", f"{scratch}/checkpoint",
+                        ONE_BATCH, backfill=16).awaitTermination()
+    finally:
+        spark.conf.unset(coalesce)
+    files = [f for _, _, names in os.walk(f"{scratch}/archive") for f in names if f.endswith(".parquet")]
+    assert len(files) > 4 and read_archive(spark, f"{scratch}/archive").count() == 400
