@@ -87,7 +87,7 @@ def introduce(graph: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
             found = [_nearest_of(ids[a:b], vectors[a:b], 5) for a, b in zip([0, *ends[:-1]], ends)]
             yield _edges(*map(np.concatenate, zip(*found)))
 
-    return groups.mapInArrow(meet, EDGE).distinct()
+    return groups.mapInArrow(meet, EDGE)
 
 
 def build_graph(nodes: DataFrame, size: int, staging: Staging, rounds: int = 3, starts: int = 4) -> DataFrame:
@@ -107,22 +107,33 @@ def _dot(a: str, b: str) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x.cast("double") * y), F.lit(0.0), lambda s, x: s + x)
 
 
-def search(graph: DataFrame, nodes: DataFrame, queries: DataFrame, staging: Staging, beam: int = 256,
+def _measured(pairs: DataFrame, size: int) -> DataFrame:
+    """(query, other, near) of rows (query, other, of, unit), the last two their unit vectors."""
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (_matrix(batch.column(i)).reshape(len(batch), size) for i in (2, 3))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(np.einsum("ij,ij->i", a, b), pa.float32())],
+                                             ["query", "other", "near"])
+
+    return pairs.select("query", "other", "of", "unit").mapInArrow(measure, "query long, other long, near float")
+
+
+def search(graph: DataFrame, nodes: DataFrame, queries: DataFrame, size: int, staging: Staging, beam: int = 256,
            steps: int = 5) -> DataFrame:
     """(query, other, near): what a greedy search from each query node finds, its ``beam`` nearest.
 
     Each step reads the neighbours of all found nodes that it has not read yet.
     """
-    near = _dot("unit", "of").cast("float")
     asked = queries.join(nodes, "node").select(F.col("node").alias("query"), F.col("unit").alias("of"))
     found = asked.select("query", F.col("query").alias("other"), F.lit(2.0).cast("float").alias("near"), F.lit(False).alias("read"))
     links = graph.select(F.col("node").alias("other"), F.col("other").alias("next"))
     for _ in range(steps):
         fresh = (found.where("not read").join(links, "other").select("query", F.col("next").alias("other")).distinct()
                  .join(found.select("query", "other"), ["query", "other"], "left_anti")
-                 .join(nodes.withColumnRenamed("node", "other"), "other").join(asked, "query")
-                 .select("query", "other", near.alias("near"), F.lit(False).alias("read")))
+                 .join(nodes.withColumnRenamed("node", "other"), "other").join(asked, "query"))
+        fresh = _measured(fresh, size).withColumn("read", F.lit(False))
         found = staging.write(_keep_nearest(found.withColumn("read", F.lit(True)).union(fresh), beam, "query"), "found")
+        staging.drop("found", keep_last=1)
     return found.select("query", "other", "near")
 
 
@@ -152,7 +163,7 @@ def nearest_neighbours(vectors: DataFrame, wanted: Column, staging: Staging, cou
                           .select("node", "vector", "wanted", "scaled", "norm",
                                   F.transform("scaled", lambda x: (x / F.col("norm")).cast("float")).alias("unit")), "nodes")
     units = nodes.select("node", "unit")
-    found = search(build_graph(units, size, staging), units, nodes.where("wanted").select("node"), staging)
+    found = search(build_graph(units, size, staging), units, nodes.where("wanted").select("node"), size, staging)
 
     exact = nodes.select("node", "scaled", "norm")
     scored = (found.select("query", "other")
