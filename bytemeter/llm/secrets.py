@@ -1,9 +1,10 @@
 r"""Secrets in texts: known forms by pattern, others by how random their characters are.
 
 Two Markov models of character pairs, one of random strings and one of
-ordinary identifiers, are trained from labelled strings.  A run of 16 or more
-characters whose log-likelihood ratio favours the random model counts as a
-secret too.  Everything is a Spark column expression.
+ordinary identifiers, are trained from labelled strings.  A stretch of 16 or
+more characters whose log-likelihood ratio favours the random model counts as
+a secret too, also within a path or after a name.  Everything is a Spark
+column expression.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ ALPHABET = string.ascii_letters + string.digits + "+/_=-"
 STATES = len(ALPHABET) + 1  # 0: before the first character
 SPANS = "array<struct<start:int,end:int,kind:int>>"
 KINDS = ("assign", "access", "hex", "random")
+LEAST = 16  # characters of a random string
+FALL = 10.0  # a random string's ratios hardly ever add up to less than minus this
 
 # Of each known form: the pattern, the group that holds its value, the value's least length.
 FORMS = (
@@ -74,16 +77,42 @@ def train(samples: DataFrame) -> list[float]:
     return [log(True, a, b) - log(False, a, b) if b else 0.0 for a in range(STATES) for b in range(STATES)]
 
 
-def randomness(value: Column, ratios: list[float]) -> Column:
-    """Mean log-likelihood ratio of a string's character pairs; above 0 speaks for a random string."""
-    table = F.split(F.lit(",".join(f"{r:.4f}" for r in ratios)), ",").cast("array<double>")
-
-    def step(state: Column, c: Column) -> Column:
-        now = F.instr(F.lit(ALPHABET), c)
-        return F.struct(now.alias("last"), (state["sum"] + F.get(table, state["last"] * STATES + now)).alias("sum"))
+def random_stretches(value: Column, ratios: list[float], threshold: float) -> Column:
+    """Spans of a string, ``LEAST`` characters or longer, whose mean log-likelihood ratio exceeds ``threshold``.
 
-    start = F.struct(F.lit(0).alias("last"), F.lit(0.0).alias("sum"))
-    return F.aggregate(F.split(value, ""), start, step, lambda state: state["sum"]) / F.length(value)
+    A stretch starts where the sum of the ratios above the threshold leaves 0,
+    and ends where it was highest before it fell back to 0 or by ``FALL``.  It
+    is then widened to whole words, as a secret's ends may look ordinary.
+    """
+    table = F.split(F.lit(",".join(f"{r:.4f}" for r in ratios)), ",").cast("array<double>")
+    states = F.transform(F.split(value, ""), lambda c: F.instr(F.lit(ALPHABET), c))
+    # The last pair has no second character, and its missing ratio ends the last stretch.
+    gains = F.zip_with(F.concat(F.array(F.lit(0)), states), states,
+                       lambda a, b: F.coalesce(F.get(table, a * STATES + b) - threshold, F.lit(-math.inf)))
+    none = F.array().cast("array<struct<start:int,end:int>>")
+
+    def state(at: Column, start: Column, total: Column, top: Column, end: Column, spans: Column) -> Column:
+        return F.struct(at.alias("at"), start.alias("start"), total.alias("sum"), top.alias("top"), end.alias("end"),
+                        spans.alias("spans"))
+
+    def step(s: Column, gain: Column) -> Column:
+        at, total = s["at"] + 1, s["sum"] + gain
+        higher = (at - s["start"] >= LEAST) & (total > s["top"])
+        ended = F.when(s["top"] > 0, F.concat(s["spans"], F.array(F.struct(s["start"], s["end"])))).otherwise(s["spans"])
+        return F.when((total <= 0) | (total < s["top"] - FALL), state(at, at, F.lit(0.0), F.lit(0.0), at, ended)).otherwise(
+            state(at, s["start"], total, F.when(higher, total).otherwise(s["top"]),
+                  F.when(higher, at).otherwise(s["end"]), s["spans"]))
+
+    def widened(s: Column) -> Column:
+        head, tail = F.substring(value, F.lit(1), s["start"] + 1), F.substring(value, s["end"], F.length(value))
+        before = F.length(F.regexp_extract(head, "([A-Za-z0-9]*)[A-Za-z0-9]$", 1))
+        after = F.length(F.regexp_extract(tail, "^[A-Za-z0-9]([A-Za-z0-9]*)", 1))
+        mark = F.regexp_like(head, F.lit("[A-Za-z0-9][^A-Za-z0-9]$")).cast("int")  # it ends the word before
+        return F.struct((s["start"] - before + mark).alias("start"), (s["end"] + after).alias("end"))
+
+    zero = F.lit(0)
+    found = F.aggregate(gains, state(zero, zero, F.lit(0.0), F.lit(0.0), zero, none), step, lambda s: s["spans"])
+    return F.array_distinct(F.transform(found, widened))
 
 
 def labelled_strings(docs: DataFrame, text: str = "text", per_document: int = 4) -> DataFrame:
@@ -107,15 +136,27 @@ def find_secrets(docs: DataFrame, ratios: list[float], text: str = "text", thres
     """``docs`` with ``base`` and ``found``: spans (start, end, kind) of the known forms, and of all secrets.
 
     Spans count code points, the end exclusive, and are ordered by start, then
-    kind.  Random runs that touch a known form are not repeated.  A null or
-    empty text has none.
+    kind.  Random strings that known forms cover, but for fewer than ``LEAST``
+    characters in a row, are not repeated.  A null or empty text has none.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     known = F.array_sort(F.concat(*[find_spans(whole, pattern, kind, group, least)
                                     for kind, (pattern, group, least) in enumerate(FORMS)]), _by_start)
     runs = docs.withColumns({"base": known, "found": find_spans(whole, CANDIDATE, len(FORMS))})
-    random = F.filter("found", lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-                      & (randomness(_cut(whole, s), ratios) > threshold))
+
+    def stretches(run: Column) -> Column:
+        return F.transform(random_stretches(_cut(whole, run), ratios, threshold), lambda s: F.struct(
+            (run["start"] + s["start"]).alias("start"), (run["start"] + s["end"]).alias("end"), run["kind"].alias("kind")))
+
+    def is_new(s: Column) -> Column:
+        """Whether the known forms leave enough of the span free."""
+        free = lambda state, end: F.greatest(state["free"], F.least(end, s["end"]) - state["at"])
+        longest = F.aggregate("base", F.struct(s["start"].alias("at"), F.lit(0).alias("free")), lambda state, b: F.struct(
+            F.greatest(state["at"], b["end"]).alias("at"), free(state, b["start"]).alias("free")),
+            lambda state: free(state, s["end"]))
+        return (longest >= LEAST) & F.regexp_like(_cut(whole, s), F.lit("[A-Za-z]"))
+
+    random = F.filter(F.flatten(F.transform("found", stretches)), is_new)
     return runs.withColumn("found", F.array_sort(F.concat("base", random), _by_start))
 
 

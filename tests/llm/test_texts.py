@@ -87,6 +87,26 @@ def test_random_strings_are_found_beside_known_forms(spark):
     assert [r[0] for r in found] == [f"assign:2:{text.index('12345') + 5},random:{start}:{start + 19}", ""]
 
 
+def test_random_strings_are_found_within_paths_and_after_names(spark):
+    # The credentials are made up for this test.
+    words = ("example", "services", "incoming", "hooks", "storage", "account", "credential", "reader", "settings")
+    ordinary = [(mark.join((a, b, c)), False) for mark in "_/" for a in words for b in words for c in words]
+    ordinary += [(value.upper(), False) for value, _ in ordinary] + [(f"{i}/{i * 7}", False) for i in range(1000)]
+    rng = np.random.default_rng(3)
+    letters = list("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789")
+    mixed = [("".join(rng.choice(letters, 24)), True) for _ in range(2000)]
+    ratios = secrets.train(spark.createDataFrame(ordinary + mixed, "value string, secret boolean"))
+    one, two = "q7Zx93KfT21Wv8Jp55ZxLm4R", "Hy6Gt0PqXw82NbVc3ZsKd9Uj"
+    texts = [f"https://example.com/services/incoming/hooks/{one}", f"storage_account_credential={one}",
+             f"/hooks/{one}/incoming/services/account/{two}/settings", f"{'0123456789abcdef' * 2}/{one}",
+             "https://example.com/services/incoming/hooks/reader_settings"]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i long, text string")
+    found = {r.i: [r.text[s.start:s.end] for s in r.found if s.kind == 3]
+             for r in secrets.find_secrets(docs, ratios).collect()}
+    assert [len(found[i]) for i in range(5)] == [1, 1, 2, 1, 0]
+    assert all(one in found[i][0] and "services" not in found[i][0] for i in range(4)) and two in found[2][1]
+
+
 def test_toxicity_folds_lookalikes_and_honours_exceptions():
     automaton = toxicity.Lexicon({"idiot": 2.0}, ("idiot proof",)).matcher()
     count = lambda text: len(toxicity.hits(automaton, toxicity.fold(text)))
