@@ -93,7 +93,9 @@ def _with_lattice(words: DataFrame, pieces: Pieces) -> DataFrame:
 
 def _smoothed(count: Column, lattice: Column, prior: float, tokens: float) -> Column:
     """Natural log of a word's probability: its count, and ``prior`` tokens drawn from the lattice."""
-    return F.log((count + prior * F.exp(lattice)) / (tokens + prior) + F.lit(5e-324))
+    # Apart for unseen words: exp() of a long word's lattice value would be 0.
+    unseen = math.log(prior) + lattice
+    return F.when(count > 0, F.log(count + prior * F.exp(lattice))).otherwise(unseen) - math.log(tokens + prior)
 
 
 def _best_prior(words: DataFrame, tokens: int) -> float:

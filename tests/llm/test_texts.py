@@ -75,6 +75,13 @@ def test_likelihood_base_matches_plain_counts(spark):
         assert rows[i].n_known == sum(t in count for t in tokens) and rows[i].score < 0
 
 
+def test_longer_unseen_words_are_less_likely(spark):
+    docs = spark.createDataFrame([(0, "the cat", "s"), (1, "一" * 100, "s"), (2, "一" * 200, "s")], SCHEMA)
+    rows = score_texts(docs, F.col("doc_id") < 1, Staging(spark, "test")).collect()
+    score = {r.doc_id: r.score for r in rows}
+    assert 1.9 < score[2] / score[1] < 2.1
+
+
 def test_random_strings_are_found_beside_known_forms(spark):
     # The credentials are made up for this test.
     ordinary = [("_".join(["user", "account", w]), False) for w in ("table", "reader", "settings", "number")] * 5
