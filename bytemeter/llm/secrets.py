@@ -31,8 +31,8 @@ FORMS = (
     (r"AKIA[A-Z0-9]{14,}", 2, 18),
     (r"[0-9a-f]{16,}", 2, 16),
 )
-# A whole run with a letter and a digit.
-CANDIDATE = rf"(?<!{RUN})(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z]){RUN}{{16,}}"
+# A whole run with a letter.
+CANDIDATE = rf"(?<!{RUN})(?=[0-9+/_=-]*[A-Za-z]){RUN}{{16,}}"
 
 
 def find_spans(text: Column, pattern: str, kind: int, value_group: int = 2, least: int = 1) -> Column:
@@ -64,7 +64,8 @@ def train(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio of each character pair, from rows (value, secret).
 
     The pair of states (a, b) is at ``a * STATES + b``.  Counts start at one,
-    so pairs not seen are neutral, and so is a model without samples.
+    so a model without samples is neutral.  So are pairs of two marks, which
+    rules and borders of text consist of.
     """
     states = F.transform(F.split("value", ""), lambda c: F.instr(F.lit(ALPHABET), c))
     pairs = F.arrays_zip(F.concat(F.array(F.lit(0)), states).alias("a"), states.alias("b"))
@@ -74,7 +75,9 @@ def train(samples: DataFrame) -> list[float]:
     total = {(secret, a): sum(counts.get((secret, a, b), 1) for b in range(1, STATES))
              for secret in (True, False) for a in range(STATES)}
     log = lambda secret, a, b: math.log(counts.get((secret, a, b), 1) / total[secret, a])
-    return [log(True, a, b) - log(False, a, b) if b else 0.0 for a in range(STATES) for b in range(STATES)]
+    marks = range(STATES - len("+/_=-"), STATES)
+    return [log(True, a, b) - log(False, a, b) if b and not (a in marks and b in marks) else 0.0
+            for a in range(STATES) for b in range(STATES)]
 
 
 def random_stretches(value: Column, ratios: list[float], threshold: float) -> Column:
@@ -128,6 +131,7 @@ def labelled_strings(docs: DataFrame, text: str = "text", per_document: int = 4)
     numbers = F.slice(F.regexp_extract_all(text, F.lit(r"[0-9]+(?:[/_-][0-9]+)+"), F.lit(0)), 1, per_document)
     join = lambda mark: F.transform(phrases, lambda p: F.translate(p, " ", mark))
     joined = [join(mark) for mark in ("_", "-", "/", "")]
+    joined += [F.transform(join("_"), F.upper), F.transform(phrases, lambda p: F.translate(F.initcap(p), " ", ""))]
     rows = lambda values, secret: docs.select(F.explode(values).alias("value"), F.lit(secret).alias("secret"))
     return rows(secrets, True).where("value rlike '[A-Za-z]'").union(rows(F.concat(numbers, *joined), False))
 

@@ -106,11 +106,11 @@ def test_random_strings_are_found_within_paths_and_after_names(spark):
     one, two = "q7Zx93KfT21Wv8Jp55ZxLm4R", "Hy6Gt0PqXw82NbVc3ZsKd9Uj"
     texts = [f"https://example.com/services/incoming/hooks/{one}", f"storage_account_credential={one}",
              f"/hooks/{one}/incoming/services/account/{two}/settings", f"{'0123456789abcdef' * 2}/{one}",
-             "https://example.com/services/incoming/hooks/reader_settings"]
+             "https://example.com/services/incoming/hooks/reader_settings", "qZxKfTWvJpZxLmRHyGtPqXwN", "-" * 40 + "reader"]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i long, text string")
     found = {r.i: [r.text[s.start:s.end] for s in r.found if s.kind == 3]
              for r in secrets.find_secrets(docs, ratios).collect()}
-    assert [len(found[i]) for i in range(5)] == [1, 1, 2, 1, 0]
+    assert [len(found[i]) for i in range(7)] == [1, 1, 2, 1, 0, 1, 0]
     assert all(one in found[i][0] and "services" not in found[i][0] for i in range(4)) and two in found[2][1]
 
 
