@@ -113,11 +113,13 @@ def score_texts(docs: DataFrame, training: Column, staging: Staging, doc_id: str
     """Log10 probability of every text under a model of the texts for which ``training`` holds.
 
     One row per input row: ``doc_id, training, n_tokens, n_known,
-    train_tokens, base_score, score``.  Tokens are the words, A to Z
+    train_tokens, base_score, score, lattice_score``.  Tokens are the words, A to Z
     lower-cased, and one end.  ``base_score`` adds one to every count;
     ``score`` backs counts with the word's marginal probability over all its
-    segmentations into the pieces of ``vocabulary``.  A null or blank text is
-    its end alone.  Repeated rows count, and are scored, each.
+    segmentations into the pieces of ``vocabulary``; ``lattice_score`` is that
+    marginal probability of all the text's words, without counts or the end.
+    A null or blank text is its end alone.  Repeated rows count, and are
+    scored, each.
     """
     chunks = staging.write(read_chunks(docs.select(
         F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(training, F.lit(False)).alias("training"), text)), "chunks")
@@ -133,9 +135,10 @@ def score_texts(docs: DataFrame, training: Column, staging: Staging, doc_id: str
         pieces = refine_pieces(counts.where("count > 0"), pieces)
     words = staging.write(_with_lattice(counts, pieces), "words")
     prior = _best_prior(words, tokens)
-    known = words.select("word", "count", (_smoothed(F.col("count"), F.col("lattice"), prior, tokens) / math.log(10)).alias("log10"))
+    known = words.select("word", "count", (_smoothed(F.col("count"), F.col("lattice"), prior, tokens) / math.log(10)).alias("log10"),
+                         (F.col("lattice") / math.log(10)).alias("lattice"))
     looked_up = (entries.drop("count").join(known, "word")
-                 .select(F.col("chunk").alias("of"), "code", "count", "log10"))
+                 .select(F.col("chunk").alias("of"), "code", "count", "log10", "lattice"))
     rest = tokens + kinds + 1
     end_score = math.log10((ends + 1) / (tokens + 1))
 
@@ -144,8 +147,9 @@ def score_texts(docs: DataFrame, training: Column, staging: Staging, doc_id: str
         starts = np.frombuffer(row["starts"].as_buffer(), np.int64)
         codes = np.frombuffer(row["codes"].as_buffer(), np.int32)
         place = found.column("code").to_numpy()
-        count, log10 = np.zeros(len(place)), np.zeros(len(place))
-        count[place], log10[place] = found.column("count").to_numpy(), found.column("log10").to_numpy()
+        count, log10, lattice = np.zeros((3, len(place)))
+        for values, name in ((count, "count"), (log10, "log10"), (lattice, "lattice")):
+            values[place] = found.column(name).to_numpy()
 
         def total(of_words: np.ndarray) -> np.ndarray:
             nonempty, out = np.diff(starts) > 0, np.zeros(len(starts) - 1)
@@ -158,9 +162,10 @@ def score_texts(docs: DataFrame, training: Column, staging: Staging, doc_id: str
         return pa.table({
             "doc_id": row["ids"].values, "training": row["training"].values, "n_tokens": size + 1,
             "n_known": total(count > 0).astype(np.int64) + int(ends > 0),
-            "train_tokens": np.full(len(size), tokens, np.int64), "base_score": base, "score": total(log10) + end_score})
+            "train_tokens": np.full(len(size), tokens, np.int64), "base_score": base, "score": total(log10) + end_score,
+            "lattice_score": total(lattice)})
 
     return (chunks.groupBy("chunk")
             .cogroup(looked_up.groupBy("of"))
             .applyInArrow(score, "doc_id long, training boolean, n_tokens long, n_known long, train_tokens long, "
-                                 "base_score double, score double"))
+                                 "base_score double, score double, lattice_score double"))

@@ -80,6 +80,8 @@ def test_longer_unseen_words_are_less_likely(spark):
     rows = score_texts(docs, F.col("doc_id") < 1, Staging(spark, "test")).collect()
     score = {r.doc_id: r.score for r in rows}
     assert 1.9 < score[2] / score[1] < 2.1
+    lattice_score = {r.doc_id: r.lattice_score for r in rows}
+    assert 1.9 < lattice_score[2] / lattice_score[1] < 2.1 and lattice_score[0] < score[0]
 
 
 def test_random_strings_are_found_beside_known_forms(spark):
