@@ -1,8 +1,9 @@
-"""Packing token sequences without padding: harmonic classes of exact fractions of the capacity."""
+"""Packing token sequences without padding: harmonic classes, and cuts only where a gap is left."""
 
 from __future__ import annotations
 
 import zlib
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,45 +18,85 @@ SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long
           "sequence_id long, offset long")
 
 
-def piece_lengths(tokens: int, capacity: int) -> list[int]:
-    """``tokens`` as whole sequences and then at most one piece of each halving of the capacity."""
-    rest = tokens % capacity
-    halvings = [1 << bit for bit in reversed(range(capacity.bit_length() - 1)) if rest >> bit & 1]
-    return [capacity] * (tokens // capacity) + halvings
-
-
 class HarmonicBins:
-    """Open sequences of one worker, one for each class of piece lengths.
+    """Rests of documents that wait in one worker for a sequence, in classes by their share of it.
 
-    Class ``k`` holds pieces of ``capacity / k`` tokens and fills a sequence
-    with exactly ``k`` of them.  What is open at the end becomes sequences
-    whose piece counts, and so whose lengths, are powers of two.
+    Class ``k`` holds rests of up to ``1 / k`` of the capacity that are longer
+    than ``1 / (k + 1)`` of it, and ``k`` of them begin a sequence.  The largest
+    rests that fit fill it up, and a part of another one closes the last gap.
+    No cut leaves the end of a document alone.
     """
 
     def __init__(self, capacity: int, first_sequence: int):
         self.capacity, self.next = capacity, first_sequence
-        self.open: dict[int, list[tuple]] = {}
-
-    def _close(self, length: int, pieces: list[tuple]) -> list[tuple]:
-        sequence, self.next = self.next, self.next + 1
-        return [(*piece, sequence, place * length) for place, piece in enumerate(pieces)]
+        self.lengths: list[int] = []  # ascending, of the rests
+        self.rests: list[tuple] = []  # (document, start, ids)
+        self.total = 0
+
+    def _put(self, document: tuple, start: int, ids: np.ndarray) -> None:
+        at = bisect_left(self.lengths, len(ids))
+        self.lengths.insert(at, len(ids))
+        self.rests.insert(at, (document, start, ids))
+        self.total += len(ids)
+
+    def _close(self, pieces: list[tuple]) -> list[tuple]:
+        """(document, start, ids, sequence, offset) of each piece."""
+        sequence, self.next, offset, rows = self.next, self.next + 1, 0, []
+        for piece in pieces:
+            rows.append((*piece, sequence, offset))
+            offset += len(piece[2])
+        return rows
 
-    def add(self, length: int, piece: tuple) -> list[tuple]:
-        """Put a piece in its class; the sequence's rows if it is now full."""
-        pieces = self.open.setdefault(length, [])
-        pieces.append(piece)
-        return self._close(length, self.open.pop(length)) if len(pieces) * length == self.capacity else []
+    def _fill(self, pieces: list[tuple], size: int) -> list[tuple]:
+        """Close a sequence of ``size`` tokens that begins with ``pieces``; the rests must suffice."""
+        free = size - sum(len(ids) for _, _, ids in pieces)
+        while free:
+            at = bisect_right(self.lengths, free) - 1
+            if at < 0:
+                at = min(bisect_left(self.lengths, free + 2), len(self.lengths) - 1)
+            length = self.lengths.pop(at)
+            document, start, ids = self.rests.pop(at)
+            self.total -= length
+            if length > free + 1:
+                self._put(document, start + free, ids[free:])
+                ids = ids[:free]
+            elif length > free > 1:
+                self._put(document, start, ids[:1])
+                start, ids = start + 1, ids[1:]
+            elif length > free:  # Two tokens for one place: an odd piece gives up its first.
+                odd = next(i for i, piece in enumerate(pieces) if len(piece[2]) % 2)
+                other, first, others = pieces.pop(odd)
+                self._put(other, first, others[:1])
+                if len(others) > 1:
+                    pieces.append((other, first + 1, others[1:]))
+                free += 1
+            pieces.append((document, start, ids))
+            free -= len(ids)
+        return self._close(pieces)
+
+    def add(self, document: tuple, ids: np.ndarray) -> list[tuple]:
+        """Put a document's first tokens in their class and the others in whole sequences; rows of what is full."""
+        rest, rows = len(ids) % self.capacity, []
+        for start in range(rest, len(ids), self.capacity):
+            rows += self._close([(document, start, ids[start:start + self.capacity])])
+        if rest:
+            self._put(document, 0, ids[:rest].copy())
+            count = self.capacity // rest
+            first = bisect_right(self.lengths, self.capacity // (count + 1))
+            last = bisect_right(self.lengths, self.capacity // count)
+            if last - first >= count and self.total >= self.capacity:
+                own = slice(last - count, last)
+                pieces = self.rests[own]
+                self.total -= sum(self.lengths[own])
+                del self.rests[own], self.lengths[own]
+                rows += self._fill(pieces, self.capacity)
+        return rows
 
     def finish(self) -> list[tuple]:
-        """Close what is left."""
-        rows = []
-        for length, pieces in self.open.items():
-            while pieces:
-                count = 1 << len(pieces).bit_length() - 1
-                rows += self._close(length, pieces[:count])
-                pieces = pieces[count:]
-        self.open = {}
-        return rows
+        """Close what is left: sequences whose lengths are powers of two, the shortest first."""
+        full, rest = divmod(self.total, self.capacity)
+        sizes = [1 << bit for bit in range(rest.bit_length()) if rest >> bit & 1] + [self.capacity] * full
+        return [row for size in sizes for row in self._fill([], size)]
 
 
 def pack_documents(docs: DataFrame, capacity: int = 2048, doc_id: str = "doc_id", text: str = "text",
@@ -81,6 +122,11 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, doc_id: str = "doc_id"
         columns = zip(*rows) if rows else [[] for _ in schema]
         return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
+    def row(document: tuple, start: int, ids: np.ndarray, sequence: int, offset: int) -> tuple:
+        key, tokens = document
+        part = ids.tobytes()
+        return (key, start, len(ids), zlib.crc32(part), tokens, *[part] * with_ids, sequence, offset)
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(vocabulary)
         bins = HarmonicBins(capacity, TaskContext.get().partitionId() << 36)
@@ -92,16 +138,12 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, doc_id: str = "doc_id"
             for key, first, last in zip(batch.column(0).to_pylist(), starts[:-1], starts[1:]):
                 own = codes[first:last]
                 ids = _gather(vocabulary_ids, bounds[own], sizes[own])
-                at = 0
-                for length in piece_lengths(len(ids), capacity):
-                    part = ids[at:at + length].tobytes()
-                    rows += bins.add(length, (key, at, length, zlib.crc32(part), len(ids), *[part] * with_ids))
-                    at += length
+                rows += [row(*piece) for piece in bins.add((key, len(ids)), ids)]
                 if len(rows) >= 50_000:
                     yield table(rows)
                     rows = []
             yield table(rows)
-        yield table(bins.finish())
+        yield table([row(*piece) for piece in bins.finish()])
 
     columns = SCHEMA.replace(", sequence_id", ", ids binary, sequence_id") if with_ids else SCHEMA
     return docs.select(docs[doc_id].cast("long"), text).mapInArrow(pack, columns)

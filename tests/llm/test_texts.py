@@ -33,6 +33,26 @@ def test_packed_ids_are_the_tokenizers_and_fill_sequences(spark):
         assert at <= 2048 and at & (at - 1) == 0
 
 
+def test_packing_cuts_only_to_fill_gaps_and_never_leaves_an_end_alone():
+    rng = np.random.default_rng(5)
+    for capacity, most in ((2, 9), (8, 5), (64, 3), (64, 200), (2048, 5000)):
+        for documents in (1, 2, 7, 1500):
+            sizes = rng.integers(2, most, documents, endpoint=True).tolist()
+            bins = packing.HarmonicBins(capacity, 0)
+            rows = [row for i, n in enumerate(sizes) for row in bins.add((i, n), np.arange(n))] + bins.finish()
+            ids = [[] for _ in sizes]
+            lengths = {}
+            for (i, n), start, part, sequence, offset in sorted(rows, key=lambda r: (r[3], r[4])):
+                assert part.tolist() == list(range(start, start + len(part))) and part.tolist() != [n - 1]
+                assert offset == lengths.get(sequence, 0)
+                lengths[sequence] = offset + len(part)
+                ids[i] += part.tolist()
+            assert [sorted(own) for own in ids] == [list(range(n)) for n in sizes]
+            assert sum(length < capacity for length in lengths.values()) < capacity.bit_length()
+            assert all(length <= capacity and length & length - 1 == 0 for length in lengths.values())
+            assert len(rows) <= sum(-(-n // capacity) for n in sizes) + 2 * len(lengths)
+
+
 def test_mix_meets_targets_and_texts_hold_the_words_taken(spark):
     rows = [(i, " ".join(f"w{i}.{j}" for j in range(i % 90)), "abc"[i % 3] if i % 7 else None) for i in range(600)]
     docs = spark.createDataFrame(rows, SCHEMA).withColumn("n", F.monotonically_increasing_id())
