@@ -2,8 +2,8 @@
 
 Each source's words, document after document, are cut into blocks of equal
 length.  Every output shard draws how many of its slots each source fills, the
-slots of a source are mapped through a pseudorandom permutation of its blocks,
-and slots and blocks meet in a join on the block's index.
+slots of a source are mapped through a pseudorandom permutation of its blocks
+(the last and maybe short one comes first), and slots and blocks meet in a join on the block's index.
 """
 
 from __future__ import annotations
@@ -38,6 +38,19 @@ def targets(sizes: list[int], weights: list[float], total: float, most: float) -
     return share
 
 
+def slots_for(target: float, size: int, block_words: int) -> int:
+    """How many blocks of a source come nearest to ``target`` words; at least one if it is positive.
+
+    Every reading of the source begins with its last block, which may be short.
+    """
+    if target <= 0:
+        return 0
+    blocks, passes = -(-size // block_words), int(target // size)
+    short, rest = size - (blocks - 1) * block_words, target - passes * size
+    more = round((rest - short) / block_words) + 1 if rest > short else int(rest > short / 2)
+    return max(1, passes * blocks + more)
+
+
 def draw_shards(slots: list[int], shard_slots: int, seed: int) -> list[list[int]]:
     """Per shard, how many slots each source fills: multinomial over what the sources have left.
 
@@ -95,8 +108,10 @@ def _slots(spark, shards: list[list[int]], blocks: list[int], seed: int) -> Data
     chunk = F.explode(F.sequence("low", F.col("high") - 1, F.lit(step).cast("long")))
     each = F.explode(F.sequence("chunk", F.least(F.col("high"), F.col("chunk") + step) - 1))
     slots = spread.withColumn("chunk", chunk).withColumn("slot", each)
-    return slots.select("source_no", permuted(F.col("slot") % F.col("blocks"), F.col("blocks"),
-                                              F.xxhash64(F.lit(seed), "source_no")).alias("block"),
+    place, full = F.col("slot") % F.col("blocks"), F.col("blocks") - 1
+    block = F.when(place == 0, full).otherwise(
+        permuted(place - 1, F.greatest(full, F.lit(1)), F.xxhash64(F.lit(seed), "source_no")))
+    return slots.select("source_no", block.alias("block"),
                         (F.col("slot") / F.col("blocks")).cast("long").alias("pass"), "shard")
 
 
@@ -131,7 +146,7 @@ def mix_sources(docs: DataFrame, staging: Staging, share: float = 1.5, most: flo
     sizes = [r[1] for r in totals]
     wanted = targets(sizes, [weights[i % len(weights)] for i in range(len(sizes))], share * sum(sizes), most)
     blocks = [-(-size // block_words) for size in sizes]
-    counts = [min(round(target / block_words), int(most) * n) for target, n in zip(wanted, blocks)]
+    counts = [slots_for(target, size, block_words) for target, size in zip(wanted, sizes)]
     drawn = draw_shards(counts, max(1, -(-sum(counts) // shards)), seed)
 
     sources = spark.createDataFrame([(r[0], i, r[1], wanted[i]) for i, r in enumerate(totals)],

@@ -53,6 +53,14 @@ def test_packing_cuts_only_to_fill_gaps_and_never_leaves_an_end_alone():
             assert len(rows) <= sum(-(-n // capacity) for n in sizes) + 2 * len(lengths)
 
 
+def test_small_sources_keep_their_share_of_the_mix(spark):
+    rows = [(i, "word " * 100, "a") for i in range(50)] + [(50, "word " * 10, "b"), (51, "word " * 70, "c")]
+    mix = mixing.mix_sources(spark.createDataFrame(rows, SCHEMA), Staging(spark, "test"))
+    taken = {r.doc_id: (r.taken, r.target) for r in mixing.words_taken(*mix).collect()}
+    assert taken[50] == (20, 20) and taken[51] == (140, 140)
+    assert abs(sum(taken[i][0] for i in range(50)) - taken[0][1]) <= 32
+
+
 def test_mix_meets_targets_and_texts_hold_the_words_taken(spark):
     rows = [(i, " ".join(f"w{i}.{j}" for j in range(i % 90)), "abc"[i % 3] if i % 7 else None) for i in range(600)]
     docs = spark.createDataFrame(rows, SCHEMA).withColumn("n", F.monotonically_increasing_id())
