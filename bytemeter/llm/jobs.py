@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bytemeter.llm import exact_duplicates, likelihood, mixing, near_duplicates, neighbours, packing, quality, secrets, token_lengths, toxicity
+from bytemeter.llm import (
+    exact_duplicates, likelihood, mixing, near_duplicates, neighbours, packing, quality, secrets, similar_bits, token_lengths,
+    toxicity, whitening,
+)
 from bytemeter.llm.labelled import in_fold
 from bytemeter.llm.staging import Staging
 from bytemeter.sources.tables import read_table
@@ -89,3 +92,17 @@ def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
     """The five nearest ``embeddings`` of every fiftieth one, searched among all."""
     return neighbours.nearest_neighbours(read_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0,
                                          Staging(spark, "neighbours"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """All ``embeddings`` on their 16 strongest components, each with variance one.
+
+    ``deviation`` is null where its exact value needs more than 64 bits.
+    """
+    whitened = whitening.whiten(read_table(spark, root, "embeddings"), Staging(spark, "whitening"))
+    return whitened.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def similar_fingerprint_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of ``documents`` whose SimHash fingerprints differ in at most 4 of 64 bits."""
+    return similar_bits.similar_fingerprints(read_table(spark, root, "documents"), Staging(spark, "fingerprints")).drop("row")
