@@ -8,7 +8,7 @@ slots of a source are mapped through a pseudorandom permutation of its blocks
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from itertools import count
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -19,6 +19,7 @@ from bytemeter.llm.staging import Staging
 
 WEIGHTS = (5, 2, 1)
 STREAMS = 1024  # parts in which a source's documents are put in order
+SLOTS_PER_TASK = 1 << 17
 WORDS = r"[^\x20\x09-\x0D]+"
 
 
@@ -103,15 +104,17 @@ def _slots(spark, shards: list[list[int]], blocks: list[int], seed: int) -> Data
                 rows.append((shard, source, used[source], used[source] + count, blocks[source]))
                 used[source] += count
     schema = "shard long, source_no long, low long, high long, blocks long"
-    spread = spark.createDataFrame(rows, schema).repartition("shard", "source_no")
     step = 1 << 14
     chunk = F.explode(F.sequence("low", F.col("high") - 1, F.lit(step).cast("long")))
     each = F.explode(F.sequence("chunk", F.least(F.col("high"), F.col("chunk") + step) - 1))
-    slots = spread.withColumn("chunk", chunk).withColumn("slot", each)
+    # Each task makes its own slots: a given count of tasks, which adaptive execution does not merge.
+    slots = (spark.createDataFrame(rows, schema).withColumn("chunk", chunk)
+             .repartition(1 + sum(used) // SLOTS_PER_TASK, "source_no", "chunk").withColumn("slot", each))
     place, full = F.col("slot") % F.col("blocks"), F.col("blocks") - 1
     block = F.when(place == 0, full).otherwise(
         permuted(place - 1, F.greatest(full, F.lit(1)), F.xxhash64(F.lit(seed), "source_no")))
-    return slots.select("source_no", block.alias("block"),
+    # Never null, so the join need not work it out once more to filter nulls.
+    return slots.select("source_no", F.coalesce(block, F.lit(-1)).alias("block"),
                         (F.col("slot") / F.col("blocks")).cast("long").alias("pass"), "shard")
 
 
@@ -152,13 +155,15 @@ def mix_sources(docs: DataFrame, staging: Staging, share: float = 1.5, most: flo
     sources = spark.createDataFrame([(r[0], i, r[1], wanted[i]) for i, r in enumerate(totals)],
                                     "name string, source_no long, source_size long, target double")
     documents = staging.write(_in_order(sized, sources), "documents")
+    staging.drop("sized")
     block = F.explode(F.sequence((F.col("begin") / block_words).cast("long"),
                                  ((F.col("begin") + F.col("size") - 1) / block_words).cast("long")))
     low = F.greatest("begin", F.col("block") * block_words)
     high = F.least(F.col("begin") + F.col("size"), (F.col("block") + 1) * block_words)
     pieces = (documents.where("size > 0").select("row", "source_no", "begin", "size", block.alias("block"))
               .select("row", "source_no", "block", (low - F.col("begin")).alias("first"), (high - low).alias("length"))
-              .join(_slots(spark, drawn, blocks, seed), ["source_no", "block"])
+              # Spark sees the slots' size before they are made and would broadcast them; there is one for every block used.
+              .join(_slots(spark, drawn, blocks, seed).hint("merge"), ["source_no", "block"])
               .select("row", "shard", "pass", "first", "length"))
     return documents.drop("begin", "source"), pieces
 
@@ -174,11 +179,13 @@ def mixed_texts(docs: DataFrame, pieces: DataFrame, row: str, text: str = "text"
 
     Words keep the white space before them, and a text taken whole stays as it is.
     """
+    own = next(name for i in count() if not {name := f"mix_{i}", f"{name}_words"} & set(docs.columns))
     spans = (pieces.groupBy(F.col("row").alias(row), "pass")
-             .agg(F.sort_array(F.collect_list(F.struct("first", "length"))).alias("spans"), F.sum("length").alias("taken")))
+             .agg(F.struct(F.sort_array(F.collect_list(F.struct("first", "length"))).alias("spans"),
+                           F.sum("length").alias("taken")).alias(own)).drop("pass"))
     words = F.split(text, r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D]+[^\x20\x09-\x0D])")
-    cut = F.array_join(F.flatten(F.transform("spans", lambda s: F.slice(
-        "words", (s["first"] + 1).cast("int"), s["length"].cast("int")))), "")
-    return (docs.join(spans, row).withColumn("words", words)
-            .withColumn(text, F.when(F.size("words") == F.col("taken"), F.col(text)).otherwise(cut))
-            .drop("pass", "spans", "taken", "words"))
+    cut = F.array_join(F.flatten(F.transform(f"{own}.spans", lambda s: F.slice(
+        f"{own}_words", (s["first"] + 1).cast("int"), s["length"].cast("int")))), "")
+    return (docs.join(spans, row).withColumn(f"{own}_words", words)
+            .withColumn(text, F.when(F.size(f"{own}_words") == F.col(f"{own}.taken"), F.col(text)).otherwise(cut))
+            .drop(own, f"{own}_words"))

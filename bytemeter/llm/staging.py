@@ -32,8 +32,15 @@ class Staging:
     def drop(self, df_name: str, keep_last: int = 0) -> None:
         """Delete this run's tables called ``df_name``, except the ``keep_last`` newest."""
         paths = [path for path, name in self._written.items() if name == df_name]
+        self._delete(paths[:len(paths) - keep_last])
+
+    def keep_only(self, *df_names: str) -> None:
+        """Delete all of this run's tables but those called ``df_names``."""
+        self._delete([path for path, name in self._written.items() if name not in df_names])
+
+    def _delete(self, paths: list[str]) -> None:
         jvm = self.spark.sparkContext._jvm
-        for path in paths[:len(paths) - keep_last]:
+        for path in paths:
             target = jvm.org.apache.hadoop.fs.Path(path)
             target.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
             del self._written[path]

@@ -166,3 +166,17 @@ def test_neighbours_with_copies_and_odd_vectors(spark):
         got = [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == query]
         hits += len(set(got) & set(best))
     assert hits >= 0.9 * 45 and len(found) == 45
+
+
+def test_mixing_joins_slots_by_a_shuffle_and_keeps_columns_of_any_name(spark):
+    docs = spark.createDataFrame([(i, f"a{i} b  c\nd" * (i + 1), "s", i, "x", "y") for i in range(30)],
+                                 SCHEMA + ", taken int, words string, pass string")
+    staging = Staging(spark, "test")
+    docs = staging.write(docs.withColumn("n", F.monotonically_increasing_id()), "docs")
+    _, pieces = mixing.mix_sources(docs, staging, row="n")
+    plan = pieces._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    mixed = mixing.mixed_texts(docs, pieces, "n")
+    assert sorted(mixed.columns) == sorted(docs.columns)
+    texts = {r.doc_id: r.text for r in docs.collect()}
+    assert all(r.text in texts[r.doc_id] and (r.taken, r.words, r["pass"]) == (r.doc_id, "x", "y") for r in mixed.collect())
