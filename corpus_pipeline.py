@@ -6,6 +6,7 @@ mixed to their weights, and the mix is packed into fixed-length sequences.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,16 +14,29 @@ from bytemeter.llm import exact_duplicates, jobs, mixing, near_duplicates, packi
 from bytemeter.llm.staging import Staging
 from bytemeter.sources.tables import read_table
 
-ROW = "pipeline_row"
+ROW, FILE, FIRST = "pipeline_row", "pipeline_file", "pipeline_first"
 
 
 def _numbered(docs: DataFrame, staging: Staging) -> DataFrame:
-    """The documents with a row number that stays the same however often they are read."""
-    return staging.write(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
-
-
-def _kept(docs: DataFrame, marks: DataFrame) -> DataFrame:
-    kept = marks.where("kept").select(F.col("row").alias(ROW))
+    """The documents with a row number that stays the same however often they are read.
+
+    Rows read from files are numbered by their file and place in it, without a
+    copy of the texts.  Others are written with their number first.
+    """
+    try:
+        paths = docs.select(F.col("_metadata.file_path").alias(FILE)).distinct()
+    except AnalysisException:
+        return staging.write(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+    files = docs.sparkSession.createDataFrame(
+        [(path, i << 40) for i, path in enumerate(sorted(r[0] for r in paths.collect()))], f"{FILE} string, {FIRST} long")
+    return (docs.select("*", F.col("_metadata.file_path").alias(FILE), F.col("_metadata.row_index").alias(ROW))
+            .join(files, FILE).withColumn(ROW, F.col(ROW) + F.col(FIRST)).drop(FILE, FIRST))
+
+
+def _kept(docs: DataFrame, marks: DataFrame, staging: Staging) -> DataFrame:
+    """The documents that ``marks`` keeps; the tables behind the marks are no longer needed then."""
+    kept = staging.write(marks.where("kept").select(F.col("row").alias(ROW)), "kept")
+    staging.keep_only("kept", "numbered")
     return docs.join(kept, ROW, "left_semi").drop(ROW)
 
 
@@ -36,14 +50,14 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """One row of each text; white space may differ."""
     staging = Staging(spark, "exact-duplicates")
     docs = _numbered(docs, staging)
-    return _kept(docs, exact_duplicates.exact_duplicates(docs, staging, row=ROW))
+    return _kept(docs, exact_duplicates.exact_duplicates(docs, staging, row=ROW), staging)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that shares five-word shingles to 80 % or more."""
     staging = Staging(spark, "near-duplicates")
     docs = _numbered(docs, staging)
-    return _kept(docs, near_duplicates.near_duplicates(docs, staging, percent=80, width=5, row=ROW))
+    return _kept(docs, near_duplicates.near_duplicates(docs, staging, percent=80, width=5, row=ROW), staging)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
