@@ -18,21 +18,24 @@ that is the only side that is broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bytemeter.functions.calendar import hour_start, window_start
+from bytemeter.operators.metrics import Dimensions, closed_windows, keyed_by_dimension
 from bytemeter.schemas import WATERMARK_MICROS, WINDOW_MICROS
 
 
-def batch_watermarks(events: DataFrame, delay_micros: int = WATERMARK_MICROS) -> DataFrame:
+def batch_watermarks(events: DataFrame, delay_micros: int = WATERMARK_MICROS,
+                     latest: Column | None = None) -> DataFrame:
     """(batch, watermark_before) for each micro-batch that holds a record.
 
-    ``events`` needs ``timestamp`` (event time) and ``batch``, a column that
-    orders the micro-batches.
+    ``events`` needs ``batch``, a column that orders the micro-batches, and
+    ``timestamp`` (event time) or whatever ``latest`` takes its epoch
+    microseconds from.
     """
-    per_batch = (events.groupBy("batch")
-                       .agg(F.max(F.unix_micros("timestamp")).alias("batch_max")))
+    latest = F.unix_micros("timestamp") if latest is None else latest
+    per_batch = events.groupBy("batch").agg(F.max(latest).alias("batch_max"))
     earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
     return per_batch.select(
         "batch", (F.max("batch_max").over(earlier) - F.lit(delay_micros)).alias("watermark_before"))
@@ -63,6 +66,41 @@ def lateness_status(events: DataFrame, delay_micros: int = WATERMARK_MICROS,
                   .withColumn("status", status))
 
 
-def final_watermark(events: DataFrame, delay_micros: int = WATERMARK_MICROS):
-    """Watermark after the last batch: greatest event time minus the delay (scalar)."""
-    return events.select(F.unix_micros(F.max("timestamp")) - F.lit(delay_micros)).scalar()
+def batch_totals(events: DataFrame, dimensions: Dimensions = (), batch: Column | None = None) -> DataFrame:
+    """Events and bytes per micro-batch and 5-minute window, for each dimension's keys if any are given.
+
+    Columns ``batch, timestamp`` (window start), ``value, events, latest``
+    (greatest event time, epoch micros), and ``type, id`` with dimensions.
+    Lateness is one decision per batch and window, so this small table is all
+    that the lateness reports need, and the events are read once.
+    """
+    timed = events.where(F.col("timestamp").isNotNull()).select(
+        (hour_start("broker_time") if batch is None else batch).alias("batch"),
+        window_start("timestamp", WINDOW_MICROS).alias("timestamp"), F.unix_micros("timestamp").alias("latest"),
+        "bytes", *dict.fromkeys(column for _, column in dimensions))
+    keys = ["batch", "timestamp"]
+    if dimensions:
+        timed, keys = keyed_by_dimension(timed, dimensions, *keys, "latest"), [*keys, "type", "id"]
+    return timed.groupBy(*keys).agg(F.sum("bytes").alias("value"), F.count(F.lit(1)).alias("events"),
+                                    F.max("latest").alias("latest"))
+
+
+def with_dropped(totals: DataFrame, delay_micros: int = WATERMARK_MICROS) -> DataFrame:
+    """Add ``dropped`` to batch totals: whether the window had closed before the batch."""
+    marks = batch_watermarks(totals, delay_micros, F.col("latest"))
+    window_end = F.unix_micros("timestamp") + F.lit(WINDOW_MICROS)
+    return (totals.join(F.broadcast(marks), "batch")
+                  .withColumn("dropped", F.coalesce(window_end <= F.col("watermark_before"), F.lit(False)))
+                  .drop("watermark_before"))
+
+
+def emitted_windows(totals: DataFrame, delay_micros: int = WATERMARK_MICROS) -> DataFrame:
+    """Metric rows of the windows that the stream has emitted after its last batch.
+
+    ``totals`` are batch totals with dimensions.  The greatest event time is
+    never dropped (a dropped event is older than an earlier batch's greatest
+    time), so the counted events' greatest time gives the final watermark.
+    """
+    windows = (with_dropped(totals, delay_micros).where(~F.col("dropped")).groupBy("timestamp", "id", "type")
+               .agg(F.sum("value").alias("value"), F.max("latest").alias("latest")))
+    return closed_windows(windows.select("timestamp", "id", "value", "type", "latest"), delay_micros)

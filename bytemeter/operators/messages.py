@@ -23,8 +23,8 @@ def distinct_records(messages: DataFrame) -> DataFrame:
     return messages.select(*messages.columns).distinct()
 
 
-def classify_messages(messages: DataFrame, max_lead_micros: int | None = None) -> DataFrame:
-    """Add ``reason``: why a record cannot be metered, or null if it can.
+def judge_messages(messages: DataFrame, max_lead_micros: int | None = None) -> DataFrame:
+    """Add the decoded ``event`` and ``reason``: why a record cannot be metered, or null if it can.
 
     ``unparseable`` when the value does not decode to an event, else
     ``no_time`` when the parsed time is null, else ``no_bytes`` when bytes is
@@ -38,7 +38,12 @@ def classify_messages(messages: DataFrame, max_lead_micros: int | None = None) -
     if max_lead_micros is not None:
         lead = F.unix_micros("event.timestamp") - F.unix_micros("timestamp")
         reason = reason.when(lead > F.lit(max_lead_micros), F.lit("clock_ahead"))
-    return messages.withColumn("event", event_struct()).withColumn("reason", reason).drop("event")
+    return messages.withColumn("event", event_struct()).withColumn("reason", reason)
+
+
+def classify_messages(messages: DataFrame, max_lead_micros: int | None = None) -> DataFrame:
+    """Add only the ``reason`` of :func:`judge_messages`."""
+    return judge_messages(messages, max_lead_micros).drop("event")
 
 
 def quarantined(classified: DataFrame) -> DataFrame:

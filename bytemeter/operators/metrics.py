@@ -30,7 +30,8 @@ def keyed_by_dimension(df: DataFrame, dimensions: Dimensions, *carry) -> DataFra
     return df.select(*carry, "bytes", F.inline(pairs))
 
 
-def _dated(archive: DataFrame) -> DataFrame:
+def dated_rows(archive: DataFrame) -> DataFrame:
+    """Archive rows without a null calendar value."""
     return archive.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in CALENDAR_COLUMNS]))
 
 
@@ -66,7 +67,7 @@ def byte_totals(df: DataFrame, dimensions: Dimensions, stamp: Column,
 def archive_hour_totals(archive: DataFrame, dimensions: Dimensions = HOURLY_DIMENSIONS,
                         counted: bool = False) -> DataFrame:
     """Hourly totals for every hour an archive holds (rows without calendar values left out)."""
-    return byte_totals(_dated(archive), dimensions, hour_start_of_calendar(), counted=counted)
+    return byte_totals(dated_rows(archive), dimensions, hour_start_of_calendar(), counted=counted)
 
 
 def event_hour_totals(events: DataFrame, dimensions: Dimensions = HOURLY_DIMENSIONS) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def quota_breaches(user_totals: DataFrame, users: DataFrame) -> DataFrame:
-    """Pair each usage row with every subscriber row of its id where usage > quota.
+def usage_over_quota(user_totals: DataFrame, users: DataFrame) -> DataFrame:
+    """Pair each usage row with every subscriber row of its id where usage > quota, as (timestamp, id, email, quota, usage).
 
     ``user_totals`` has (timestamp, id, value); ``users`` has (id, email, quota).
     The comparison is strict, ids match exactly, and nulls in id, usage or
@@ -19,4 +19,9 @@ def quota_breaches(user_totals: DataFrame, users: DataFrame) -> DataFrame:
     usage = user_totals.select("timestamp", "id", F.col("value").alias("usage"))
     quota = users.select("id", "email", "quota")
     return (usage.join(quota, (usage.id == quota.id) & (usage.usage > quota.quota), "inner")
-                 .select(quota.email, usage.usage, quota.quota, usage.timestamp))
+                 .select(usage.timestamp, usage.id, quota.email, quota.quota, usage.usage))
+
+
+def quota_breaches(user_totals: DataFrame, users: DataFrame) -> DataFrame:
+    """Breach rows: what :func:`usage_over_quota` finds, in the breach table's shape."""
+    return usage_over_quota(user_totals, users).select("email", "usage", "quota", "timestamp")

@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 
 from bytemeter.functions.calendar import hour_start
 from bytemeter.functions.payload import decode_events
-from bytemeter.operators import audits, lateness, messages as msg_ops
+from bytemeter.operators import audits, lateness, messages as msg_ops, usage
 from bytemeter.operators.archive import hour_slice, to_archive_rows
 from bytemeter.operators.metrics import (
-    archive_hour_totals, byte_totals, closed_windows, event_hour_totals, event_window_totals,
+    archive_hour_totals, closed_windows, event_hour_totals, event_window_totals,
     event_window_totals_with_latest,
 )
 from bytemeter.operators.quota import quota_breaches as breach_join
+from bytemeter.plans.accounting import account_for_records
 from bytemeter.plans.hourly import hour_metrics, run_hourly
 from bytemeter.schemas import (
     BREACH_SCHEMA, HOURLY_DIMENSIONS, MESSAGE_SCHEMA, METRIC_SCHEMA, QUARANTINE_SCHEMA, WATERMARK_MICROS,
@@ -132,14 +133,14 @@ def hourly_metrics_all_hours(spark: SparkSession, root: str) -> DataFrame:
 
 def quota_breaches(spark: SparkSession, root: str, hour: datetime = REPORT_HOUR) -> DataFrame:
     """Subscribers whose bytes in one archive hour exceed their quota, strictly."""
-    usage = hour_metrics(_archive(spark, root), hour, HOURLY_DIMENSIONS[:1])
-    return breach_join(usage, _users(spark, root))
+    totals = hour_metrics(_archive(spark, root), hour, HOURLY_DIMENSIONS[:1])
+    return breach_join(totals, _users(spark, root))
 
 
 def quota_breaches_all_hours(spark: SparkSession, root: str) -> DataFrame:
     """Quota breaches for every archive hour, judged hour by hour."""
-    usage = archive_hour_totals(_archive(spark, root), HOURLY_DIMENSIONS[:1])
-    return breach_join(usage, _users(spark, root))
+    totals = archive_hour_totals(_archive(spark, root), HOURLY_DIMENSIONS[:1])
+    return breach_join(totals, _users(spark, root))
 
 
 def dimension_totals_check(spark: SparkSession, root: str) -> DataFrame:
@@ -154,8 +155,8 @@ def hourly_metrics_from_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_quota_breaches_all_hours(spark: SparkSession, root: str) -> DataFrame:
     """Quota breaches for every event hour of the message table, as the archive records it."""
-    usage = event_hour_totals(_events(spark, root), HOURLY_DIMENSIONS[:1])
-    return breach_join(usage, _users(spark, root))
+    totals = event_hour_totals(_events(spark, root), HOURLY_DIMENSIONS[:1])
+    return breach_join(totals, _users(spark, root))
 
 
 def archive_hour_scan(spark: SparkSession, root: str, hour: datetime = REPORT_HOUR) -> DataFrame:
@@ -168,6 +169,33 @@ def read_user_metadata(spark: SparkSession, root: str) -> DataFrame:
     return _users(spark, root).select("id", "name", "email", "quota")
 
 
+# ---------------------------------------------------------------- usage reports
+
+def antenna_load_report(spark: SparkSession, root: str) -> DataFrame:
+    """Each antenna's bytes, share of all traffic, subscribers and busiest hour."""
+    return usage.antenna_load(_archive(spark, root))
+
+
+def subscriber_usage_statement(spark: SparkSession, root: str) -> DataFrame:
+    """Each subscriber's bytes, active hours, hours over quota, busiest hour and main app."""
+    return usage.subscriber_statements(_archive(spark, root), _users(spark, root))
+
+
+def uncovered_usage_report(spark: SparkSession, root: str) -> DataFrame:
+    """Archived usage of ids that no quota covers, with the reason."""
+    return usage.uncovered_usage(_archive(spark, root), _users(spark, root))
+
+
+def quota_crossing_times(spark: SparkSession, root: str) -> DataFrame:
+    """The moment within each hour at which a subscriber's running usage first exceeded the quota."""
+    return usage.quota_crossings(_events(spark, root), _users(spark, root))
+
+
+def breach_double_count_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Quota breaches of the message stream, and whether they stand when each payload counts once."""
+    return usage.breaches_counted_once(_events(spark, root, "value"), _users(spark, root))
+
+
 # ---------------------------------------------------------------- served tables
 
 def subscriber_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
@@ -235,15 +263,9 @@ def late_event_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def window_metrics_incremental(spark: SparkSession, root: str) -> DataFrame:
-    """Final 5-minute totals of the hour-by-hour stream: late events of closed windows dropped.
-
-    The greatest event time is never dropped (a dropped event is older than
-    an earlier batch's greatest time), so the counted events' greatest time
-    gives the final watermark.
-    """
-    counted = _hourly_stream_audit(spark, root).where(F.col("status").isin("on_time", "late"))
-    windows = byte_totals(counted, WINDOW_DIMENSIONS, F.col("window_start"), F.unix_micros("timestamp"))
-    return closed_windows(materialize(windows), WATERMARK_MICROS)
+    """Final 5-minute totals of the hour-by-hour stream: late events of closed windows dropped."""
+    return lateness.emitted_windows(materialize(
+        lateness.batch_totals(_events(spark, root, "timestamp"), WINDOW_DIMENSIONS)))
 
 
 CLOCK_LEAD_MICROS = 24 * 3_600_000_000
@@ -257,23 +279,20 @@ def window_metrics_incremental_guarded(spark: SparkSession, root: str,
     their broker time are left out before the stream sees them, so a
     glitching clock cannot close every window early.
     """
-    events = msg_ops.within_clock_lead(_events(spark, root, "timestamp", "partition", "offset"),
-                                       max_lead_micros)
-    counted = lateness.lateness_status(events).where(F.col("status").isin("on_time", "late"))
-    windows = byte_totals(counted, WINDOW_DIMENSIONS, F.col("window_start"), F.unix_micros("timestamp"))
-    return closed_windows(materialize(windows), WATERMARK_MICROS)
+    events = msg_ops.within_clock_lead(_events(spark, root, "timestamp"), max_lead_micros)
+    return lateness.emitted_windows(materialize(lateness.batch_totals(events, WINDOW_DIMENSIONS)))
 
 
 def stream_archive_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Per event hour: bytes archived against bytes the hour-by-hour stream counted."""
-    audit = _hourly_stream_audit(spark, root).where(F.col("timestamp").isNotNull())
-    dropped = F.col("status") == "dropped"
+    audit = lateness.with_dropped(materialize(lateness.batch_totals(_events(spark, root, "timestamp"))))
+    dropped = F.col("dropped")
+    total = lambda value: F.coalesce(F.sum(value), F.lit(0))
     return (audit.groupBy(hour_start("timestamp").alias("timestamp"))
-                 .agg(F.count(F.lit(1)).alias("events"),
-                      F.coalesce(F.sum("bytes"), F.lit(0)).alias("archived_bytes"),
-                      F.coalesce(F.sum(F.when(~dropped, F.col("bytes"))), F.lit(0)).alias("counted_bytes"),
-                      F.sum(dropped.cast("long")).alias("dropped_events"),
-                      F.coalesce(F.sum(F.when(dropped, F.col("bytes"))), F.lit(0)).alias("dropped_bytes")))
+                 .agg(F.sum("events").alias("events"), total("value").alias("archived_bytes"),
+                      total(F.when(~dropped, F.col("value"))).alias("counted_bytes"),
+                      total(F.when(dropped, F.col("events"))).alias("dropped_events"),
+                      total(F.when(dropped, F.col("value"))).alias("dropped_bytes")))
 
 
 def _streamed_windows(spark, root, dimensions=WINDOW_DIMENSIONS):
@@ -330,6 +349,14 @@ def metering_stream_job(spark: SparkSession, root: str) -> DataFrame:
     return table.read()
 
 
+def metering_accounting_job(spark: SparkSession, root: str) -> DataFrame:
+    """Meter the topic hour by hour with a quarantine; what became of every record."""
+    run = run_folder(spark, "accounting")
+    table = PathTable(spark, f"{run}/served_window_bytes", METRIC_SCHEMA).ensure()
+    return account_for_records(_messages(spark, root), table, f"{run}/quarantine", CLOCK_LEAD_MICROS).replace(
+        "clock_ahead", "ahead", "outcome")
+
+
 def archive_stream_job(spark: SparkSession, root: str) -> DataFrame:
     """Stream every message into the hour-partitioned archive; the archive read back."""
     run = run_folder(spark, "archive")

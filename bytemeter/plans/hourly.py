@@ -14,11 +14,12 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bytemeter.functions.calendar import hour_of, instant
+from bytemeter.functions.calendar import hour_of, hour_start_of_calendar, instant
 from bytemeter.operators.archive import hour_slice
-from bytemeter.operators.metrics import byte_totals
+from bytemeter.operators.metrics import archive_hour_totals, byte_totals, dated_rows
 from bytemeter.operators.quota import quota_breaches
-from bytemeter.schemas import BREACH_KEY, HOURLY_DIMENSIONS, HOURLY_USER, METRIC_KEY
+from bytemeter.schemas import BREACH_KEY, CALENDAR_COLUMNS, HOURLY_DIMENSIONS, HOURLY_USER, METRIC_KEY
+from bytemeter.session import materialize
 from bytemeter.sources.serving import append_absent
 
 
@@ -74,3 +75,22 @@ def run_hourly(archive: DataFrame, users: DataFrame, moment: datetime,
         return HourlyRun(fresh, hour_breaches(fresh, users), m, b)
     finally:
         metrics.unpersist()
+
+
+def restate_hours(archive: DataFrame, added: DataFrame, users: DataFrame, metric_table, breach_table) -> DataFrame:
+    """Restate the served metrics and breaches of every hour that newly archived rows fall into.
+
+    ``archive`` is the whole archive with the ``added`` rows in it.  In both
+    serving tables all rows stamped within a touched hour are replaced by what
+    the hour's rows, old and new, say now; other hours are not read.  Rows
+    without calendar values touch no hour.  Each table changes in one step and
+    the metrics first, so after a failure the same call completes the job, and
+    a repeated one changes nothing.  Returns the restated hours.
+    """
+    calendar = materialize(dated_rows(added).select(*CALENDAR_COLUMNS).distinct())
+    hours = calendar.select(hour_start_of_calendar().alias("timestamp"))
+    # A join on the partition columns, so a partitioned archive is pruned to the touched hours.
+    metrics = materialize(archive_hour_totals(archive.join(calendar, list(CALENDAR_COLUMNS), "left_semi")))
+    metric_table.replace_hours(metrics, hours)
+    breach_table.replace_hours(hour_breaches(metrics, users), hours)
+    return hours

@@ -7,9 +7,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from bytemeter.functions.calendar import hour_of
-from bytemeter.operators.archive import hour_slice
+from bytemeter.operators.archive import hour_slice, in_hour
 from bytemeter.schemas import ARCHIVE_SCHEMA, CALENDAR_COLUMNS
 from bytemeter.session import run_folder
+from bytemeter.sources.files import exists
+from bytemeter.sources.repairs import read_repaired, repairs_of, replace_hours
 
 
 def read_archive(spark: SparkSession, root: str, schema=ARCHIVE_SCHEMA) -> DataFrame:
@@ -18,15 +20,17 @@ def read_archive(spark: SparkSession, root: str, schema=ARCHIVE_SCHEMA) -> DataF
     The schema is given so that partition columns stay integers even when a
     folder holds only the default (null) partition.  An archive written by a
     stream is read through its commit log, so files of uncommitted batches
-    are never seen.  A missing root raises ``PATH_NOT_FOUND``.
+    are never seen, and hours repaired since are read as repaired.  A missing
+    root raises ``PATH_NOT_FOUND``.
     """
+    if repairs_of(spark, root):
+        return read_repaired(spark, root, schema)
     return spark.read.schema(schema).parquet(root)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+def _is_streamed(spark: SparkSession, root: str) -> bool:
+    """Whether a stream has written the archive, so that its commit log says which files count."""
+    return exists(spark, f"{root.rstrip('/')}/_spark_metadata")
 
 
 def read_archive_hour(spark: SparkSession, root: str, moment: datetime,
@@ -40,10 +44,10 @@ def read_archive_hour(spark: SparkSession, root: str, moment: datetime,
     An hour without a folder is an empty result; a missing root is an error.
     """
     h = hour_of(moment)
-    if not _exists(spark, root) or _exists(spark, f"{root.rstrip('/')}/_spark_metadata"):
+    if not exists(spark, root) or _is_streamed(spark, root):
         return hour_slice(read_archive(spark, root, schema), h)
     folder = f"{root.rstrip('/')}/year={h.year}/month={h.month}/day={h.day}/hour={h.hour}"
-    if not _exists(spark, folder):
+    if not exists(spark, folder):
         return spark.createDataFrame([], schema)
     return hour_slice(spark.read.schema(schema).option("basePath", root).parquet(folder), h)
 
@@ -60,7 +64,7 @@ def write_archive(rows: DataFrame, root: str, mode: str = "append",
     per input split and hour.  A root that a stream writes is refused: its
     commit log would hide the new files and miss the replaced ones.
     """
-    if _exists(rows.sparkSession, f"{root.rstrip('/')}/_spark_metadata"):
+    if _is_streamed(rows.sparkSession, root):
         raise ValueError(f"{root} is written by a stream; write to a separate root")
     (rows.hint("rebalance", *CALENDAR_COLUMNS)
          .write.mode(mode)
@@ -86,19 +90,22 @@ def repair_hour(spark: SparkSession, root: str, moment: datetime, schema=ARCHIVE
                 target_root: str | None = None) -> None:
     """Replace the archive hour holding ``moment`` by its distinct rows.
 
-    Used after a replayed batch doubled an hour.  The distinct rows are
-    staged in the shared work folder first, because Spark cannot overwrite a
-    partition it is still reading; then only that hour's partition is
-    overwritten (dynamic mode), leaving every other hour untouched.
+    Used after a replayed batch doubled an hour.  In an archive that a stream
+    writes, the hour is replaced beside the stream's own files (see
+    ``bytemeter.sources.repairs``) and the stream may go on.  Otherwise the
+    distinct rows are staged in the shared work folder first, because Spark
+    cannot overwrite a partition it is still reading; then only that hour's
+    partition is overwritten.  Every other hour is left untouched.
 
-    An archive that a stream writes cannot be changed in place: give a
-    ``target_root``, which gets a copy of the archive with the hour repaired.
+    With a ``target_root`` the archive stays as it is, and its copy there has
+    the hour repaired.
     """
     if target_root:
         compact_archive(spark, root, target_root, schema=schema)
         root = target_root
-    elif _exists(spark, f"{root.rstrip('/')}/_spark_metadata"):
-        raise ValueError(f"{root} is written by a stream; name a target_root for the repaired copy")
+    hour = read_archive_hour(spark, root, moment, schema).distinct()
+    if _is_streamed(spark, root):
+        return replace_hours(spark, root, in_hour(moment), hour, schema)
     staged = run_folder(spark, "repair-hour")
-    read_archive_hour(spark, root, moment, schema).distinct().write.parquet(staged)
+    hour.write.parquet(staged)
     write_archive(spark.read.schema(schema).parquet(staged), root, mode="overwrite")

@@ -32,7 +32,7 @@ def kafka_messages(spark: SparkSession, bootstrap_servers: str, topic: str,
 
 def landed_messages(spark: SparkSession, folder: str, file_filter: str | None = None,
                     max_files_per_trigger: int | None = None,
-                    spread: int | None = None, consumed_to: str | None = None) -> DataFrame:
+                    spread: int | None = None) -> DataFrame:
     """Stream message records landed as Parquet files in ``folder``.
 
     The files carry the Kafka source's columns, so every downstream query is
@@ -42,13 +42,11 @@ def landed_messages(spark: SparkSession, folder: str, file_filter: str | None =
     micro-batch over that many tasks before parsing, for landings made of a
     few large files (on the Kafka source use ``minPartitions`` instead).
 
-    A file is read however old its modification time is.  The query remembers
-    every file it has read; ``consumed_to`` moves files there once they are
-    read, which keeps that list short on a topic that runs for years.
+    A file is read however old its modification time is.  Files that every
+    query on the landing has finished can be moved away while the queries run:
+    see ``bytemeter.sources.retention``.
     """
     reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFileAge", NO_FILE_AGE_LIMIT)
-    if consumed_to:
-        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", consumed_to)
     if file_filter:
         reader = reader.option("pathGlobFilter", file_filter)
     if max_files_per_trigger:

@@ -15,16 +15,20 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from bytemeter.functions.calendar import MICROS_PER_HOUR, hour_start
 from bytemeter.operators.keys import null_safe_match
 from bytemeter.session import materialize
+from bytemeter.sources.files import exists, names_in, publish
 
 
-VERSION = "_version="
+VERSION = "_version-"  # readers of the table's folder skip names like this one
+RESTATED = "commit=restated-"
 
 
 class PathTable:
@@ -43,16 +47,9 @@ class PathTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
 
-    def _fs(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
     def _versions(self) -> list[int]:
         """Numbers of the replacements published so far."""
-        fs, root = self._fs(self.path)
-        names = [status.getPath().getName() for status in fs.listStatus(root)] if fs.exists(root) else []
-        return sorted(int(name.removeprefix(VERSION)) for name in names if name.startswith(VERSION))
+        return sorted(int(name.removeprefix(VERSION)) for name in names_in(self.spark, self.path) if name.startswith(VERSION))
 
     def _home(self) -> str:
         """The folder whose commits are the table's rows now."""
@@ -63,31 +60,65 @@ class PathTable:
         rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]) \
             .write.mode("errorifexists").parquet(folder)
 
-    def _rename(self, staged: str, target: str) -> None:
-        fs, source = self._fs(staged)
-        if not fs.rename(source, self._fs(target)[1]):
-            raise OSError(f"could not publish {staged}")
-
-    def _publish(self, rows: DataFrame) -> None:
-        token = uuid.uuid4().hex
-        staged = f"{self.path}/_staging/{token}"
+    def _publish(self, rows: DataFrame, name: str, retires: list[str] | None = None) -> None:
+        staged = f"{self.path}/_staging/{uuid.uuid4().hex}"
         self._write(rows, staged)
-        self._rename(staged, f"{self._home()}/commit={token}")
+        if retires is not None:
+            (self.spark.createDataFrame([(commit,) for commit in retires], "commit string")
+                 .coalesce(1).write.parquet(f"{staged}/_retires"))
+        publish(self.spark, staged, f"{self._home()}/{name}")
+
+    def _live(self) -> DataFrame:
+        """The table's rows with their ``commit``, without the commits that a restated one retired."""
+        home = self._home()
+        rows = self.spark.read.schema(StructType([*self.schema.fields, StructField("commit", StringType())])).parquet(home)
+        restated = [f"{home}/{name}/_retires" for name in names_in(self.spark, home) if name.startswith(RESTATED)]
+        if restated:
+            retired = self.spark.read.schema("commit string").parquet(*restated).collect()
+            rows = rows.where(~F.col("commit").isin([r[0] for r in retired]))
+        return rows
 
     def ensure(self) -> PathTable:
         """Create the table, empty, if it does not exist yet."""
-        fs, root = self._fs(self.path)
-        if not fs.exists(root):
-            self._publish(self.spark.createDataFrame([], self.schema))
+        if not exists(self.spark, self.path):
+            self.append(self.spark.createDataFrame([], self.schema))
         return self
 
     def read(self) -> DataFrame:
         """The rows of every published commit."""
-        return self.spark.read.schema(self.schema).parquet(self._home()).select(*self.schema.names)
+        return self._live().select(*self.schema.names)
 
     def append(self, rows: DataFrame) -> None:
         """Append ``rows`` as one commit, matching columns by name whatever their order."""
-        self._publish(rows)
+        self._publish(rows, f"commit={uuid.uuid4().hex}")
+
+    def append_once(self, rows: DataFrame, delivery: str) -> bool:
+        """Append ``rows`` unless a delivery of this name was appended before; says whether it did.
+
+        The commit's folder is the record of the delivery, so rows and record
+        appear together, and a repeat reads no rows at all.
+        """
+        name = f"commit=delivery-{quote(delivery, safe='')}"
+        homes = [self.path, *(f"{self.path}/{VERSION}{v}" for v in self._versions())]
+        if any(exists(self.spark, f"{home}/{name}") for home in homes):
+            return False
+        self._publish(rows, name)
+        return True
+
+    def replace_hours(self, rows: DataFrame, hours: DataFrame) -> None:
+        """Replace all rows stamped within some UTC hours by ``rows``, in one step.
+
+        ``hours`` has the hours' starts as ``timestamp``.  Only commits that
+        hold such rows are written anew; readers see either all old or all
+        new rows.  Rows of other hours, or without a time, stay as they are.
+        """
+        hours = hours.select(F.col("timestamp").alias("restated")).distinct()
+        live = self._live().withColumn("restated", hour_start("timestamp"))
+        touched = [r[0] for r in live.join(hours, "restated", "left_semi").select("commit").distinct().collect()]
+        kept = live.where(F.col("commit").isin(touched)).join(hours, "restated", "left_anti")
+        columns = self.schema.names
+        self._publish(kept.select(*columns).union(rows.select(*columns)),
+                      f"{RESTATED}{uuid.uuid4().hex}", touched)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the table's rows; ``rows`` may be derived from the table itself.
@@ -101,7 +132,7 @@ class PathTable:
         token = uuid.uuid4().hex
         staged = f"{self.path}/_staging/{token}"
         self._write(rows, f"{staged}/commit={token}")
-        self._rename(staged, f"{self.path}/{VERSION}{max([0, *self._versions()]) + 1}")
+        publish(self.spark, staged, f"{self.path}/{VERSION}{max([0, *self._versions()]) + 1}")
 
 
 class JdbcTable:
@@ -118,8 +149,8 @@ class JdbcTable:
         self.spark, self.url, self.table, self.schema = spark, url, table, schema
         self.options = dict(options)
 
-    def _reader(self):
-        r = self.spark.read.format("jdbc").option("url", self.url).option("dbtable", self.table)
+    def _reader(self, table: str | None = None):
+        r = self.spark.read.format("jdbc").option("url", self.url).option("dbtable", table or self.table)
         for k, v in self.options.items():
             r = r.option(k, v)
         return r
@@ -144,12 +175,47 @@ class JdbcTable:
         whole batch into the target in a single transaction and drops the
         staging table.  Only the statement crosses the driver, not the rows.
         """
+        self._move(rows, [])
+
+    def append_once(self, rows: DataFrame, delivery: str) -> bool:
+        """Append ``rows`` unless a delivery of this name was appended before; says whether it did.
+
+        Deliveries are listed in ``<table>_deliveries``, in the same
+        transaction as the rows.
+        """
+        ledger = f"{self.table}_deliveries"
+        (self.spark.createDataFrame([], "delivery string").write.format("jdbc").option("url", self.url)
+             .option("dbtable", ledger).options(**self.options).mode("ignore").save())
+        if not self._reader(ledger).load().where(F.col("delivery") == delivery).isEmpty():
+            return False
+        name = delivery.replace("'", "''")
+        self._move(rows, [f"INSERT INTO {ledger} (delivery) VALUES ('{name}')"])
+        return True
+
+    def replace_hours(self, rows: DataFrame, hours: DataFrame) -> None:
+        """Replace all rows stamped within some UTC hours by ``rows``, as one transaction.
+
+        ``hours`` has the hours' starts as ``timestamp``.
+        """
+        spans = hours.select(F.col("timestamp").alias("low"), F.timestamp_micros(
+            F.unix_micros("timestamp") + F.lit(MICROS_PER_HOUR)).alias("high")).distinct()
+        stage = self._stage(spans)
+        self._move(rows, [f"DELETE FROM {self.table} WHERE EXISTS (SELECT 1 FROM {stage} "
+                          f"WHERE {self.table}.timestamp >= low AND {self.table}.timestamp < high)",
+                          f"DROP TABLE {stage}"])
+
+    def _stage(self, rows: DataFrame) -> str:
+        """Load ``rows`` into a new table in parallel; returns its name."""
         stage = f"{self.table}_stage_{uuid.uuid4().hex[:12]}"
-        (rows.select(*self.schema.names).write.format("jdbc")
-             .option("url", self.url).option("dbtable", stage)
+        (rows.write.format("jdbc").option("url", self.url).option("dbtable", stage)
              .options(**self.options).mode("errorifexists").save())
+        return stage
+
+    def _move(self, rows: DataFrame, before: list[str]) -> None:
+        """Stage ``rows``, then run ``before`` and the insert from the stage as one transaction."""
+        stage = self._stage(rows.select(*self.schema.names))
         columns = ", ".join(self.schema.names)
-        self._execute([f"INSERT INTO {self.table} ({columns}) SELECT {columns} FROM {stage}",
+        self._execute([*before, f"INSERT INTO {self.table} ({columns}) SELECT {columns} FROM {stage}",
                        f"DROP TABLE {stage}"])
 
     def _execute(self, statements: list[str]) -> None:

@@ -27,8 +27,9 @@ def _numbered(docs: DataFrame, staging: Staging) -> DataFrame:
         paths = docs.select(F.col("_metadata.file_path").alias(FILE)).distinct()
     except AnalysisException:
         return staging.write(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
-    files = docs.sparkSession.createDataFrame(
-        [(path, i << 40) for i, path in enumerate(sorted(r[0] for r in paths.collect()))], f"{FILE} string, {FIRST} long")
+    # Written, so that its size is known and a short list of files does not shuffle the texts.
+    files = staging.write(docs.sparkSession.createDataFrame(
+        [(path, i << 40) for i, path in enumerate(sorted(r[0] for r in paths.collect()))], f"{FILE} string, {FIRST} long"), "files")
     return (docs.select("*", F.col("_metadata.file_path").alias(FILE), F.col("_metadata.row_index").alias(ROW))
             .join(files, FILE).withColumn(ROW, F.col(ROW) + F.col(FIRST)).drop(FILE, FIRST))
 
@@ -36,7 +37,7 @@ def _numbered(docs: DataFrame, staging: Staging) -> DataFrame:
 def _kept(docs: DataFrame, marks: DataFrame, staging: Staging) -> DataFrame:
     """The documents that ``marks`` keeps; the tables behind the marks are no longer needed then."""
     kept = staging.write(marks.where("kept").select(F.col("row").alias(ROW)), "kept")
-    staging.keep_only("kept", "numbered")
+    staging.keep_only("kept", "numbered", "files")
     return docs.join(kept, ROW, "left_semi").drop(ROW)
 
 
