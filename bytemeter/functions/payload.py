@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from bytemeter.schemas import EVENT_SCHEMA
 
 JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-# The event with its time still as sent: text or number.
-SENT_SCHEMA = ", ".join(f"{f.name} {'variant' if f.name == 'timestamp' else f.dataType.simpleString()}"
+# The event with its time as text, as almost all send it; a number's digits come as text too.
+SENT_SCHEMA = ", ".join(f"{f.name} {'string' if f.name == 'timestamp' else f.dataType.simpleString()}"
                         for f in EVENT_SCHEMA)
 DATE = r"^[+-]?\d{4,6}-\d{1,2}-\d{1,2}"
+NUMBER = r"^-?\d+(\.\d+)?([eE][+-]?\d+)?$"
 
 
 def payload_text(value="value") -> Column:
@@ -26,33 +27,50 @@ def payload_text(value="value") -> Column:
     return (F.col(value) if isinstance(value, str) else value).cast("string")
 
 
-def _event_time(sent: Column) -> Column:
-    """The instant of a JSON value: a number of epoch seconds, or text that holds at least a date."""
+def _number_time(sent: Column) -> Column:
+    """The instant of a JSON number of epoch seconds; null for text, also for digits in quotes."""
     micros = (F.try_variant_get(sent, "$", "decimal(32,6)") * 1_000_000).try_cast("long")
-    text = F.trim(F.try_variant_get(sent, "$", "string"))
+    return F.when(F.schema_of_variant(sent).rlike("^(BIGINT|DECIMAL|DOUBLE)"), F.timestamp_micros(micros))
+
+
+def _text_time(text: Column) -> Column:
+    """The instant of text that holds at least a date."""
+    text = F.trim(text)
     zoned = (F.when(text.rlike(DATE + "$"), F.concat(text, F.lit(" 00:00:00Z")))
               .when(text.rlike(DATE + r"[T ][\d:.]+$"), F.concat(text, F.lit("Z")))
               .when(text.rlike(DATE), text))
-    kind = F.schema_of_variant(sent)
-    return (F.when(kind == "STRING", zoned.try_cast("timestamp"))
-             .when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE)"), F.timestamp_micros(micros)))
+    return zoned.try_cast("timestamp")
 
 
 def event_struct(value="value") -> Column:
     """The payload as one struct column of the event schema; null if it is not one JSON object.
 
     The payload is parsed as the first of two array elements, so text after
-    the object breaks the array or adds an element.
+    the object breaks the array or adds an element.  A payload could close the
+    array itself; one with a closing bracket must also parse as an object's field.
     """
-    wrapped = F.concat(F.lit('{"event": ['), payload_text(value), F.lit(", null]}"))
-    elements = F.from_json(wrapped, f"event array<struct<{SENT_SCHEMA}>>", JSON_OPTIONS)["event"]
+    text = payload_text(value)
+
+    def parsed(schema: str) -> Column:
+        wrapped = F.concat(F.lit('{"event": ['), text, F.lit(", null]}"))
+        return F.from_json(wrapped, f"event array<struct<{schema}>>", JSON_OPTIONS)["event"]
+
+    as_field = F.from_json(F.concat(F.lit('{"event": '), text, F.lit("}")), "event struct<id string>", JSON_OPTIONS)
+    single = ~F.contains(text, F.lit("]")) | as_field["event"].isNotNull()
 
     def typed(found: Column) -> Column:
         sent = found[0]
-        fields = [(_event_time(sent[n]) if n == "timestamp" else sent[n]).alias(n) for n in EVENT_SCHEMA.names]
-        return F.when((F.size(found) == 2) & sent.isNotNull(), F.struct(*fields))
-
-    return F.transform(F.array(elements), typed)[0]
+        time = sent["timestamp"]
+        # The usual form needs no pattern; the exact JSON value is parsed only for what looks like a number.
+        usual = ((F.substring(time, 5, 1) == "-") & (F.substring(time, 8, 1) == "-") & (F.substring(time, 11, 1) == "T")
+                 & time.endswith("Z"))
+        moment = (F.when(usual, time.try_cast("timestamp"))
+                   .when(time.rlike(NUMBER), _number_time(parsed("timestamp variant")[0]["timestamp"]))
+                   .otherwise(_text_time(time)))
+        fields = [(moment if n == "timestamp" else sent[n]).alias(n) for n in EVENT_SCHEMA.names]
+        return F.when((F.size(found) == 2) & sent.isNotNull() & single, F.struct(*fields))
+
+    return F.transform(F.array(parsed(SENT_SCHEMA)), typed)[0]
 
 
 def decode_events(messages: DataFrame, *envelope: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Live metering: 5-minute byte totals and the event archive, from one message stream.
 
-``start_metering`` parses the stream once and starts two queries on it:
+``start_metering`` starts two queries on the stream, each of which reads and decodes it:
 
 * **metrics** - a watermarked tumbling-window aggregate over all three
   dimensions at once, in append mode, so each window is emitted exactly once
@@ -73,6 +73,32 @@ def append_windows_once(table):
     return write
 
 
+def deliver_windows(table, query: str):
+    """A ``foreachBatch`` function appending each batch exactly once, known by its query and number.
+
+    A batch that is delivered again after a crash adds nothing, and no batch
+    is held back for rows that the table already has, whatever their keys.
+    Repeats read no rows of the table.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        table.append_once(batch, f"{query}-{batch_id}")
+    return write
+
+
+def windowed_events(messages: DataFrame, dimensions=WINDOW_DIMENSIONS,
+                    max_event_lead_micros: int | None = None) -> DataFrame:
+    """5-minute totals of a message stream, without events stamped further ahead of their broker time if that is given."""
+    if max_event_lead_micros is None:
+        return windowed_totals(decode_events(messages), dimensions)
+    return windowed_totals(within_clock_lead(decode_events(messages, "timestamp"), max_event_lead_micros), dimensions)
+
+
+def _metrics_writer(windows: DataFrame, metric_table, checkpoint: str, deliver_as: str | None):
+    """A stream writer of 5-minute totals into a serving table."""
+    sink = deliver_windows(metric_table, deliver_as) if deliver_as else append_windows_once(metric_table)
+    return windows.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(sink)
+
+
 @dataclass
 class MeteringJob:
     """Handles of the live job's queries, supervised together."""
@@ -112,7 +138,7 @@ class MeteringJob:
 def start_metering(messages: DataFrame, metric_table, archive_root: str, checkpoint_root: str,
                    trigger: dict | None = None, archive_time: bool = False,
                    backfill: int = 0, quarantine_root: str | None = None,
-                   max_event_lead_micros: int | None = None) -> MeteringJob:
+                   max_event_lead_micros: int | None = None, deliver_as: str | None = None) -> MeteringJob:
     """Start the metrics and archive queries over a message stream.
 
     ``messages`` has the Kafka source's columns; ``metric_table`` is a serving
@@ -126,18 +152,15 @@ def start_metering(messages: DataFrame, metric_table, archive_root: str, checkpo
     ``max_event_lead_micros`` the metrics ignore events stamped more than
     that after their broker time, so one glitching clock cannot close every
     window.  The archive still keeps them, and the quarantine lists them as
-    ``clock_ahead``.  If a query cannot start, those before it are stopped.
+    ``clock_ahead``.  ``deliver_as`` names the metrics query to the serving
+    table, which then takes each of its batches exactly once, instead of
+    skipping rows whose key it already holds; keep the name with the
+    checkpoint.  If a query cannot start, those before it are stopped.
     """
     metric_table.ensure()
     job = MeteringJob(messages.sparkSession)
-    counted = decode_events(messages)
-    if max_event_lead_micros is not None:
-        counted = within_clock_lead(decode_events(messages, "timestamp"), max_event_lead_micros) \
-            .drop("broker_time")
-    metrics = (windowed_totals(counted).writeStream
-               .outputMode("append")
-               .option("checkpointLocation", f"{checkpoint_root}/metrics")
-               .foreachBatch(append_windows_once(metric_table)))
+    windows = windowed_events(messages, max_event_lead_micros=max_event_lead_micros)
+    metrics = _metrics_writer(windows, metric_table, f"{checkpoint_root}/metrics", deliver_as)
     writers = {"metrics": metrics, "archive": archive_stream_writer(
         messages, archive_root, f"{checkpoint_root}/archive", archive_time, backfill)}
     if quarantine_root:
@@ -195,13 +218,11 @@ def start_archiving(messages: DataFrame, archive_root: str, checkpoint: str,
 
 
 def start_window_metrics(messages: DataFrame, metric_table, checkpoint: str,
-                         trigger: dict | None = None, dimensions=WINDOW_DIMENSIONS) -> StreamingQuery:
-    """Start only the 5-minute metrics query over a message stream, for some or all dimensions."""
+                         trigger: dict | None = None, dimensions=WINDOW_DIMENSIONS,
+                         max_event_lead_micros: int | None = None, deliver_as: str | None = None) -> StreamingQuery:
+    """Start only the 5-minute metrics query, for some or all dimensions; options as in ``start_metering``."""
     metric_table.ensure()
-    writer = (windowed_totals(decode_events(messages), dimensions).writeStream
-              .outputMode("append")
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(append_windows_once(metric_table)))
+    writer = _metrics_writer(windowed_events(messages, dimensions, max_event_lead_micros), metric_table, checkpoint, deliver_as)
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()

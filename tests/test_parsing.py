@@ -85,7 +85,7 @@ def test_numeric_and_partial_times(spark):
 
 def test_payloads_that_are_not_one_object_are_broken_for_decoding_and_quarantine_alike(spark):
     payloads = ["{'id': 'a'}", '{"id": "a"} x', '{"id": "a"}{"id": "b"}', '{"id": "a"}, {"id": "b"}', '{"id": "a"}]',
-                '{"id": "a", "bytes": NaN}', '{"id": "a\u0001"}', "5", "null"]
+                '{"id": "a"}, null]}', '{"id": "a"}, null], "x": [null]}', '{"id": "a", "bytes": NaN}', '{"id": "a\u0001"}', "5", "null"]
     assert _decoded(spark, payloads) == [(None,) * 5] * len(payloads)
     classified = classify_messages(_messages(spark, payloads))
     assert {r.reason for r in classified.select("reason").collect()} == {"unparseable"}

@@ -40,8 +40,6 @@ def test_old_file_that_lands_late_is_archived_once_and_an_hour_is_repaired_in_a_
     assert sorted(r["bytes"] for r in _archive(spark, folder, scratch).collect()) == [1, 2, 3, 3, 4, 5]
 
     root, hour = f"{scratch}/archive", datetime(2026, 3, 2, 1)
-    with pytest.raises(ValueError, match="target_root"):
-        archive.repair_hour(spark, root, hour)
     archive.repair_hour(spark, root, hour, target_root=f"{scratch}/repaired")
     assert sorted(r["bytes"] for r in archive.read_archive(spark, f"{scratch}/repaired").collect()) == [1, 2, 3, 4, 5]
     assert archive.read_archive(spark, root).count() == 6

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from bytemeter.plans import catalog, catalog_sql as sql
+from bytemeter.plans import catalog, catalog_sql as sql, usage_sql
 from compare import differences, duck_over
 
 CASES = {
@@ -52,6 +52,12 @@ CASES = {
     "stream_then_hourly_report": (catalog.stream_then_hourly_report, sql.STREAM_THEN_HOURLY_REPORT),
     "archive_compaction": (catalog.archive_compaction, sql.ARCHIVE_COMPACTION),
     "stream_quota_alerts": (catalog.stream_quota_alerts, sql.STREAM_QUOTA_ALERTS),
+    "antenna_load_report": (catalog.antenna_load_report, usage_sql.ANTENNA_LOAD_REPORT),
+    "subscriber_usage_statement": (catalog.subscriber_usage_statement, usage_sql.SUBSCRIBER_USAGE_STATEMENT),
+    "uncovered_usage_report": (catalog.uncovered_usage_report, usage_sql.UNCOVERED_USAGE_REPORT),
+    "quota_crossing_times": (catalog.quota_crossing_times, usage_sql.QUOTA_CROSSING_TIMES),
+    "breach_double_count_audit": (catalog.breach_double_count_audit, usage_sql.BREACH_DOUBLE_COUNT_AUDIT),
+    "metering_accounting_job": (catalog.metering_accounting_job, usage_sql.METERING_ACCOUNTING_JOB),
 }
 
 
