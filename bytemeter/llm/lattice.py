@@ -40,6 +40,16 @@ def normalised(first: dict[str, float], later: dict[str, float], end: float) ->
             {p: math.log(w / all_later) for p, w in later.items()}, math.log(end / all_later))
 
 
+def with_words(pieces: Pieces, words: dict[str, int]) -> Pieces:
+    """The pieces with whole words as first pieces too, which hold half of all first pieces' weight by their counts."""
+    total = sum(words.values())
+    weights = {piece: math.exp(p) for piece, p in pieces[0].items()}
+    for word, count in words.items():
+        weights[word] = weights.get(word, 0.0) + count / total
+    scale = sum(weights.values())
+    return {piece: math.log(w / scale) for piece, w in weights.items()}, *pieces[1:]
+
+
 def _log_sum(values: list[float]) -> float:
     if len(values) == 1:
         return values[0]
@@ -52,14 +62,14 @@ class Lattice:
 
     def __init__(self, pieces: Pieces):
         self.first, self.later, self.end = pieces
-        self.longest = max(map(len, [*self.first, *self.later]), default=1)
+        self.longest_first, self.longest = (max(map(len, pieces), default=1) for pieces in (self.first, self.later))
 
     def _forward(self, word: str) -> tuple[list[float | None], list[tuple]]:
         """Log probability of each beginning of the word, and the arcs (from, to, piece, log probability)."""
         size, longest, later = len(word), self.longest, self.later
         reached: list[list[float]] = [[] for _ in range(size + 1)]
         arcs, sums = [], [None] * (size + 1)
-        for stop in range(min(size, longest) + 1):
+        for stop in range(min(size, self.longest_first) + 1):
             if (p := self.first.get(word[:stop])) is not None:
                 reached[stop].append(p)
                 arcs.append((-1, stop, word[:stop], p))

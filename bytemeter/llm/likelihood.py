@@ -1,4 +1,7 @@
-"""How likely a text is: a unigram language model whose unseen words come from a piece lattice.
+"""How likely a text is: the marginal probability of its words over all their segmentations into pieces.
+
+The pieces are those of a vocabulary file and the most frequent training words,
+with probabilities fitted to the training texts.
 
 Documents are read once into chunks that hold their words as codes.  The
 words of all chunks are counted, each distinct word gets its probability once,
@@ -17,12 +20,12 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bytemeter.llm.lattice import Lattice, Pieces, normalised, vocabulary_pieces
+from bytemeter.llm.lattice import Lattice, Pieces, normalised, vocabulary_pieces, with_words
 from bytemeter.llm.staging import Staging
 from bytemeter.llm.words import split_words, text_slices
 
 END = ""  # the token that ends a document; no word is empty
-PRIORS = (0.003, 0.01, 0.03, 0.1, 0.3, 1.0, 3.0)  # weight of the lattice against all training tokens
+WORD_PIECES = 30_000  # most frequent training words that are pieces of their own
 
 
 def read_chunks(docs: DataFrame) -> DataFrame:
@@ -72,40 +75,25 @@ def refine_pieces(words: DataFrame, pieces: Pieces) -> Pieces:
 
     counted = (words.mapInArrow(expect, "is_first boolean, piece string, n double")
                .groupBy("is_first", "piece").agg(F.sum("n").alias("n")))
-    first, later = dict.fromkeys(pieces[0], 0.1), dict.fromkeys(pieces[1], 0.1)
+    trained = words.agg(F.sum("count")).first()[0] or 0
+    before = 10 + trained / 1000  # how many words the probabilities so far count as
+    first, later = ({piece: before * math.exp(p) for piece, p in part.items()} for part in pieces[:2])
     known = counted.join(F.broadcast(counted.sparkSession.createDataFrame(
         [(True, p) for p in first] + [(False, p) for p in later], "is_first boolean, piece string")), ["is_first", "piece"])
     for is_first, piece, n in known.collect():
         (first if is_first else later)[piece] += n
-    return normalised(first, later, (words.agg(F.sum("count")).first()[0] or 0) + 1)
+    return normalised(first, later, trained + before * math.exp(pieces[2]))
 
 
 def _with_lattice(words: DataFrame, pieces: Pieces) -> DataFrame:
-    """Rows (word, count) with ``lattice``: the natural log of the word's probability in pieces."""
+    """Rows (word, count) with ``log10``: that of the word's marginal probability."""
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = Lattice(pieces)
         for batch in batches:
-            values = [lattice.log_probability(word) for word in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(values, pa.float64())], ["word", "count", "lattice"])
-
-    return words.mapInArrow(add, "word string, count long, lattice double")
-
-
-def _smoothed(count: Column, lattice: Column, prior: float, tokens: float) -> Column:
-    """Natural log of a word's probability: its count, and ``prior`` tokens drawn from the lattice."""
-    # Apart for unseen words: exp() of a long word's lattice value would be 0.
-    unseen = math.log(prior) + lattice
-    return F.when(count > 0, F.log(count + prior * F.exp(lattice))).otherwise(unseen) - math.log(tokens + prior)
-
+            values = [lattice.log_probability(word) / math.log(10) for word in batch.column(0).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(values, pa.float64())], ["word", "count", "log10"])
 
-def _best_prior(words: DataFrame, tokens: int) -> float:
-    """The prior under which each training token is likeliest given all others."""
-    if not tokens:
-        return 1.0
-    sums = words.where("count > 0").agg(*[
-        F.sum(F.col("count") * _smoothed(F.col("count") - 1, F.col("lattice"), prior * tokens, tokens - 1))
-        for prior in PRIORS]).first()
-    return PRIORS[max(range(len(PRIORS)), key=lambda i: sums[i] if sums[i] is not None else -math.inf)] * tokens
+    return words.mapInArrow(add, "word string, count long, log10 double")
 
 
 def score_texts(docs: DataFrame, training: Column, staging: Staging, doc_id: str = "doc_id", text: str = "text",
@@ -113,12 +101,12 @@ def score_texts(docs: DataFrame, training: Column, staging: Staging, doc_id: str
     """Log10 probability of every text under a model of the texts for which ``training`` holds.
 
     One row per input row: ``doc_id, training, n_tokens, n_known,
-    train_tokens, base_score, score, lattice_score``.  Tokens are the words, A to Z
-    lower-cased, and one end.  ``base_score`` adds one to every count;
-    ``score`` backs counts with the word's marginal probability over all its
-    segmentations into the pieces of ``vocabulary``; ``lattice_score`` is that
-    marginal probability of all the text's words, without counts or the end.
-    A null or blank text is its end alone.  Repeated rows count, and are
+    train_tokens, base_score, score``.  Tokens are the words, A to Z
+    lower-cased, and one end.  ``base_score`` adds one to every count.  In
+    ``score`` a token is the end or a word, which has its marginal probability
+    over all its segmentations into the pieces of ``vocabulary`` and frequent
+    training words; the probabilities of all possible tokens add up to at most
+    one.  A null or blank text is its end alone.  Repeated rows count, and are
     scored, each.
     """
     chunks = staging.write(read_chunks(docs.select(
@@ -130,25 +118,27 @@ def score_texts(docs: DataFrame, training: Column, staging: Staging, doc_id: str
     seen, kinds = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)).first()
     tokens, kinds = seen + ends, kinds + (ends > 0)
 
+    trained = counts.where("count > 0")
+    frequent = dict(trained.orderBy(F.desc("count"), "word").limit(WORD_PIECES).collect())
     pieces = vocabulary_pieces(vocabulary)
+    if frequent:
+        pieces = with_words(pieces, frequent)
     for _ in range(steps):
-        pieces = refine_pieces(counts.where("count > 0"), pieces)
+        pieces = refine_pieces(trained, pieces)
     words = staging.write(_with_lattice(counts, pieces), "words")
-    prior = _best_prior(words, tokens)
-    known = words.select("word", "count", (_smoothed(F.col("count"), F.col("lattice"), prior, tokens) / math.log(10)).alias("log10"),
-                         (F.col("lattice") / math.log(10)).alias("lattice"))
-    looked_up = (entries.drop("count").join(known, "word")
-                 .select(F.col("chunk").alias("of"), "code", "count", "log10", "lattice"))
+    staging.drop("counts")
+    looked_up = (entries.drop("count").join(words, "word")
+                 .select(F.col("chunk").alias("of"), F.col("code").cast("int").alias("code"), "count", "log10"))
     rest = tokens + kinds + 1
-    end_score = math.log10((ends + 1) / (tokens + 1))
+    end_score, word_score = math.log10((ends + 1) / (tokens + 2)), math.log10((tokens - ends + 1) / (tokens + 2))
 
     def score(chunk: pa.Table, found: pa.Table) -> pa.Table:
         row = {name: chunk.column(name)[0] for name in ("ids", "training", "starts", "codes")}
         starts = np.frombuffer(row["starts"].as_buffer(), np.int64)
         codes = np.frombuffer(row["codes"].as_buffer(), np.int32)
         place = found.column("code").to_numpy()
-        count, log10, lattice = np.zeros((3, len(place)))
-        for values, name in ((count, "count"), (log10, "log10"), (lattice, "lattice")):
+        count, log10 = np.zeros((2, len(place)))
+        for values, name in ((count, "count"), (log10, "log10")):
             values[place] = found.column(name).to_numpy()
 
         def total(of_words: np.ndarray) -> np.ndarray:
@@ -162,10 +152,10 @@ def score_texts(docs: DataFrame, training: Column, staging: Staging, doc_id: str
         return pa.table({
             "doc_id": row["ids"].values, "training": row["training"].values, "n_tokens": size + 1,
             "n_known": total(count > 0).astype(np.int64) + int(ends > 0),
-            "train_tokens": np.full(len(size), tokens, np.int64), "base_score": base, "score": total(log10) + end_score,
-            "lattice_score": total(lattice)})
+            "train_tokens": np.full(len(size), tokens, np.int64), "base_score": base,
+            "score": total(log10) + size * word_score + end_score})
 
     return (chunks.groupBy("chunk")
             .cogroup(looked_up.groupBy("of"))
             .applyInArrow(score, "doc_id long, training boolean, n_tokens long, n_known long, train_tokens long, "
-                                 "base_score double, score double, lattice_score double"))
+                                 "base_score double, score double"))

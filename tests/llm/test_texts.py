@@ -108,8 +108,15 @@ def test_longer_unseen_words_are_less_likely(spark):
     rows = score_texts(docs, F.col("doc_id") < 1, Staging(spark, "test")).collect()
     score = {r.doc_id: r.score for r in rows}
     assert 1.9 < score[2] / score[1] < 2.1
-    lattice_score = {r.doc_id: r.lattice_score for r in rows}
-    assert 1.9 < lattice_score[2] / lattice_score[1] < 2.1 and lattice_score[0] < score[0]
+
+
+def test_next_token_probabilities_add_up_to_at_most_one(spark):
+    words = ["hello", *"abcdefghijklmnopqrstuvwxyz", "the", "hell", "hello!", "o"]
+    docs = spark.createDataFrame([(-1 - i, "hello", "s") for i in range(50)] + [(0, None, "s")] + [
+        (i, word, "s") for i, word in enumerate(words, 1)], SCHEMA)
+    score = {r.doc_id: 10 ** r.score for r in score_texts(docs, F.col("doc_id") < 0, Staging(spark, "test")).collect()}
+    end = score[0]
+    assert 0.4 < end < 0.6 and 0.9 < end + sum(score[i] / end for i in range(1, len(words) + 1)) <= 1
 
 
 def test_random_strings_are_found_beside_known_forms(spark):
