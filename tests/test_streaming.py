@@ -200,15 +200,16 @@ def test_metrics_stopped_at_any_moment_equal_one_run(spark, scratch, stop_after)
     import time
     events = [(T0 + timedelta(minutes=m), f"u{m % 5}", m) for m in range(0, 240, 2)]
     _land(spark, f"{scratch}/landing", events)
-    once = PathTable(spark, f"{scratch}/once", METRIC_SCHEMA)
-    start_window_metrics(landed_messages(spark, f"{scratch}/landing"), once, f"{scratch}/ck-once",
-                         ONE_BATCH).awaitTermination()
     table = PathTable(spark, f"{scratch}/windows", METRIC_SCHEMA)
     query = start_window_metrics(landed_messages(spark, f"{scratch}/landing"), table, f"{scratch}/ck")
     time.sleep(stop_after)
     query.stop()
-    start_window_metrics(landed_messages(spark, f"{scratch}/landing"), table, f"{scratch}/ck",
-                         ONE_BATCH).awaitTermination()
+    # A query stopped between reading a batch and emitting its windows emits them with the next data.
+    _land(spark, f"{scratch}/landing", [(T0 + timedelta(minutes=250), "u0", 1)], start_offset=1000)
+    once = PathTable(spark, f"{scratch}/once", METRIC_SCHEMA)
+    for target, checkpoint in ((once, "ck-once"), (table, "ck")):
+        start_window_metrics(landed_messages(spark, f"{scratch}/landing"), target, f"{scratch}/{checkpoint}",
+                             ONE_BATCH).awaitTermination()
     assert sorted(map(tuple, table.read().collect())) == sorted(map(tuple, once.read().collect()))
     assert table.read().count() > 0
 
