@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def null_safe_match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
@@ -18,3 +19,8 @@ def null_safe_match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> C
         c = left[k].eqNullSafe(right[k])
         cond = c if cond is None else cond & c
     return cond
+
+
+def folded(name: str) -> Column:
+    """A text column in lower case without outer spaces, for ids and addresses that people typed."""
+    return F.lower(F.trim(name))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bytemeter.functions.calendar import hour_start, hour_start_of_calendar, window_start
+from bytemeter.operators.keys import folded
 from bytemeter.operators.metrics import dated_rows, event_hour_totals
 from bytemeter.operators.quota import usage_over_quota
 from bytemeter.schemas import HOURLY_DIMENSIONS
@@ -73,7 +74,6 @@ def uncovered_usage(archive: DataFrame, users: DataFrame) -> DataFrame:
     A misspelt id equals a stored one once both are in lower case without
     outer spaces; the first such stored id is named.
     """
-    folded = lambda name: F.lower(F.trim(name))
     usage = archive.groupBy("id").agg(F.count(F.lit(1)).alias("events"), F.sum("bytes").alias("bytes"))
     known = users.where(F.col("id").isNotNull()).groupBy("id").agg(F.max("quota").alias("quota")).withColumn("known", F.lit(True))
     stored = known.groupBy(folded("id").alias("folded")).agg(F.min("id").alias("stored"))
@@ -128,3 +128,28 @@ def breaches_counted_once(events: DataFrame, users: DataFrame) -> DataFrame:
     return (breaches.join(single, ["timestamp", "id"])
             .select("timestamp", "id", "email", "quota", "usage", "single_usage",
                     (F.col("single_usage") > F.col("quota")).alias("stands")))
+
+
+def antenna_movements(events: DataFrame) -> DataFrame:
+    """How subscribers move between antennas: ``from_antenna, to_antenna, moves, subscribers``.
+
+    A move is two neighbouring events of one subscriber at different antennas,
+    however far apart in time; events of one time are ordered by antenna.
+    Letter case and outer spaces of ids and antennas don't matter, nor do
+    repeated events.  Moves are found within each minute, and between the last
+    and the first event of neighbouring minutes, so that a busy subscriber is
+    spread over tasks.
+    """
+    place = F.struct("at", "antenna")
+    seen = materialize(
+        events.where(F.col("timestamp").isNotNull() & F.col("id").isNotNull() & F.col("antenna_id").isNotNull())
+        .select(folded("id").alias("id"), window_start("timestamp", SLICE_MICROS).alias("minute"),
+                F.col("timestamp").alias("at"), folded("antenna_id").alias("antenna")).distinct())
+    within = Window.partitionBy("id", "minute").orderBy("at", "antenna")
+    between = Window.partitionBy("id").orderBy("minute")
+    inner = seen.select("id", F.lag("antenna").over(within).alias("from_antenna"), F.col("antenna").alias("to_antenna"))
+    outer = (seen.groupBy("id", "minute").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+             .select("id", F.lag("last.antenna").over(between).alias("from_antenna"), F.col("first.antenna").alias("to_antenna")))
+    return (inner.union(outer).where("from_antenna != to_antenna")
+            .groupBy("from_antenna", "to_antenna", "id").agg(F.count(F.lit(1)).alias("moves"))
+            .groupBy("from_antenna", "to_antenna").agg(F.sum("moves").alias("moves"), F.count(F.lit(1)).alias("subscribers")))

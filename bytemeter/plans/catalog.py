@@ -196,6 +196,11 @@ def breach_double_count_audit(spark: SparkSession, root: str) -> DataFrame:
     return usage.breaches_counted_once(_events(spark, root, "value"), _users(spark, root))
 
 
+def antenna_movement_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """How many subscribers moved from one antenna to another, and how often, over the message stream."""
+    return usage.antenna_movements(_events(spark, root))
+
+
 # ---------------------------------------------------------------- served tables
 
 def subscriber_key_conflicts(spark: SparkSession, root: str) -> DataFrame:

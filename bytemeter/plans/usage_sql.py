@@ -70,3 +70,10 @@ METERING_ACCOUNTING_JOB = (
 
 # The windows that the accounted records emit.
 ACCOUNTED_WINDOWS = incremental_windows().replace(PARSED_EVENTS, _JUDGED_EVENTS)
+
+ANTENNA_MOVEMENT_MATRIX = (
+    "WITH " + PARSED_EVENTS + ", seen AS (SELECT lower(trim(id, ' ')) AS id, lower(trim(antenna_id, ' ')) AS antenna, ts_us FROM parsed "
+    "WHERE ts_us IS NOT NULL AND id IS NOT NULL AND antenna_id IS NOT NULL), steps AS (SELECT id, antenna AS to_antenna, "
+    "lag(antenna) OVER (PARTITION BY id ORDER BY ts_us, encode(antenna)) AS from_antenna FROM seen) "
+    "SELECT from_antenna, to_antenna, count(*) AS moves, count(DISTINCT id) AS subscribers FROM steps "
+    "WHERE from_antenna <> to_antenna GROUP BY from_antenna, to_antenna")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from bytemeter.functions.calendar import hour_of
 from bytemeter.operators.archive import hour_slice, in_hour
@@ -103,9 +103,17 @@ def repair_hour(spark: SparkSession, root: str, moment: datetime, schema=ARCHIVE
     if target_root:
         compact_archive(spark, root, target_root, schema=schema)
         root = target_root
-    hour = read_archive_hour(spark, root, moment, schema).distinct()
+    replace_in_archive(spark, root, in_hour(moment), read_archive_hour(spark, root, moment, schema).distinct(), schema)
+
+
+def replace_in_archive(spark: SparkSession, root: str, within: Column, rows: DataFrame, schema=ARCHIVE_SCHEMA) -> None:
+    """Replace the archive's hours that ``within`` picks by ``rows``, which may be read from the archive itself.
+
+    ``within`` is a condition on the calendar columns; ``rows`` must hold rows
+    of all those hours and of no other.
+    """
     if _is_streamed(spark, root):
-        return replace_hours(spark, root, in_hour(moment), hour, schema)
-    staged = run_folder(spark, "repair-hour")
-    hour.write.parquet(staged)
+        return replace_hours(spark, root, within, rows, schema)
+    staged = run_folder(spark, "replace-hours")
+    rows.write.parquet(staged)
     write_archive(spark.read.schema(schema).parquet(staged), root, mode="overwrite")

@@ -15,14 +15,14 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from bytemeter.functions.calendar import MICROS_PER_HOUR, hour_start
-from bytemeter.operators.keys import null_safe_match
+from bytemeter.operators.keys import folded, null_safe_match
 from bytemeter.session import materialize
 from bytemeter.sources.files import exists, names_in, publish
 
@@ -72,11 +72,13 @@ class PathTable:
         """The table's rows with their ``commit``, without the commits that a restated one retired."""
         home = self._home()
         rows = self.spark.read.schema(StructType([*self.schema.fields, StructField("commit", StringType())])).parquet(home)
+        retired = self._retired(home)
+        return rows.where(~F.col("commit").isin(retired)) if retired else rows
+
+    def _retired(self, home: str) -> list[str]:
+        """Names of the commits in ``home`` that a later one took the place of."""
         restated = [f"{home}/{name}/_retires" for name in names_in(self.spark, home) if name.startswith(RESTATED)]
-        if restated:
-            retired = self.spark.read.schema("commit string").parquet(*restated).collect()
-            rows = rows.where(~F.col("commit").isin([r[0] for r in retired]))
-        return rows
+        return [r[0] for r in self.spark.read.schema("commit string").parquet(*restated).collect()] if restated else []
 
     def ensure(self) -> PathTable:
         """Create the table, empty, if it does not exist yet."""
@@ -120,6 +122,30 @@ class PathTable:
         self._publish(kept.select(*columns).union(rows.select(*columns)),
                       f"{RESTATED}{uuid.uuid4().hex}", touched)
 
+    def delete(self, keys: DataFrame, column: str, where: str = "true") -> None:
+        """Delete the rows for which ``where`` holds and whose ``column`` is one of ``keys``, in one step.
+
+        ``keys`` has one column of distinct texts in lower case without outer
+        spaces, and ``column`` is compared in that form; null matches nothing.
+        Only commits that hold such rows are written anew.  Their old files
+        stay on disk until someone removes ``superseded_files``.
+        """
+        keys = keys.toDF("key")
+        live = self._live().withColumn("key", F.when(F.expr(where), folded(column)))
+        touched = [r[0] for r in live.join(keys, "key", "left_semi").select("commit").distinct().collect()]
+        if touched:
+            kept = live.where(F.col("commit").isin(touched)).join(keys, "key", "left_anti")
+            self._publish(kept.select(*self.schema.names), f"{RESTATED}{uuid.uuid4().hex}", touched)
+
+    def superseded_files(self) -> list[str]:
+        """Data files whose rows were replaced or deleted.  Remove only the files: their folders record deliveries."""
+        home = self._home()
+        old = [f"{h}/{name}" for h in [self.path, *(f"{self.path}/{VERSION}{v}" for v in self._versions())] if h != home
+               for name in names_in(self.spark, h) if name.startswith("commit=")]
+        retired = self._retired(home)
+        old += [f"{home}/{name}" for name in names_in(self.spark, home) if unquote(name.removeprefix("commit=")) in retired]
+        return sorted(self.spark.read.schema(self.schema).parquet(*old).inputFiles()) if old else []
+
     def replace(self, rows: DataFrame) -> None:
         """Replace the table's rows; ``rows`` may be derived from the table itself.
 
@@ -204,6 +230,16 @@ class JdbcTable:
                           f"WHERE {self.table}.timestamp >= low AND {self.table}.timestamp < high)",
                           f"DROP TABLE {stage}"])
 
+    def delete(self, keys: DataFrame, column: str, where: str = "1 = 1") -> None:
+        """Delete the rows for which ``where`` holds and whose ``column`` is one of ``keys``, as one transaction.
+
+        ``keys`` has one column of distinct texts in lower case without outer
+        spaces, and ``column`` is compared in that form; null matches nothing.
+        """
+        stage = self._stage(keys.toDF("folded"))
+        self._execute([f"DELETE FROM {self.table} WHERE ({where}) AND LOWER(TRIM({column})) IN (SELECT folded FROM {stage})",
+                       f"DROP TABLE {stage}"])
+
     def _stage(self, rows: DataFrame) -> str:
         """Load ``rows`` into a new table in parallel; returns its name."""
         stage = f"{self.table}_stage_{uuid.uuid4().hex[:12]}"

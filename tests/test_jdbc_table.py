@@ -48,3 +48,12 @@ def test_append_loads_a_staging_table_then_moves_it_in_one_transaction(spark, mo
 
     table.ensure()
     assert writes[-1]["dbtable"] == "py_bytes" and writes[-1]["mode"] == "ignore"
+
+
+def test_delete_matches_staged_keys_in_one_transaction(spark, monkeypatch):
+    monkeypatch.setattr(Captured, "_stage", lambda table, keys: f"staged_{keys.columns[0]}")
+    table = Captured(spark, "jdbc:postgresql://db.invalid/metering", "py_bytes", METRIC_SCHEMA)
+    table.delete(spark.createDataFrame([("u",)], "id string"), "id", "type = 'user_total_bytes'")
+    assert table.statements == [
+        "DELETE FROM py_bytes WHERE (type = 'user_total_bytes') AND LOWER(TRIM(id)) IN (SELECT folded FROM staged_folded)",
+        "DROP TABLE staged_folded"]

@@ -57,6 +57,7 @@ CASES = {
     "uncovered_usage_report": (catalog.uncovered_usage_report, usage_sql.UNCOVERED_USAGE_REPORT),
     "quota_crossing_times": (catalog.quota_crossing_times, usage_sql.QUOTA_CROSSING_TIMES),
     "breach_double_count_audit": (catalog.breach_double_count_audit, usage_sql.BREACH_DOUBLE_COUNT_AUDIT),
+    "antenna_movement_matrix": (catalog.antenna_movement_matrix, usage_sql.ANTENNA_MOVEMENT_MATRIX),
     "metering_accounting_job": (catalog.metering_accounting_job, usage_sql.METERING_ACCOUNTING_JOB),
 }
 

@@ -95,3 +95,20 @@ def test_breaches_stand_if_single_payloads_exceed_the_quota(spark):
     assert {k: tuple(r[4:]) for k, r in found.items()} == {
         (_at(0), "a", 7): (13, 7, False), (_at(0), "a", 6): (13, 7, True), (_at(0), "b", 8): (9, 9, True),
         (_at(1), "a", 7): (99, 99, True), (_at(1), "a", 6): (99, 99, True)}
+
+
+def test_movements_match_a_plain_walk_through_each_subscribers_events(spark):
+    events = [(START + timedelta(seconds=i * 7919 % 5000), "busy" if i % 3 else f" U{i % 7}", f"t{i * 31 % 5}") for i in range(2000)]
+    events += [(START, "tie", "b"), (START, "TIE ", "a"), (START, "tie", "B "), (START + timedelta(days=9), "tie", "a"), (None, "tie", "z"),
+               (START, None, "z"), (START, "tie", None)]
+    steps, seen = {}, {}
+    for at, user, antenna in events:
+        if at and user and antenna:
+            seen.setdefault(user.strip().lower(), set()).add((at, antenna.strip().lower()))
+    for user, places in seen.items():
+        path = [antenna for _, antenna in sorted(places)]
+        for a, b in zip(path, path[1:]):
+            if a != b:
+                steps.setdefault((a, b), []).append(user)
+    found = usage.antenna_movements(spark.createDataFrame(events + events[:500], "timestamp timestamp, id string, antenna_id string"))
+    assert {(a, b): (n, people) for a, b, n, people in found.collect()} == {k: (len(v), len(set(v))) for k, v in steps.items()}
