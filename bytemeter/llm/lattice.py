@@ -8,6 +8,7 @@ from collections import defaultdict
 
 WORD_START = "▁"
 UNKNOWN = math.log(1e-6 / 0x110000)  # any one character that is no piece
+SHORT = 20  # characters of a word whose every probability fits a float without logarithms
 
 Pieces = tuple[dict[str, float], dict[str, float], float]
 
@@ -54,6 +55,8 @@ def _log_sum(values: list[float]) -> float:
     if len(values) == 1:
         return values[0]
     top = max(values)
+    if len(values) == 2:
+        return top + math.log1p(math.exp(min(values) - top))
     return top + math.log(sum([math.exp(v - top) for v in values]))
 
 
@@ -63,6 +66,7 @@ class Lattice:
     def __init__(self, pieces: Pieces):
         self.first, self.later, self.end = pieces
         self.longest_first, self.longest = (max(map(len, pieces), default=1) for pieces in (self.first, self.later))
+        self.plain = [{piece: math.exp(p) for piece, p in part.items()} for part in (self.first, self.later)]
 
     def _forward(self, word: str) -> tuple[list[float | None], list[tuple]]:
         """Log probability of each beginning of the word, and the arcs (from, to, piece, log probability)."""
@@ -93,6 +97,34 @@ class Lattice:
 
     def expected_pieces(self, word: str) -> list[tuple[bool, str, float]]:
         """(is first, piece, expected count) over all segmentations."""
+        return self._expected_short(word) if len(word) <= SHORT else self._expected_long(word)
+
+    def _expected_short(self, word: str) -> list[tuple[bool, str, float]]:
+        """The same without logarithms, several times as fast."""
+        (first, later), size, unknown = self.plain, len(word), math.exp(UNKNOWN)
+        before, begins, arcs = [0.0] * (size + 1), [], []
+        for stop in range(min(size, self.longest_first) + 1):
+            if p := first.get(word[:stop]):
+                before[stop] = p
+                begins.append((stop, p))
+        for start in range(size):
+            if not (reached := before[start]):
+                continue
+            for stop in range(start + 1, min(size, start + self.longest) + 1):
+                piece = word[start:stop]
+                p = later.get(piece) or (unknown if stop == start + 1 else 0.0)
+                if p:
+                    before[stop] += reached * p
+                    arcs.append((start, stop, piece, p))
+        after = [0.0] * size + [1 / before[size]]
+        expected = []
+        for start, stop, piece, p in reversed(arcs):
+            if rest := p * after[stop]:
+                after[start] += rest
+                expected.append((False, piece, before[start] * rest))
+        return expected + [(True, word[:stop], p * after[stop]) for stop, p in begins if after[stop]]
+
+    def _expected_long(self, word: str) -> list[tuple[bool, str, float]]:
         sums, arcs = self._forward(word)
         after: dict[int, list[float]] = defaultdict(list)
         after[len(word)] = [0.0]

@@ -119,7 +119,9 @@ def score_texts(docs: DataFrame, training: Column, staging: Staging, doc_id: str
     tokens, kinds = seen + ends, kinds + (ends > 0)
 
     trained = counts.where("count > 0")
-    frequent = dict(trained.orderBy(F.desc("count"), "word").limit(WORD_PIECES).collect())
+    # Gathered in a task: collecting the limit itself would send so many words of every partition to the driver.
+    frequent = dict(trained.orderBy(F.desc("count"), "word").limit(WORD_PIECES)
+                    .agg(F.collect_list(F.struct("word", "count"))).first()[0])
     pieces = vocabulary_pieces(vocabulary)
     if frequent:
         pieces = with_words(pieces, frequent)

@@ -5,6 +5,7 @@ import os
 import zlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -187,3 +188,13 @@ def test_mixing_joins_slots_by_a_shuffle_and_keeps_columns_of_any_name(spark):
     assert sorted(mixed.columns) == sorted(docs.columns)
     texts = {r.doc_id: r.text for r in docs.collect()}
     assert all(r.text in texts[r.doc_id] and (r.taken, r.words, r["pass"]) == (r.doc_id, "x", "y") for r in mixed.collect())
+
+
+def test_expected_pieces_of_short_and_long_words_follow_one_rule():
+    pieces = lattice.normalised({"": 1.0, "a": 2.0, "ab": 1.0}, {"a": 1.0, "b": 3.0, "ab": 2.0, "bab": 1.0}, 2.0)
+    model = lattice.Lattice(pieces)
+    for word in ("ab", "xab", "é", "ababab?bab", "ab" * lattice.SHORT):
+        short, long = (sorted(found) for found in (model._expected_short(word), model._expected_long(word)))
+        assert [p[:2] for p in short] == [p[:2] for p in long]
+        assert [p[2] for p in short] == pytest.approx([p[2] for p in long])
+        assert sum(len(piece) * share for _, piece, share in short) == pytest.approx(len(word))
