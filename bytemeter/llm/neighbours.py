@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from bytemeter.llm.staging import Staging
 
-DEGREE = 20  # neighbours that a node keeps
+DEGREE = 30  # neighbours that a node keeps; with 20, graphs of 50,000 random directions lost one neighbour in eight
 BLOCK = 256  # nodes that meet at the start
 EDGE = "node long, other long, near float"
 
