@@ -50,8 +50,8 @@ def measure(texts: pa.Array) -> np.ndarray:
 
 
 def with_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with the statistics in place of the text; clashing names are not allowed."""
-    others = [name for name in docs.columns if name != text]
+    """``docs`` with the statistics in place of the text and of columns that have their names."""
+    others = [name for name in docs.columns if name != text and name.lower() not in STATISTICS]
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -33,7 +33,7 @@ def length_histogram(docs: DataFrame, text: str = "text", vocabulary: str | None
 
 
 def context_limit_totals(histogram: DataFrame) -> DataFrame:
-    """What a context limit of each occurring length keeps; one row per length.
+    """What a context limit of 0 and of each occurring length keeps; one row per limit.
 
     ``documents_over`` and ``tokens_over`` are the suffix sums: documents
     longer than the limit and all their tokens.  ``kept_tokens`` is the total
@@ -44,7 +44,10 @@ def context_limit_totals(histogram: DataFrame) -> DataFrame:
     ``documents_over`` for each further token.
 
     The window runs over one row per distinct length, not over documents.
+    Without documents there is the row of limit 0 alone, and its share is 1.
     """
+    nothing = histogram.sparkSession.range(1).select(F.lit(0).cast("long").alias("tokens"), F.lit(0).cast("long").alias("documents"))
+    histogram = histogram.union(nothing).groupBy("tokens").agg(F.sum("documents").alias("documents"))
     down = Window.orderBy(F.desc("tokens")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sums = histogram.select(
         "tokens", "documents", (F.sum("documents").over(down) - F.col("documents")).alias("documents_over"),
@@ -55,4 +58,4 @@ def context_limit_totals(histogram: DataFrame) -> DataFrame:
     return sums.join(F.broadcast(every)).select(
         F.col("tokens").alias("context_limit"), "documents", "documents_over", "tokens_over",
         (F.col("all_tokens") - F.col("tokens_over") + F.col("tokens") * F.col("documents_over")).alias("kept_tokens"),
-        (1 - F.col("documents_over") / F.col("all_documents")).alias("share_within"))
+        (1 - F.coalesce(F.try_divide("documents_over", "all_documents"), F.lit(0.0))).alias("share_within"))

@@ -8,6 +8,7 @@ of a word.  Terms inside an exception phrase do not count.
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
@@ -29,6 +30,7 @@ LOOKALIKES = str.maketrans({
     **{chr(0xFF41 + i): chr(97 + i) for i in range(26)},  # full width
     **dict(zip("013457@$", "oieastas")),
 })
+WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SHORTEST, LONGEST = 4, 10  # letters of a term
 EVIDENCE = 20.0  # least likelihood ratio statistic of a term or phrase
 
@@ -72,7 +74,7 @@ def measures(automaton: ahocorasick.Automaton, text: str) -> tuple[float, float]
     """Weight of all hits on a log scale: in all, and per hundred words."""
     folded = fold(text)
     total = sum(weight for _, _, weight in hits(automaton, folded))
-    return math.log1p(total), math.log1p(100 * total / (folded.count(" ") + 1)) if total else 0.0
+    return math.log1p(total), math.log1p(100 * total / len(WORD.findall(folded))) if total else 0.0
 
 
 def _statistic(a: float, b: float, all_a: int, all_b: int) -> float:
