@@ -73,7 +73,7 @@ def first_meetings(nodes: DataFrame, size: int, seed: int) -> DataFrame:
 
 
 def introduce(graph: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
-    """New edges between the neighbours of each node, in either direction."""
+    """New edges from each neighbour of a node, in either direction, to the 3 nearest others of them."""
     back = _keep_nearest(graph.select(F.col("other").alias("node"), F.col("node").alias("other"), "near"), DEGREE)
     around = graph.select("node", "other").union(back.select("node", "other")).distinct()
     groups = (around.join(nodes.withColumnRenamed("node", "other"), "other")
@@ -84,7 +84,7 @@ def introduce(graph: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
             members = batch.column(0).flatten()
             ids, vectors = np.asarray(members.field(0)), _matrix(members.field(1)).reshape(-1, size)
             ends = np.cumsum(np.asarray(batch.column(0).value_lengths()))
-            found = [_nearest_of(ids[a:b], vectors[a:b], 5) for a, b in zip([0, *ends[:-1]], ends)]
+            found = [_nearest_of(ids[a:b], vectors[a:b], 3) for a, b in zip([0, *ends[:-1]], ends)]
             yield _edges(*map(np.concatenate, zip(*found)))
 
     return groups.mapInArrow(meet, EDGE)
