@@ -19,7 +19,7 @@ from bytemeter.operators.archive import hour_slice
 from bytemeter.operators.metrics import archive_hour_totals, byte_totals, dated_rows
 from bytemeter.operators.quota import quota_breaches
 from bytemeter.schemas import BREACH_KEY, CALENDAR_COLUMNS, HOURLY_DIMENSIONS, HOURLY_USER, METRIC_KEY
-from bytemeter.session import materialize
+from bytemeter.session import materialize, run_folder
 from bytemeter.sources.serving import append_absent
 
 
@@ -87,9 +87,11 @@ def restate_hours(archive: DataFrame, added: DataFrame, users: DataFrame, metric
     the metrics first, so after a failure the same call completes the job, and
     a repeated one changes nothing.  Returns the restated hours.
     """
-    calendar = materialize(dated_rows(added).select(*CALENDAR_COLUMNS).distinct())
+    # Files have a known size, unlike a checkpoint, so Spark broadcasts these few rows instead of shuffling the archive by hour.
+    touched = run_folder(added.sparkSession, "touched-hours")
+    dated_rows(added).select(*CALENDAR_COLUMNS).distinct().write.parquet(touched)
+    calendar = added.sparkSession.read.schema(added.select(*CALENDAR_COLUMNS).schema).parquet(touched)
     hours = calendar.select(hour_start_of_calendar().alias("timestamp"))
-    # A join on the partition columns, so a partitioned archive is pruned to the touched hours.
     metrics = materialize(archive_hour_totals(archive.join(calendar, list(CALENDAR_COLUMNS), "left_semi")))
     metric_table.replace_hours(metrics, hours)
     breach_table.replace_hours(hour_breaches(metrics, users), hours)

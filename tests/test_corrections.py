@@ -97,6 +97,14 @@ def test_restating_hours_replaces_them_in_both_tables_and_nothing_else(spark, sc
     assert plain(metrics) == before
 
 
+def test_restated_hours_have_a_known_size_so_the_archive_is_not_shuffled_by_hour(spark, scratch):
+    archive = to_archive_rows(decode_events(_messages(spark, [(1, 1, 5), (2, 1, 6), (3, 2, 50)])))
+    hours = restate_hours(archive, archive, spark.createDataFrame([("u", "n", "e", 10)], USER_SCHEMA),
+                          _table(spark, f"{scratch}/metrics", METRIC_SCHEMA), _table(spark, f"{scratch}/breaches", BREACH_SCHEMA))
+    assert hours.count() == 2 and "BroadcastHashJoin" in hours.join(hours.toDF("timestamp"), "timestamp", "left_semi")._jdf.queryExecution(
+        ).sparkPlan().toString()
+
+
 def test_a_delivery_counts_once_whatever_the_table_holds(spark, scratch):
     table = PathTable(spark, f"{scratch}/table", spark.range(1).schema).ensure()
     table.append(spark.range(3))
