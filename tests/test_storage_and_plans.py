@@ -12,7 +12,7 @@ from bytemeter.schemas import ARCHIVE_SCHEMA, BREACH_SCHEMA, METRIC_KEY, METRIC_
 from bytemeter.sources.archive import (
     compact_archive, read_archive, read_archive_hour, repair_hour, write_archive,
 )
-from bytemeter.sources.serving import PathTable, append_absent, seed_if_empty
+from bytemeter.sources.serving import PathTable, append_absent, rows_absent_from, seed_if_empty
 
 H = datetime(2024, 1, 9, 19, tzinfo=timezone.utc)
 ROWS = [("a", "ant-1", 10, "p", 2024, 1, 9, 19), ("a", "ant-1", 10, "p", 2024, 1, 9, 19),
@@ -121,6 +121,15 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_existing_keys_are_shuffled_once_and_null_matches_null(spark):
+    existing = spark.createDataFrame([(H, "a", 1, "t"), (H, None, 1, "t"), (None, "a", 1, None), (H, "a", 2, "t")], METRIC_SCHEMA)
+    new = spark.createDataFrame([(H, "a", 3, "t"), (H, None, 3, "t"), (None, "a", 3, None), (None, None, 3, None), (H, "b", 3, "t"), (H, "b", 4, "t")],
+                                METRIC_SCHEMA)
+    absent = rows_absent_from(new.hint("merge"), existing, METRIC_KEY)
+    assert sorted((r["id"] or "", r["value"]) for r in absent.collect()) == [("", 3), ("b", 3), ("b", 4)]
+    assert _plan(rows_absent_from(new.hint("merge"), existing, METRIC_KEY)).count("Exchange hashpartitioning") == 2
+
+
 def test_plans_stay_in_the_jvm(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     for query in (catalog.quota_breaches_all_hours, catalog.parse_device_messages,
